@@ -56,3 +56,18 @@ def of(df: DataFrame, averaging: str, *extra: str) -> DataFrame:
     if averaging == "daily":
         return daily(df, *extra)
     raise ValueError(f"averaging must be 'hourly' or 'daily', not {averaging!r}")
+
+
+SCAN_COLUMNS = ["site_id", "state_code", "county_code", "site_num", "parameter_code",
+                "parameter_name", "poc", "latitude", "longitude", "date_local", "time_local",
+                "value", "unit"]
+
+
+def typed(obs: DataFrame, *extra: str) -> DataFrame:
+    """The typed scan shape: integer codes, a real date and the unit label as written."""
+    from airmon.functions.intervals import local_date
+    return obs.select(
+        "site_id", F.col("state_int").alias("state_code"), F.col("county_int").alias("county_code"),
+        F.col("site_int").alias("site_num"), "parameter_code", "parameter_name", "poc",
+        "latitude", "longitude", local_date(F.col("date_local")).alias("date_local"),
+        "time_local", "value", F.col("units_of_measure").alias("unit"), *extra)
