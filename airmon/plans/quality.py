@@ -109,6 +109,23 @@ def merge_revisions(spark: SparkSession, root: str) -> DataFrame:
     return merge_versions(revision_rows(table(spark, root, "hourly_readings")))
 
 
+def combine_merged(merged: DataFrame) -> DataFrame:
+    """Merge several merge results (one row per key each, with version counts) into one.
+
+    The winner rule is a ``max`` and the counts a ``sum``, both associative, so
+    partial results can be combined in any grouping and order.
+    """
+    ranked = merged.select(*MERGE_KEYS, F.struct(
+        revision_rank(F.col("value"), F.col("date_of_last_change")).alias("rank"),
+        F.col("units_of_measure"), F.col("date_of_last_change")).alias("_w"), "versions")
+    return ranked.groupBy(*MERGE_KEYS).agg(F.max("_w").alias("_w"),
+                                           F.sum("versions").alias("versions")) \
+        .select(*MERGE_KEYS, F.col("_w.rank.value").alias("value"),
+                F.col("_w.units_of_measure").alias("units_of_measure"),
+                F.col("_w.date_of_last_change").alias("date_of_last_change"),
+                F.col("versions").cast("long").alias("versions"))
+
+
 def merge_into(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert new hourly rows into a stored merge result.
 
@@ -116,13 +133,4 @@ def merge_into(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     the stored and the incoming winner, and the version counts add up.  The
     winner rule is idempotent, so re-merging stored rows never changes values.
     """
-    def ranked(df):
-        return df.select(*MERGE_KEYS, F.struct(
-            revision_rank(F.col("value"), F.col("date_of_last_change")).alias("rank"),
-            F.col("units_of_measure"), F.col("date_of_last_change")).alias("_w"), "versions")
-    both = ranked(stored).unionByName(ranked(merge_versions(incoming)))
-    return both.groupBy(*MERGE_KEYS).agg(F.max("_w").alias("_w"), F.sum("versions").alias("versions")) \
-        .select(*MERGE_KEYS, F.col("_w.rank.value").alias("value"),
-                F.col("_w.units_of_measure").alias("units_of_measure"),
-                F.col("_w.date_of_last_change").alias("date_of_last_change"),
-                F.col("versions").cast("long").alias("versions"))
+    return combine_merged(stored.unionByName(merge_versions(incoming)))
