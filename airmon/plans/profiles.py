@@ -303,3 +303,233 @@ def late_revision_report(spark: SparkSession, root: str, days: int = 180) -> Dat
         F.max("lag").cast("int").alias("max_lag_days"))
     return g.select("archive", "rows", "late", "max_lag_days",
                     (F.col("late") / F.col("rows")).alias("late_share"))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return, over the tables registered
+# as views under their own names; tests compare each query with its SQL.
+
+# The nine-digit site id and integer codes of each row, as a reusable CTE body.
+SITE_CODES_SQL = """
+    SELECT *, CASE WHEN s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
+                   THEN printf('%02d%03d%04d', s, c, n) END AS site_id
+    FROM (SELECT *, TRY_CAST(trim(state_code) AS INTEGER) AS s,
+                    TRY_CAST(trim(county_code) AS INTEGER) AS c,
+                    TRY_CAST(trim(site_num) AS INTEGER) AS n FROM {table})
+"""
+
+# Long unit labels and their short labels; the known labels add the short ones.
+UNIT_CASE_SQL = """
+    CASE units_of_measure
+        WHEN 'Parts per million' THEN 'ppm'
+        WHEN 'Parts per billion' THEN 'ppb'
+        WHEN 'Parts per billion Carbon' THEN 'ppbC'
+        WHEN 'Micrograms/cubic meter (LC)' THEN 'ug/m3'
+        WHEN 'Micrograms/cubic meter (25 C)' THEN 'ug/m3'
+        WHEN 'Nanograms/cubic meter (25 C)' THEN 'ng/m3'
+        ELSE units_of_measure END
+"""
+KNOWN_SQL = """
+    coalesce(units_of_measure IN ('Parts per million', 'Parts per billion',
+        'Parts per billion Carbon', 'Micrograms/cubic meter (LC)',
+        'Micrograms/cubic meter (25 C)', 'Nanograms/cubic meter (25 C)',
+        'ppm', 'ppb', 'ppbC', 'ug/m3', 'ng/m3', 'mg/m3', 'pptm', 'pphm'), false)
+"""
+
+DISTINCT_PARAMETERS_SQL = """
+SELECT parameter_name, parameter_code, count(*) AS rows
+FROM hourly_readings GROUP BY parameter_name, parameter_code
+"""
+
+DISTINCT_SITES_SQL = f"""
+WITH t AS ({SITE_CODES_SQL.format(table="hourly_readings")})
+SELECT site_id, count(*) AS rows FROM t WHERE site_id IS NOT NULL GROUP BY site_id
+"""
+
+DISTINCT_LOCATIONS_SQL = f"""
+WITH t AS ({SITE_CODES_SQL.format(table="hourly_readings")})
+SELECT DISTINCT site_id, longitude, latitude FROM t WHERE site_id IS NOT NULL
+"""
+
+SITE_ID_SQL = f"""
+WITH codes AS (
+    SELECT state_code, county_code, site_num FROM hourly_readings
+    UNION SELECT state_code, county_code, site_num FROM daily_summaries),
+t AS ({SITE_CODES_SQL.format(table="codes")})
+SELECT state_code, county_code, site_num, site_id FROM t
+"""
+
+NORMALIZE_UNITS_SQL = f"""
+SELECT units_of_measure, {UNIT_CASE_SQL} AS unit, {KNOWN_SQL} AS known, count(*) AS rows
+FROM hourly_readings GROUP BY units_of_measure
+"""
+
+UNKNOWN_UNITS_SQL = f"""
+SELECT parameter_code, units_of_measure, count(*) AS rows
+FROM hourly_readings WHERE NOT {KNOWN_SQL}
+GROUP BY parameter_code, units_of_measure
+"""
+
+PARAMETER_UNIT_INVENTORY_SQL = f"""
+WITH h AS ({SITE_CODES_SQL.format(table="hourly_readings")}),
+d AS ({SITE_CODES_SQL.format(table="daily_summaries")}),
+t AS (SELECT 'hourly' AS averaging, parameter_code, units_of_measure, site_id, poc FROM h
+      UNION ALL
+      SELECT 'daily', parameter_code, units_of_measure, site_id, poc FROM d)
+SELECT averaging, parameter_code, units_of_measure, {UNIT_CASE_SQL} AS unit, {KNOWN_SQL} AS known,
+       count(*) AS rows,
+       count(DISTINCT CASE WHEN site_id IS NOT NULL AND poc IS NOT NULL
+                           THEN site_id || '/' || poc END) AS monitors
+FROM t GROUP BY averaging, parameter_code, units_of_measure
+"""
+
+COUNTY_CODE_COLLISIONS_SQL = """
+WITH p AS (SELECT DISTINCT TRY_CAST(trim(county_code) AS INTEGER) AS county_code,
+                           TRY_CAST(trim(state_code) AS INTEGER) AS state
+           FROM hourly_readings)
+SELECT county_code, CAST(count(*) AS INTEGER) AS n_states, list_sort(list(state)) AS states
+FROM p WHERE county_code IS NOT NULL AND state IS NOT NULL
+GROUP BY county_code HAVING count(*) >= 2
+"""
+
+COLLOCATED_SITES_SQL = f"""
+WITH t AS ({SITE_CODES_SQL.format(table="hourly_readings")})
+SELECT longitude, latitude, CAST(count(DISTINCT site_id) AS INTEGER) AS n_sites,
+       list_sort(list(DISTINCT site_id)) AS site_ids, count(*) AS rows
+FROM t WHERE site_id IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+GROUP BY longitude, latitude HAVING count(DISTINCT site_id) >= 2
+"""
+
+STATE_PARAMETER_COVERAGE_SQL = f"""
+WITH t AS ({SITE_CODES_SQL.format(table="hourly_readings")}),
+g AS (SELECT s AS state_code, parameter_code, count(DISTINCT site_id) AS sites,
+             count(DISTINCT site_id || '/' || poc) AS monitors, count(*) AS rows
+      FROM t WHERE site_id IS NOT NULL GROUP BY s, parameter_code)
+SELECT g.state_code, g.parameter_code, sc.abbr, sc.name, g.sites, g.monitors, g.rows
+FROM g LEFT JOIN state_codes sc ON TRY_CAST(sc.fips AS INTEGER) = g.state_code
+"""
+
+
+def _registry_values_sql() -> str:
+    rows = []
+    for code, (name, k, n) in units.REGISTRY.items():
+        rows.append(f"({code}, '{name}', {'NULL' if k is None else repr(float(k))}::DOUBLE, "
+                    f"{'NULL' if n is None else repr(float(n))}::DOUBLE)")
+    return ("SELECT * FROM (VALUES " + ", ".join(rows) + ") AS r(parameter_code, name, k, n)")
+
+
+# The parameter registry as a table (code, name, k, n), from the same registry
+# the library converts with.
+REGISTRY_SQL = _registry_values_sql()
+
+RAW_ROW_SQL = ("h.state_code, h.county_code, h.site_num, h.parameter_code, h.poc, h.date_local, "
+               "h.time_local, h.sample_measurement, h.units_of_measure")
+
+# Conversion of v (NaN as null) from the short unit to each target, in the
+# order the factors apply; SQL arithmetic gives null where k or n is null.
+CONVERSION_CASES_SQL = {
+    "ug/m3": """CASE unit WHEN 'ppm' THEN v * 1000 * k WHEN 'ppb' THEN v * k
+        WHEN 'ppbC' THEN (v / n) * k WHEN 'ug/m3' THEN v WHEN 'ng/m3' THEN v / 1000
+        WHEN 'mg/m3' THEN v * 1000 WHEN 'pptm' THEN v * 100 * k WHEN 'pphm' THEN v * 10 * k END""",
+    "ppm": """CASE unit WHEN 'ppm' THEN v WHEN 'ppb' THEN v / 1000
+        WHEN 'ppbC' THEN (v / n) / 1000 WHEN 'ug/m3' THEN v / k / 1000
+        WHEN 'ng/m3' THEN v / 1000 / k / 1000 WHEN 'mg/m3' THEN v / k
+        WHEN 'pptm' THEN v / 10 WHEN 'pphm' THEN v / 100 END""",
+    "ppb": """CASE unit WHEN 'ppm' THEN v * 1000 WHEN 'ppb' THEN v
+        WHEN 'ppbC' THEN v / n WHEN 'ug/m3' THEN v / k WHEN 'ng/m3' THEN v / 1000 / k
+        WHEN 'mg/m3' THEN 1000 * v / k WHEN 'pptm' THEN v * 100 WHEN 'pphm' THEN v * 10 END""",
+}
+
+
+def _conversion_sql(to: str) -> str:
+    column = "value_" + to.replace("/", "")
+    return f"""
+WITH reg AS ({REGISTRY_SQL}),
+t AS (SELECT {RAW_ROW_SQL}, {UNIT_CASE_SQL.replace('units_of_measure', 'h.units_of_measure')} AS unit,
+             CASE WHEN isnan(h.sample_measurement) THEN NULL ELSE h.sample_measurement END AS v,
+             reg.k, reg.n
+      FROM hourly_readings h JOIN reg ON h.parameter_code = reg.parameter_code)
+SELECT state_code, county_code, site_num, parameter_code, poc, date_local, time_local,
+       sample_measurement, units_of_measure, unit, '{to}' AS to_unit,
+       {CONVERSION_CASES_SQL[to]} AS {column}
+FROM t
+"""
+
+
+CONVERT_TO_UGM3_SQL = _conversion_sql("ug/m3")
+CONVERT_TO_PPM_SQL = _conversion_sql("ppm")
+CONVERT_TO_PPB_SQL = _conversion_sql("ppb")
+
+JOIN_PARAMETER_REGISTRY_SQL = f"""
+WITH reg AS ({REGISTRY_SQL}),
+codes AS (SELECT parameter_code FROM hourly_readings UNION SELECT parameter_code FROM daily_summaries)
+SELECT codes.parameter_code, reg.name, reg.k, reg.n, reg.parameter_code IS NOT NULL AS registered
+FROM codes LEFT JOIN reg ON codes.parameter_code = reg.parameter_code
+"""
+
+_BUSIEST_SQL = """
+(SELECT c FROM (SELECT TRY_CAST(trim({col}) AS INTEGER) AS c, count(*) AS rows
+                FROM hourly_readings GROUP BY c) WHERE c BETWEEN 0 AND 999
+ ORDER BY rows DESC, c LIMIT 1)
+"""
+
+FILTER_STATES_SQL = f"""
+SELECT {RAW_ROW_SQL} FROM hourly_readings h
+WHERE TRY_CAST(trim(h.state_code) AS INTEGER) = {_BUSIEST_SQL.format(col="state_code")}
+"""
+
+FILTER_COUNTIES_SQL = f"""
+SELECT {RAW_ROW_SQL} FROM hourly_readings h
+WHERE TRY_CAST(trim(h.county_code) AS INTEGER) = {_BUSIEST_SQL.format(col="county_code")}
+"""
+
+FILTER_PARAMETER_SQL = f"""
+SELECT {RAW_ROW_SQL}, 'SO2' AS label FROM hourly_readings h WHERE h.parameter_code = 42401
+"""
+
+SELECT_MEASURE_SQL = f"""
+WITH h AS ({SITE_CODES_SQL.format(table="hourly_readings")}),
+d AS ({SITE_CODES_SQL.format(table="daily_summaries")})
+SELECT 'hourly' AS averaging, site_id, parameter_code, poc, date_local, time_local,
+       CASE WHEN isnan(sample_measurement) THEN NULL ELSE sample_measurement END AS value,
+       units_of_measure FROM h WHERE site_id IS NOT NULL
+UNION ALL
+SELECT 'daily', site_id, parameter_code, poc, date_local, NULL,
+       CASE WHEN isnan(arithmetic_mean) THEN NULL ELSE arithmetic_mean END,
+       units_of_measure FROM d WHERE site_id IS NOT NULL
+"""
+
+# Interval starts: valid yyyy-MM-dd dates and HH:MM times, read without a zone.
+DAY_START_SQL = ("CASE WHEN regexp_full_match(date_local, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                 "THEN TRY_CAST(date_local AS TIMESTAMP) END")
+HOUR_START_SQL = ("CASE WHEN regexp_full_match(date_local, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+                  "AND regexp_full_match(time_local, '[0-9]{2}:[0-9]{2}') "
+                  "THEN TRY_CAST(date_local || ' ' || time_local || ':00' AS TIMESTAMP) END")
+
+DAILY_INTERVAL_SQL = f"""
+SELECT date_local, dateon, dateon + INTERVAL 1439 MINUTE AS dateoff
+FROM (SELECT DISTINCT date_local, {DAY_START_SQL} AS dateon FROM daily_summaries)
+"""
+
+HOURLY_INTERVAL_SQL = f"""
+SELECT date_local, time_local, dateon, dateon + INTERVAL 59 MINUTE AS dateoff
+FROM (SELECT DISTINCT date_local, time_local, {HOUR_START_SQL} AS dateon FROM hourly_readings)
+"""
+
+FORMAT_INTERVAL_SQL = f"""
+SELECT date_local, time_local, strftime(dateon, '%m/%d/%Y %H:%M') AS dateon_text,
+       strftime(dateon + INTERVAL 59 MINUTE, '%m/%d/%Y %H:%M') AS dateoff_text
+FROM (SELECT DISTINCT date_local, time_local, {HOUR_START_SQL} AS dateon FROM hourly_readings)
+"""
+
+CALENDAR_PARTS_SQL = f"""
+WITH t AS (
+    SELECT DISTINCT 'hourly' AS averaging, date_local, time_local, {HOUR_START_SQL} AS dateon
+    FROM hourly_readings
+    UNION
+    SELECT DISTINCT 'daily', date_local, NULL, {DAY_START_SQL} FROM daily_summaries)
+SELECT averaging, date_local, time_local, CAST(year(dateon) AS INTEGER) AS year,
+       CAST(month(dateon) AS INTEGER) AS month, CAST(day(dateon) AS INTEGER) AS day,
+       CAST(hour(dateon) AS INTEGER) AS hour
+FROM t
+"""

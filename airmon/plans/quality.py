@@ -134,3 +134,65 @@ def merge_into(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     winner rule is idempotent, so re-merging stored rows never changes values.
     """
     return combine_merged(stored.unionByName(merge_versions(incoming)))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return (tables as views by name).
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*) AS copies FROM hourly_readings GROUP BY ALL HAVING count(*) > 1
+"""
+
+_SITE_ROWS_SQL = """
+    SELECT *, CASE WHEN s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
+                   THEN printf('%02d%03d%04d', s, c, n) END AS site_id
+    FROM (SELECT *, TRY_CAST(trim(state_code) AS INTEGER) AS s,
+                    TRY_CAST(trim(county_code) AS INTEGER) AS c,
+                    TRY_CAST(trim(site_num) AS INTEGER) AS n FROM hourly_readings)
+"""
+
+MERGE_REVISIONS_SQL = f"""
+WITH t AS ({_SITE_ROWS_SQL}),
+r AS (SELECT site_id, parameter_code, poc, date_local, time_local,
+             CASE WHEN isnan(sample_measurement) THEN NULL ELSE sample_measurement END AS value,
+             units_of_measure, date_of_last_change
+      FROM t WHERE site_id IS NOT NULL),
+ranked AS (
+    SELECT *, count(*) OVER k AS versions,
+           row_number() OVER (k ORDER BY
+               CASE WHEN regexp_full_match(date_of_last_change, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                    THEN TRY_CAST(date_of_last_change AS DATE) END DESC NULLS LAST,
+               value IS NOT NULL DESC, value DESC NULLS LAST,
+               units_of_measure DESC NULLS LAST, date_of_last_change DESC NULLS LAST) AS pick
+    FROM r
+    WINDOW k AS (PARTITION BY site_id, parameter_code, poc, date_local, time_local))
+SELECT site_id, parameter_code, poc, date_local, time_local, value, units_of_measure,
+       date_of_last_change, versions
+FROM ranked WHERE pick = 1
+"""
+
+QUARANTINE_INVALID_ROWS_SQL = """
+WITH t AS (
+    SELECT state_code, county_code, site_num, parameter_code, poc, date_local, time_local,
+           units_of_measure,
+           CASE
+             WHEN TRY_CAST(trim(state_code) AS INTEGER) IS NULL
+                  OR TRY_CAST(trim(county_code) AS INTEGER) IS NULL
+                  OR TRY_CAST(trim(site_num) AS INTEGER) IS NULL THEN 'bad place code'
+             WHEN parameter_code IS NULL OR parameter_code NOT IN (
+                  42101, 42602, 42603, 42600, 42401, 44201, 45201, 43502, 43218, 43505, 43509,
+                  43503, 88101, 88501, 88502, 81102, 88305, 88320, 88307, 88321, 88403)
+                  THEN 'unregistered parameter'
+             WHEN units_of_measure IS NULL OR units_of_measure NOT IN (
+                  'Parts per million', 'Parts per billion', 'Parts per billion Carbon',
+                  'Micrograms/cubic meter (LC)', 'Micrograms/cubic meter (25 C)',
+                  'Nanograms/cubic meter (25 C)', 'ppm', 'ppb', 'ppbC', 'ug/m3', 'ng/m3',
+                  'mg/m3', 'pptm', 'pphm') THEN 'unknown unit'
+             WHEN NOT coalesce(regexp_full_match(date_local, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
+                  OR NOT coalesce(regexp_full_match(time_local, '[0-9]{2}:[0-9]{2}'), false)
+                  THEN 'bad time'
+             WHEN sample_measurement IS NULL OR isnan(sample_measurement) THEN 'missing value'
+           END AS reason
+    FROM hourly_readings)
+SELECT * FROM t WHERE reason IS NOT NULL
+"""
