@@ -225,3 +225,67 @@ def moved_sites(spark: SparkSession, root: str, state: str | None = None,
 
 def write_stok_export(df: DataFrame, path: str, single_file: bool = True) -> None:
     files.write_stok(df, path, single_file)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the export queries return with their default
+# parameters (all states and counties, SO2 labelled 'SO2', ug/m3).
+
+def _converted_rows_sql(table_name: str, measure: str, to: str = "ug/m3",
+                        parameter: int = 42401) -> str:
+    """Rows of one parameter with site id, codes, position, dates and converted value ``cv``."""
+    from airmon.plans.profiles import (CONVERSION_CASES_SQL, REGISTRY_SQL, SITE_CODES_SQL,
+                                       UNIT_CASE_SQL)
+    return f"""
+    SELECT t.*, {CONVERSION_CASES_SQL[to]} AS cv FROM (
+        SELECT b.*, {UNIT_CASE_SQL} AS unit,
+               CASE WHEN isnan({measure}) THEN NULL ELSE {measure} END AS v, reg.k, reg.n
+        FROM ({SITE_CODES_SQL.format(table=table_name)}) b
+        JOIN ({REGISTRY_SQL}) reg ON b.parameter_code = reg.parameter_code
+        WHERE b.parameter_code = {parameter}) t
+    """
+
+
+_HOUR_START = ("TRY_CAST(date_local || ' ' || time_local || ':00' AS TIMESTAMP)")
+_DAY_START = "TRY_CAST(date_local AS TIMESTAMP)"
+
+
+def _amet_sql(table_name: str, measure: str, start: str, length_minutes: int) -> str:
+    return f"""
+WITH r AS ({_converted_rows_sql(table_name, measure)}),
+g AS (SELECT longitude, latitude, {start} AS dateon, avg(cv) AS value_ugm3
+      FROM r WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND {start} IS NOT NULL
+      GROUP BY longitude, latitude, {start})
+SELECT longitude, latitude, dateon, dateon + INTERVAL {length_minutes} MINUTE AS dateoff,
+       strftime(dateon, '%m/%d/%Y %H:%M') AS dateon_text,
+       strftime(dateon + INTERVAL {length_minutes} MINUTE, '%m/%d/%Y %H:%M') AS dateoff_text,
+       'SO2' AS poll, 'ug/m3' AS units, value_ugm3, 'NA' AS qa
+FROM g
+"""
+
+
+AMET_HOURLY_EXPORT_SQL = _amet_sql("hourly_readings", "sample_measurement", _HOUR_START, 59)
+AMET_DAILY_EXPORT_SQL = _amet_sql("daily_summaries", "arithmetic_mean", _DAY_START, 1439)
+AMET_LEGACY_DAILY_EXPORT_SQL = _amet_sql("daily_summaries", "arithmetic_mean", _DAY_START, 59)
+
+
+def _ext_site_sql(table_name: str, measure: str, start: str, length_minutes: int) -> str:
+    return f"""
+WITH r AS ({_converted_rows_sql(table_name, measure)})
+SELECT site_id, dateon, dateon + INTERVAL {length_minutes} MINUTE AS dateoff, value,
+       'ug/m3' AS unit
+FROM (SELECT site_id, {start} AS dateon, avg(cv) AS value FROM r
+      WHERE site_id IS NOT NULL AND {start} IS NOT NULL GROUP BY site_id, {start})
+"""
+
+
+EXT_SITE_EXPORT_SQL = _ext_site_sql("hourly_readings", "sample_measurement", _HOUR_START, 59)
+EXT_DAILY_SITE_EXPORT_SQL = _ext_site_sql("daily_summaries", "arithmetic_mean", _DAY_START, 1439)
+
+EXT_POC_EXPORT_SQL = f"""
+WITH r AS ({_converted_rows_sql("hourly_readings", "sample_measurement")})
+SELECT site_id, longitude, latitude, {_HOUR_START} AS dateon, poc, avg(cv) AS value
+FROM r WHERE site_id IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+         AND {_HOUR_START} IS NOT NULL AND poc IS NOT NULL
+GROUP BY site_id, longitude, latitude, {_HOUR_START}, poc
+"""

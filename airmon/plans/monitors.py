@@ -36,12 +36,11 @@ def join_monitor_objective(spark: SparkSession, root: str, parameter: object = 4
     """
     code = parameter_code(parameter)
     raw = table(spark, root, "hourly_readings").where(F.col("parameter_code") == code)
-    obs = observations.hourly(raw)
+    obs = observations.hourly(raw, "sample_measurement")
     first = first_objectives(spark, root, code).select("site_id", "poc", "monitor_objective")
     return obs.join(first, ["site_id", "poc"], "left").select(
         "state_code", "county_code", "site_num", "parameter_code", "poc", "date_local",
-        "time_local", F.col("value").alias("sample_measurement"), "units_of_measure", "site_id",
-        "monitor_objective")
+        "time_local", "sample_measurement", "units_of_measure", "site_id", "monitor_objective")
 
 
 def _complete_records(spark, root):
@@ -92,3 +91,69 @@ def observations_without_objective(spark: SparkSession, root: str) -> DataFrame:
     with_objective = monitor_objective_refresh(spark, root).where(
         F.col("monitor_objective").isNotNull()).select(*MONITOR)
     return per_monitor.join(with_objective, MONITOR, "left_anti")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return (tables as views by name).
+
+SCAN_MONITOR_RECORDS_SQL = """
+WITH k AS (SELECT record_id, file_name, line_no, line, starts_with(line, '# ME|') AS is_header
+           FROM monitor_records
+           WHERE starts_with(line, 'ME|') OR starts_with(line, '# ME|'))
+SELECT *, row_number() OVER (ORDER BY file_name, line_no, record_id) AS position FROM k
+"""
+
+# Field position of a named ME field: from the file's first '# ME|' header,
+# else the usual order '# ME|Action Code|State Code|County Code|Site ID|
+# Parameter|POC|Monitor Objective|...'.
+_FIELD_SQL = "p[coalesce(nullif(list_position(names, '{name}'), 0), {usual})]"
+
+PARSED_RECORDS_SQL = f"""
+WITH h AS (SELECT file_name, arg_min(line, line_no) AS hl FROM monitor_records
+           WHERE starts_with(line, '# ME|') GROUP BY file_name),
+hp AS (SELECT file_name, list_transform(string_split(hl, '|'), lambda x: trim(x)) AS names FROM h),
+r AS (SELECT m.record_id, m.file_name, m.line_no, string_split(m.line, '|') AS p, hp.names
+      FROM monitor_records m LEFT JOIN hp ON m.file_name = hp.file_name
+      WHERE starts_with(m.line, 'ME|')),
+f AS (SELECT record_id, file_name, line_no,
+             TRY_CAST(trim({_FIELD_SQL.format(name="State Code", usual=3)}) AS INTEGER) AS s,
+             TRY_CAST(trim({_FIELD_SQL.format(name="County Code", usual=4)}) AS INTEGER) AS c,
+             TRY_CAST(trim({_FIELD_SQL.format(name="Site ID", usual=5)}) AS INTEGER) AS n,
+             TRY_CAST(trim({_FIELD_SQL.format(name="Parameter", usual=6)}) AS INTEGER)
+                 AS parameter_code,
+             TRY_CAST(trim({_FIELD_SQL.format(name="POC", usual=7)}) AS INTEGER) AS poc,
+             nullif({_FIELD_SQL.format(name="Monitor Objective", usual=8)}, '') AS monitor_objective,
+             {_FIELD_SQL.format(name="Action Code", usual=2)} AS action_code
+      FROM r)
+SELECT record_id, file_name, line_no,
+       CASE WHEN s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
+            THEN printf('%02d%03d%04d', s, c, n) END AS site_id,
+       parameter_code, poc, monitor_objective, action_code
+FROM f
+"""
+
+PARSE_MONITOR_OBJECTIVES_SQL = f"""
+SELECT record_id, site_id, parameter_code, poc, monitor_objective, action_code
+FROM ({PARSED_RECORDS_SQL})
+"""
+
+FIRST_OBJECTIVE_PER_MONITOR_SQL = f"""
+WITH p AS ({PARSED_RECORDS_SQL}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY site_id, poc
+                                        ORDER BY file_name, line_no, record_id) AS k
+           FROM p WHERE parameter_code = 42401 AND site_id IS NOT NULL AND poc IS NOT NULL)
+SELECT site_id, poc, monitor_objective, record_id FROM ranked WHERE k = 1
+"""
+
+JOIN_MONITOR_OBJECTIVE_SQL = f"""
+WITH f AS ({FIRST_OBJECTIVE_PER_MONITOR_SQL}),
+h AS (SELECT *, CASE WHEN s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
+                     THEN printf('%02d%03d%04d', s, c, n) END AS site_id
+      FROM (SELECT *, TRY_CAST(trim(state_code) AS INTEGER) AS s,
+                      TRY_CAST(trim(county_code) AS INTEGER) AS c,
+                      TRY_CAST(trim(site_num) AS INTEGER) AS n
+            FROM hourly_readings WHERE parameter_code = 42401))
+SELECT h.state_code, h.county_code, h.site_num, h.parameter_code, h.poc, h.date_local,
+       h.time_local, h.sample_measurement, h.units_of_measure, h.site_id, f.monitor_objective
+FROM h LEFT JOIN f ON h.site_id = f.site_id AND h.poc = f.poc
+"""

@@ -153,3 +153,37 @@ def neighbor_components(spark: SparkSession, root: str, variant: str = "strict")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("state"),
                                               F.col("label").alias("component"), "size")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return (tables as views by name).
+
+# Entries of every neighbour line, trimmed, each kept at its first place and
+# renumbered from 0 (the state itself).
+_EDGES_SQL = """
+WITH parts AS (SELECT variant, line_no, string_split(line, ',') AS p FROM neighbor_lists),
+e AS (SELECT variant, line_no, trim(p[1]) AS state, trim(unnest(p)) AS neighbor,
+             generate_subscripts(p, 1) AS i FROM parts),
+firsts AS (SELECT variant, line_no, state, neighbor, min(i) AS i FROM e
+           WHERE neighbor <> '' GROUP BY variant, line_no, state, neighbor)
+SELECT variant, state, neighbor,
+       CAST(row_number() OVER (PARTITION BY variant, line_no ORDER BY i) - 1 AS INTEGER)
+           AS position
+FROM firsts
+"""
+
+STATE_ADJACENCY_EDGES_SQL = _EDGES_SQL
+
+STATE_DIMENSION_SQL = """
+SELECT abbr, fips, name, TRY_CAST(trim(fips) AS INTEGER) AS fips_int,
+       abbr IN (SELECT trim(split_part(line, ',', 1)) FROM neighbor_lists) AS has_neighbors
+FROM state_codes
+"""
+
+STATE_NEIGHBORS_SQL = f"""
+WITH e AS ({_EDGES_SQL})
+SELECT e.state, list(sc.fips ORDER BY e.position) AS neighbors
+FROM e JOIN state_codes sc ON sc.abbr = e.neighbor
+WHERE e.variant = 'extended'
+GROUP BY e.state
+"""

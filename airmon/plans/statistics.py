@@ -256,3 +256,47 @@ def neighbor_region_daily_means(spark: SparkSession, root: str, state: str | Non
         F.avg("conv").alias("mean_value"),
         F.countDistinct(F.when(F.col("conv").isNotNull(), F.col("site_id"))).cast("int").alias("n_sites")) \
         .select(F.col("state_int").alias("state_code"), "date_local", "mean_value", "n_sites")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return (tables as views by name).
+
+def _site_annual_mean_sql() -> str:
+    from airmon.plans.profiles import (CONVERSION_CASES_SQL, REGISTRY_SQL, SITE_CODES_SQL,
+                                       UNIT_CASE_SQL)
+    return f"""
+WITH b AS ({SITE_CODES_SQL.format(table="daily_summaries")}),
+r AS (SELECT site_id, parameter_code, date_local,
+             {UNIT_CASE_SQL} AS unit,
+             CASE WHEN isnan(arithmetic_mean) THEN NULL ELSE arithmetic_mean END AS v,
+             reg.k, reg.n, reg.name IS NOT NULL AS registered
+      FROM b LEFT JOIN ({REGISTRY_SQL}) reg USING (parameter_code) WHERE site_id IS NOT NULL),
+c AS (SELECT site_id, parameter_code, date_local,
+             CASE WHEN registered THEN {CONVERSION_CASES_SQL["ug/m3"]} END AS cv FROM r)
+SELECT site_id, parameter_code, CAST(year(TRY_CAST(date_local AS DATE)) AS INTEGER) AS year,
+       avg(cv) AS annual_mean,
+       CAST(count(DISTINCT CASE WHEN cv IS NOT NULL THEN date_local END) AS INTEGER) AS n_days
+FROM c WHERE TRY_CAST(date_local AS DATE) IS NOT NULL
+GROUP BY site_id, parameter_code, year(TRY_CAST(date_local AS DATE))
+"""
+
+
+SITE_ANNUAL_MEAN_SQL = _site_annual_mean_sql()
+
+
+def _rollup_sql() -> str:
+    from airmon.plans.profiles import SITE_CODES_SQL, UNIT_CASE_SQL
+    return f"""
+WITH b AS ({SITE_CODES_SQL.format(table="hourly_readings")}),
+r AS (SELECT site_id, parameter_code, poc, date_local, time_local, {UNIT_CASE_SQL} AS unit,
+             CASE WHEN isnan(sample_measurement) THEN NULL ELSE sample_measurement END AS v
+      FROM b WHERE site_id IS NOT NULL)
+SELECT site_id, parameter_code, poc, date_local, unit, avg(v) AS mean_value,
+       CAST(count(DISTINCT CASE WHEN v IS NOT NULL THEN time_local END) AS INTEGER) AS n_hours,
+       count(*) AS n_rows
+FROM r WHERE parameter_code IS NOT NULL AND poc IS NOT NULL AND date_local IS NOT NULL
+GROUP BY site_id, parameter_code, poc, date_local, unit
+"""
+
+
+HOURLY_TO_DAILY_ROLLUP_SQL = _rollup_sql()
