@@ -23,11 +23,24 @@ def int_code(c: Column | str) -> Column:
     return F.trim(c).try_cast("int")
 
 
+def padded(code: Column, width: int) -> Column:
+    """``code`` zero-padded to ``width`` digits, as ``%0<width>d`` prints it.
+
+    ``lpad`` is much cheaper per row than ``format_string`` but cuts long text,
+    so it is used only where the number fits; wider numbers print whole and
+    negative ones go through ``format_string``.
+    """
+    text = code.cast("string")
+    return (F.when((code >= 0) & (code < 10 ** width), F.lpad(text, width, "0"))
+            .when(code >= 0, text)
+            .otherwise(F.format_string(f"%0{width}d", code)))
+
+
 def site_id(state: Column, county: Column, site: Column) -> Column:
     """Nine-digit site id from integer codes; null if any code is null."""
     return F.when(
         state.isNotNull() & county.isNotNull() & site.isNotNull(),
-        F.format_string("%02d%03d%04d", state, county, site),
+        F.concat(padded(state, 2), padded(county, 3), padded(site, 4)),
     )
 
 

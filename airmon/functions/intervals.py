@@ -5,6 +5,9 @@ exists.  Timestamps are built from their parts with ``try_make_timestamp_ntz``
 rather than parsed with a pattern: the result never depends on the session
 time zone, invalid text gives null, and no daylight-saving shift applies.  Text
 rendering uses ``format_string`` over the parts for the same reason.
+
+One ``rlike`` checks the layout; the parts are then read by position with
+``substring``, which costs far less per row than a capturing regex.
 """
 
 from __future__ import annotations
@@ -19,8 +22,13 @@ HOURLY_LENGTH_MINUTES = 59
 DAILY_LENGTH_MINUTES = 23 * 60 + 59
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
+# (start, length) of each numeric part in the fixed-width layouts above.
+DATE_PARTS = ((1, 4), (6, 2), (9, 2))
+TIME_PARTS = ((1, 2), (4, 2))
+
+
+def _part(text: Column, where: tuple[int, int]) -> Column:
+    return F.substring(text, where[0], where[1]).try_cast("int")
 
 
 def _valid(text: Column, pattern: str) -> Column:
@@ -30,23 +38,21 @@ def _valid(text: Column, pattern: str) -> Column:
 def hourly_start(date_local: Column, time_local: Column) -> Column:
     """``yyyy-MM-dd`` date plus ``HH:MM`` time; null when either is not valid."""
     ok = _valid(date_local, DATE_PATTERN) & _valid(time_local, TIME_PATTERN)
-    return F.when(ok, F.try_make_timestamp_ntz(
-        _part(date_local, DATE_PATTERN, 1), _part(date_local, DATE_PATTERN, 2),
-        _part(date_local, DATE_PATTERN, 3), _part(time_local, TIME_PATTERN, 1),
-        _part(time_local, TIME_PATTERN, 2), F.lit(0)))
+    y, m, d = (_part(date_local, p) for p in DATE_PARTS)
+    hh, mm = (_part(time_local, p) for p in TIME_PARTS)
+    return F.when(ok, F.try_make_timestamp_ntz(y, m, d, hh, mm, F.lit(0)))
 
 
 def daily_start(date_local: Column) -> Column:
     """Local midnight of a ``yyyy-MM-dd`` date; null when it is not a valid date."""
     ok = _valid(date_local, DATE_PATTERN)
-    return F.when(ok, F.try_make_timestamp_ntz(
-        _part(date_local, DATE_PATTERN, 1), _part(date_local, DATE_PATTERN, 2),
-        _part(date_local, DATE_PATTERN, 3), F.lit(0), F.lit(0), F.lit(0)))
+    y, m, d = (_part(date_local, p) for p in DATE_PARTS)
+    return F.when(ok, F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
 
 
 def local_date(date_local: Column) -> Column:
     """The date of a ``yyyy-MM-dd`` text; null when it is not a valid date."""
-    return daily_start(date_local).cast("date")
+    return F.when(_valid(date_local, DATE_PATTERN), date_local.try_cast("date"))
 
 
 def plus_minutes(ts: Column, minutes: int) -> Column:

@@ -149,3 +149,12 @@ def test_daily_interval_ends_and_legacy_end(spark):
     assert r[1] == dt.datetime(2021, 6, 30, 23, 59)
     assert r[2] == dt.datetime(2021, 6, 30, 0, 59)
     assert tuple(r[3:]) == (2021, 6, 30, 0)
+
+
+def test_padding_matches_printf_for_every_width(spark):
+    from airmon.functions.codes import padded
+    values = [0, 7, 42, 99, 100, 999, 1000, 12345, -5, -123]
+    df = spark.createDataFrame([(v,) for v in values], "v int")
+    for width in (2, 3, 4):
+        got = [r[0] for r in df.select(padded(F.col("v"), width)).collect()]
+        assert got == [f"%0{width}d" % v for v in values]
