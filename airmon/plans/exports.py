@@ -289,3 +289,9 @@ FROM r WHERE site_id IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT N
          AND {_HOUR_START} IS NOT NULL AND poc IS NOT NULL
 GROUP BY site_id, longitude, latitude, {_HOUR_START}, poc
 """
+
+ORDERED_EXPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY dateon, longitude, latitude) AS row_no,
+       longitude, latitude, dateon, value_ugm3
+FROM ({AMET_HOURLY_EXPORT_SQL})
+"""

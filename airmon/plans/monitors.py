@@ -157,3 +157,63 @@ SELECT h.state_code, h.county_code, h.site_num, h.parameter_code, h.poc, h.date_
        h.time_local, h.sample_measurement, h.units_of_measure, h.site_id, f.monitor_objective
 FROM h LEFT JOIN f ON h.site_id = f.site_id AND h.poc = f.poc
 """
+
+_COMPLETE_RECORDS_SQL = f"""
+    SELECT * FROM ({PARSED_RECORDS_SQL})
+    WHERE site_id IS NOT NULL AND parameter_code IS NOT NULL AND poc IS NOT NULL
+"""
+
+MONITOR_OBJECTIVE_REFRESH_SQL = f"""
+SELECT site_id, parameter_code, poc, monitor_objective, record_id, n_records FROM (
+    SELECT *, row_number() OVER m AS k, count(*) OVER (PARTITION BY site_id, parameter_code, poc)
+              AS n_records
+    FROM ({_COMPLETE_RECORDS_SQL})
+    WINDOW m AS (PARTITION BY site_id, parameter_code, poc ORDER BY file_name, line_no, record_id))
+WHERE k = 1
+"""
+
+MONITOR_OBJECTIVE_CONFLICTS_SQL = f"""
+SELECT site_id, parameter_code, poc,
+       list(monitor_objective ORDER BY file_name, line_no, record_id) AS objectives,
+       arg_min(monitor_objective, struct_pack(f := file_name, l := line_no, r := record_id))
+           AS first_objective
+FROM ({_COMPLETE_RECORDS_SQL})
+GROUP BY site_id, parameter_code, poc
+HAVING count(DISTINCT coalesce(monitor_objective, chr(0))) >= 2
+"""
+
+
+def _table_monitors_sql(table_name: str) -> str:
+    return f"""
+    SELECT DISTINCT printf('%02d%03d%04d', s, c, n) AS site_id, parameter_code, poc FROM (
+        SELECT TRY_CAST(trim(state_code) AS INTEGER) AS s,
+               TRY_CAST(trim(county_code) AS INTEGER) AS c,
+               TRY_CAST(trim(site_num) AS INTEGER) AS n, parameter_code, poc FROM {table_name})
+    WHERE s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
+    """
+
+
+ORPHAN_MONITOR_RECORDS_SQL = f"""
+WITH r AS (SELECT site_id, parameter_code, poc, count(*) AS n_records
+           FROM ({_COMPLETE_RECORDS_SQL}) GROUP BY site_id, parameter_code, poc),
+seen AS ({_table_monitors_sql("hourly_readings")} UNION {_table_monitors_sql("daily_summaries")})
+SELECT r.* FROM r
+WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.site_id = r.site_id
+                  AND seen.parameter_code = r.parameter_code AND seen.poc = r.poc)
+"""
+
+OBSERVATIONS_WITHOUT_OBJECTIVE_SQL = f"""
+WITH h AS (
+    SELECT printf('%02d%03d%04d', s, c, n) AS site_id, parameter_code, poc, count(*) AS rows
+    FROM (SELECT TRY_CAST(trim(state_code) AS INTEGER) AS s,
+                 TRY_CAST(trim(county_code) AS INTEGER) AS c,
+                 TRY_CAST(trim(site_num) AS INTEGER) AS n, parameter_code, poc
+          FROM hourly_readings)
+    WHERE s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
+    GROUP BY ALL),
+f AS ({MONITOR_OBJECTIVE_REFRESH_SQL})
+SELECT h.site_id, h.parameter_code, h.poc, h.rows
+FROM h LEFT JOIN f ON h.site_id = f.site_id AND h.parameter_code = f.parameter_code
+                   AND h.poc = f.poc
+WHERE f.site_id IS NULL OR f.monitor_objective IS NULL
+"""

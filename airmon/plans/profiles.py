@@ -533,3 +533,35 @@ SELECT averaging, date_local, time_local, CAST(year(dateon) AS INTEGER) AS year,
        CAST(hour(dateon) AS INTEGER) AS hour
 FROM t
 """
+
+_POSITIONS_SQL = f"""
+    SELECT DISTINCT site_id, longitude, latitude
+    FROM ({SITE_CODES_SQL.format(table="hourly_readings")})
+    WHERE site_id IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+"""
+
+SITE_COORDINATE_CONFLICTS_SQL = f"""
+SELECT * FROM (
+    SELECT site_id, longitude, latitude,
+           CAST(row_number() OVER (PARTITION BY site_id ORDER BY longitude, latitude) AS INTEGER)
+               AS rank
+    FROM ({_POSITIONS_SQL}))
+WHERE rank >= 2
+"""
+
+SITE_COORDINATE_REPAIR_SQL = f"""
+SELECT site_id, longitude, latitude, positions FROM (
+    SELECT site_id, longitude, latitude,
+           row_number() OVER (PARTITION BY site_id ORDER BY longitude DESC, latitude DESC) AS k,
+           CAST(count(*) OVER (PARTITION BY site_id) AS INTEGER) AS positions
+    FROM ({_POSITIONS_SQL}))
+WHERE k = 1
+"""
+
+SITE_POSITION_HISTORY_SQL = f"""
+SELECT site_id, longitude, latitude, min({HOUR_START_SQL}) AS first_dateon,
+       max({HOUR_START_SQL}) AS last_dateon, count(*) AS rows
+FROM ({SITE_CODES_SQL.format(table="hourly_readings")})
+WHERE site_id IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
+GROUP BY site_id, longitude, latitude
+"""

@@ -300,3 +300,40 @@ GROUP BY site_id, parameter_code, poc, date_local, unit
 
 
 HOURLY_TO_DAILY_ROLLUP_SQL = _rollup_sql()
+
+
+def _threshold_sql() -> str:
+    from airmon.plans.exports import _converted_rows_sql
+    return f"""
+WITH r AS ({_converted_rows_sql("hourly_readings", "sample_measurement")}),
+h AS (SELECT site_id, date_local, time_local, avg(cv) AS v FROM r
+      WHERE site_id IS NOT NULL GROUP BY site_id, date_local, time_local)
+SELECT site_id, date_local, CAST(count(CASE WHEN v > 200.0 THEN 1 END) AS INTEGER) AS exceed_hours,
+       max(v) AS max_value
+FROM h WHERE v IS NOT NULL GROUP BY site_id, date_local
+"""
+
+
+THRESHOLD_EXCEEDANCE_HOURS_SQL = _threshold_sql()
+
+
+def _capture_sql() -> str:
+    from airmon.plans.profiles import SITE_CODES_SQL
+    return f"""
+WITH r AS (SELECT site_id, parameter_code, poc, date_local, time_local,
+                  CAST(year(TRY_CAST(date_local AS DATE)) AS INTEGER) AS year,
+                  CAST(month(TRY_CAST(date_local AS DATE)) AS INTEGER) AS month,
+                  sample_measurement IS NOT NULL AND NOT isnan(sample_measurement) AS valid
+           FROM ({SITE_CODES_SQL.format(table="hourly_readings")}) WHERE site_id IS NOT NULL),
+g AS (SELECT site_id, parameter_code, poc, year, month,
+             CAST(count(DISTINCT CASE WHEN valid THEN date_local || ' ' || time_local END)
+                  AS INTEGER) AS hours_reported
+      FROM r WHERE parameter_code IS NOT NULL AND poc IS NOT NULL AND year IS NOT NULL
+      GROUP BY site_id, parameter_code, poc, year, month)
+SELECT *, CAST(day(last_day(make_date(year, month, 1))) * 24 AS INTEGER) AS hours_in_month,
+       hours_reported / (day(last_day(make_date(year, month, 1))) * 24) AS capture
+FROM g
+"""
+
+
+MONTHLY_DATA_CAPTURE_SQL = _capture_sql()

@@ -48,6 +48,16 @@ CASES = [
     (regions.state_adjacency_edges, regions.STATE_ADJACENCY_EDGES_SQL),
     (regions.state_dimension, regions.STATE_DIMENSION_SQL),
     (regions.state_neighbors, regions.STATE_NEIGHBORS_SQL),
+    (exports.ordered_export, exports.ORDERED_EXPORT_SQL),
+    (profiles.site_coordinate_conflicts, profiles.SITE_COORDINATE_CONFLICTS_SQL),
+    (profiles.site_coordinate_repair, profiles.SITE_COORDINATE_REPAIR_SQL),
+    (profiles.site_position_history, profiles.SITE_POSITION_HISTORY_SQL),
+    (monitors.monitor_objective_refresh, monitors.MONITOR_OBJECTIVE_REFRESH_SQL),
+    (monitors.monitor_objective_conflicts, monitors.MONITOR_OBJECTIVE_CONFLICTS_SQL),
+    (monitors.orphan_monitor_records, monitors.ORPHAN_MONITOR_RECORDS_SQL),
+    (monitors.observations_without_objective, monitors.OBSERVATIONS_WITHOUT_OBJECTIVE_SQL),
+    (statistics.threshold_exceedance_hours, statistics.THRESHOLD_EXCEEDANCE_HOURS_SQL),
+    (statistics.monthly_data_capture, statistics.MONTHLY_DATA_CAPTURE_SQL),
 ]
 
 
