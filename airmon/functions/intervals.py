@@ -84,6 +84,17 @@ def interval_end(averaging: str, start: Column, legacy_daily_end: bool = False)
     raise ValueError(f"averaging must be 'hourly' or 'daily', not {averaging!r}")
 
 
+def hours_between(start: Column, end: Column) -> Column:
+    """Whole hours from ``start`` to ``end``, truncated toward zero, without any zone.
+
+    ``timestamp_diff`` applies the session zone's daylight-saving rules even to
+    zone-less values; counting days and clock minutes does not.
+    """
+    minutes = (F.datediff(end.cast("date"), start.cast("date")) * 1440
+               + (F.hour(end) * 60 + F.minute(end)) - (F.hour(start) * 60 + F.minute(start)))
+    return (minutes / 60).cast("int")
+
+
 def month_first_text(ts: Column) -> Column:
     """``MM/dd/yyyy HH:mm`` with zero padding, independent of the session zone."""
     return F.when(ts.isNotNull(), F.format_string(

@@ -295,3 +295,72 @@ SELECT row_number() OVER (ORDER BY dateon, longitude, latitude) AS row_no,
        longitude, latitude, dateon, value_ugm3
 FROM ({AMET_HOURLY_EXPORT_SQL})
 """
+
+EXT_OBJECTIVE_EXPORT_SQL = f"""
+WITH r AS ({_converted_rows_sql("hourly_readings", "sample_measurement")}),
+f AS (SELECT site_id, poc, monitor_objective FROM (
+          SELECT *, row_number() OVER (PARTITION BY site_id, poc
+                                       ORDER BY file_name, line_no, record_id) AS k
+          FROM (__PARSED_RECORDS__)
+          WHERE parameter_code = 42401 AND site_id IS NOT NULL AND poc IS NOT NULL)
+      WHERE k = 1)
+SELECT r.site_id, r.longitude, r.latitude, {_HOUR_START} AS dateon, f.monitor_objective,
+       avg(r.cv) AS value
+FROM r JOIN f ON r.site_id = f.site_id AND r.poc = f.poc
+WHERE f.monitor_objective IS NOT NULL AND r.longitude IS NOT NULL AND r.latitude IS NOT NULL
+      AND {_HOUR_START} IS NOT NULL
+GROUP BY r.site_id, r.longitude, r.latitude, {_HOUR_START}, f.monitor_objective
+"""
+
+
+def _ext_objective_sql() -> str:
+    from airmon.plans.monitors import PARSED_RECORDS_SQL
+    return EXT_OBJECTIVE_EXPORT_SQL.replace("__PARSED_RECORDS__", PARSED_RECORDS_SQL)
+
+
+EXT_OBJECTIVE_EXPORT_SQL = _ext_objective_sql()
+
+# The default region: the state of the first extended neighbour line and every
+# state on that line, as integer FIPS codes.
+_REGION_SQL = """
+    WITH lines AS (SELECT line_no, trim(split_part(line, ',', 1)) AS state,
+                          string_split(line, ',') AS p
+                   FROM neighbor_lists WHERE variant = 'extended'),
+    a AS (SELECT state FROM lines ORDER BY line_no LIMIT 1),
+    members AS (SELECT trim(unnest(p)) AS abbr FROM lines WHERE state = (SELECT state FROM a)
+                UNION SELECT state FROM a)
+    SELECT DISTINCT TRY_CAST(trim(sc.fips) AS INTEGER) AS code
+    FROM members JOIN state_codes sc ON sc.abbr = members.abbr
+"""
+
+_STOK_ROWS_SQL = f"""
+    SELECT site_id, longitude, latitude, {_HOUR_START} AS dateon, cv
+    FROM ({_converted_rows_sql("hourly_readings", "sample_measurement", parameter=44201)})
+    WHERE site_id IS NOT NULL AND state_int IN ({_REGION_SQL})
+"""
+
+STOK_REGIONAL_EXPORT_SQL = f"""
+SELECT site_id, longitude, latitude, CAST(year(dateon) AS INTEGER) AS year,
+       CAST(month(dateon) AS INTEGER) AS month, CAST(day(dateon) AS INTEGER) AS day,
+       CAST(hour(dateon) AS INTEGER) AS hour, avg(cv) AS value
+FROM ({_STOK_ROWS_SQL})
+WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND dateon IS NOT NULL
+GROUP BY site_id, longitude, latitude, year(dateon), month(dateon), day(dateon), hour(dateon)
+"""
+
+STOK_REPAIRED_EXPORT_SQL = f"""
+WITH r AS ({_STOK_ROWS_SQL}),
+pos AS (SELECT site_id, longitude, latitude FROM (
+            SELECT site_id, longitude, latitude,
+                   row_number() OVER (PARTITION BY site_id ORDER BY longitude DESC, latitude DESC)
+                       AS k
+            FROM r WHERE longitude IS NOT NULL AND latitude IS NOT NULL)
+        WHERE k = 1)
+SELECT r.site_id, pos.longitude, pos.latitude, CAST(year(dateon) AS INTEGER) AS year,
+       CAST(month(dateon) AS INTEGER) AS month, CAST(day(dateon) AS INTEGER) AS day,
+       CAST(hour(dateon) AS INTEGER) AS hour, avg(cv) AS value
+FROM r JOIN pos ON r.site_id = pos.site_id
+WHERE dateon IS NOT NULL
+GROUP BY r.site_id, pos.longitude, pos.latitude, year(dateon), month(dateon), day(dateon),
+         hour(dateon)
+"""

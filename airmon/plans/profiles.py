@@ -311,11 +311,11 @@ def late_revision_report(spark: SparkSession, root: str, days: int = 180) -> Dat
 
 # The nine-digit site id and integer codes of each row, as a reusable CTE body.
 SITE_CODES_SQL = """
-    SELECT *, CASE WHEN s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
-                   THEN printf('%02d%03d%04d', s, c, n) END AS site_id
-    FROM (SELECT *, TRY_CAST(trim(state_code) AS INTEGER) AS s,
-                    TRY_CAST(trim(county_code) AS INTEGER) AS c,
-                    TRY_CAST(trim(site_num) AS INTEGER) AS n FROM {table})
+    SELECT *, CASE WHEN state_int IS NOT NULL AND county_int IS NOT NULL AND site_int IS NOT NULL
+                   THEN printf('%02d%03d%04d', state_int, county_int, site_int) END AS site_id
+    FROM (SELECT *, TRY_CAST(trim(state_code) AS INTEGER) AS state_int,
+                    TRY_CAST(trim(county_code) AS INTEGER) AS county_int,
+                    TRY_CAST(trim(site_num) AS INTEGER) AS site_int FROM {table})
 """
 
 # Long unit labels and their short labels; the known labels add the short ones.
@@ -402,9 +402,9 @@ GROUP BY longitude, latitude HAVING count(DISTINCT site_id) >= 2
 
 STATE_PARAMETER_COVERAGE_SQL = f"""
 WITH t AS ({SITE_CODES_SQL.format(table="hourly_readings")}),
-g AS (SELECT s AS state_code, parameter_code, count(DISTINCT site_id) AS sites,
+g AS (SELECT state_int AS state_code, parameter_code, count(DISTINCT site_id) AS sites,
              count(DISTINCT site_id || '/' || poc) AS monitors, count(*) AS rows
-      FROM t WHERE site_id IS NOT NULL GROUP BY s, parameter_code)
+      FROM t WHERE site_id IS NOT NULL GROUP BY state_int, parameter_code)
 SELECT g.state_code, g.parameter_code, sc.abbr, sc.name, g.sites, g.monitors, g.rows
 FROM g LEFT JOIN state_codes sc ON TRY_CAST(sc.fips AS INTEGER) = g.state_code
 """

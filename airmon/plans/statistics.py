@@ -146,7 +146,7 @@ def gmt_offset_consistency(spark: SparkSession, root: str) -> DataFrame:
     obs = observations.hourly(raw, "date_gmt", "time_gmt").where(F.col("site_id").isNotNull())
     local = intervals.hourly_start(F.col("date_local"), F.col("time_local"))
     gmt = intervals.hourly_start(F.col("date_gmt"), F.col("time_gmt"))
-    offsets = obs.select("site_id", F.timestamp_diff("HOUR", local, gmt).cast("int").alias("offset_hours")) \
+    offsets = obs.select("site_id", intervals.hours_between(local, gmt).alias("offset_hours")) \
         .where(F.col("offset_hours").isNotNull()).groupBy("site_id", "offset_hours") \
         .agg(F.count(F.lit(1)).alias("rows"))
     usual = offsets.groupBy("site_id").agg(
@@ -337,3 +337,115 @@ FROM g
 
 
 MONTHLY_DATA_CAPTURE_SQL = _capture_sql()
+
+
+def _all_converted_sql() -> str:
+    """Hourly rows of every parameter with site id and ``cv``, the value in ug/m3."""
+    from airmon.plans.profiles import (CONVERSION_CASES_SQL, REGISTRY_SQL, SITE_CODES_SQL,
+                                       UNIT_CASE_SQL)
+    return f"""
+    SELECT t.*, CASE WHEN registered THEN {CONVERSION_CASES_SQL["ug/m3"]} END AS cv FROM (
+        SELECT b.*, {UNIT_CASE_SQL} AS unit,
+               CASE WHEN isnan(sample_measurement) THEN NULL ELSE sample_measurement END AS v,
+               reg.k, reg.n, reg.name IS NOT NULL AS registered
+        FROM ({SITE_CODES_SQL.format(table="hourly_readings")}) b
+        LEFT JOIN ({REGISTRY_SQL}) reg ON b.parameter_code = reg.parameter_code
+        WHERE b.site_id IS NOT NULL) t
+    """
+
+
+COLLOCATED_POC_SPREAD_SQL = f"""
+WITH p AS (SELECT site_id, parameter_code, date_local, time_local, poc, avg(cv) AS v
+           FROM ({_all_converted_sql()})
+           GROUP BY site_id, parameter_code, date_local, time_local, poc)
+SELECT site_id, parameter_code, date_local, time_local, CAST(count(*) AS INTEGER) AS n_poc,
+       min(v) AS min_value, max(v) AS max_value, max(v) - min(v) AS spread
+FROM p WHERE v IS NOT NULL
+GROUP BY site_id, parameter_code, date_local, time_local HAVING count(*) >= 2
+"""
+
+
+def _gmt_sql() -> str:
+    from airmon.plans.profiles import HOUR_START_SQL, SITE_CODES_SQL
+    gmt = HOUR_START_SQL.replace("date_local", "date_gmt").replace("time_local", "time_gmt")
+    return f"""
+WITH o AS (SELECT site_id, CAST(date_diff('hour', {HOUR_START_SQL}, {gmt}) AS INTEGER) AS offset_hours
+           FROM ({SITE_CODES_SQL.format(table="hourly_readings")}) WHERE site_id IS NOT NULL),
+c AS (SELECT site_id, offset_hours, count(*) AS rows FROM o WHERE offset_hours IS NOT NULL
+      GROUP BY site_id, offset_hours),
+u AS (SELECT site_id, offset_hours AS usual_offset FROM (
+          SELECT *, row_number() OVER (PARTITION BY site_id ORDER BY rows DESC, offset_hours) AS k
+          FROM c) WHERE k = 1)
+SELECT c.site_id, c.offset_hours, u.usual_offset, c.rows
+FROM c JOIN u ON c.site_id = u.site_id WHERE c.offset_hours <> u.usual_offset
+"""
+
+
+GMT_OFFSET_CONSISTENCY_SQL = _gmt_sql()
+
+LATE_REVISION_REPORT_SQL = """
+WITH d AS (SELECT archive,
+                  date_diff('day',
+                      CASE WHEN regexp_full_match(date_local, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           THEN TRY_CAST(date_local AS DATE) END,
+                      CASE WHEN regexp_full_match(date_of_last_change, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                           THEN TRY_CAST(date_of_last_change AS DATE) END) AS lag
+           FROM hourly_readings)
+SELECT archive, count(*) AS rows, count(CASE WHEN lag > 180 THEN 1 END) AS late,
+       CAST(max(lag) AS INTEGER) AS max_lag_days,
+       count(CASE WHEN lag > 180 THEN 1 END) / count(*) AS late_share
+FROM d GROUP BY archive
+"""
+
+
+def _archive_counts_sql() -> str:
+    from airmon.plans.profiles import SITE_CODES_SQL
+    return f"""
+WITH t AS (SELECT archive, site_id, date_local FROM ({SITE_CODES_SQL.format(table="hourly_readings")})
+           UNION ALL
+           SELECT archive, site_id, date_local FROM ({SITE_CODES_SQL.format(table="daily_summaries")})),
+d AS (SELECT archive, site_id,
+             CASE WHEN regexp_full_match(date_local, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                  THEN TRY_CAST(date_local AS DATE) END AS day,
+             TRY_CAST(regexp_extract(archive, '([0-9]{{4}})\\.zip$', 1) AS INTEGER) AS archive_year
+      FROM t)
+SELECT archive, count(*) AS rows, count(DISTINCT site_id) AS sites, min(day) AS min_date,
+       max(day) AS max_date, count(CASE WHEN year(day) <> archive_year THEN 1 END) AS off_year
+FROM d GROUP BY archive
+"""
+
+
+ARCHIVE_ROW_COUNTS_SQL = _archive_counts_sql()
+
+TOP_SITES_BY_ANNUAL_MEAN_SQL = f"""
+SELECT parameter_code, year, rank, site_id, annual_mean FROM (
+    SELECT parameter_code, year, site_id, annual_mean,
+           CAST(row_number() OVER (PARTITION BY parameter_code, year
+                                   ORDER BY annual_mean DESC, site_id) AS INTEGER) AS rank
+    FROM ({SITE_ANNUAL_MEAN_SQL}) WHERE annual_mean IS NOT NULL)
+WHERE rank <= 10
+"""
+
+
+def _reconciliation_sql() -> str:
+    from airmon.plans.profiles import SITE_CODES_SQL
+    return f"""
+WITH d AS (SELECT * FROM ({SITE_CODES_SQL.format(table="daily_summaries")})
+           WHERE sample_duration = '1 HOUR' AND site_id IS NOT NULL),
+h AS (SELECT site_id, parameter_code, poc, date_local, units_of_measure,
+             avg(CASE WHEN isnan(sample_measurement) THEN NULL ELSE sample_measurement END)
+                 AS hourly_mean,
+             count(*) AS hourly_rows
+      FROM ({SITE_CODES_SQL.format(table="hourly_readings")}) WHERE site_id IS NOT NULL
+      GROUP BY site_id, parameter_code, poc, date_local, units_of_measure)
+SELECT d.site_id, d.parameter_code, d.poc, d.date_local, d.pollutant_standard, d.event_type,
+       CASE WHEN isnan(d.arithmetic_mean) THEN NULL ELSE d.arithmetic_mean END AS daily_mean,
+       h.hourly_mean, coalesce(h.hourly_rows, 0) AS hourly_rows,
+       h.hourly_mean - CASE WHEN isnan(d.arithmetic_mean) THEN NULL ELSE d.arithmetic_mean END
+           AS difference
+FROM d LEFT JOIN h ON d.site_id = h.site_id AND d.parameter_code = h.parameter_code
+    AND d.poc = h.poc AND d.date_local = h.date_local AND d.units_of_measure = h.units_of_measure
+"""
+
+
+HOURLY_DAILY_RECONCILIATION_SQL = _reconciliation_sql()

@@ -158,3 +158,17 @@ def test_padding_matches_printf_for_every_width(spark):
     for width in (2, 3, 4):
         got = [r[0] for r in df.select(padded(F.col("v"), width)).collect()]
         assert got == [f"%0{width}d" % v for v in values]
+
+
+def test_hours_between_ignores_daylight_saving(spark):
+    rows = [("2022-03-13", "01:00", "2022-03-13", "09:00"),   # spring forward in New York
+            ("2021-11-07", "01:00", "2021-11-07", "09:00"),   # fall back in New York
+            ("2021-12-31", "23:00", "2022-01-01", "07:00"),
+            ("2022-01-01", "07:00", "2021-12-31", "23:00")]
+    df = spark.createDataFrame(rows, "d1 string, t1 string, d2 string, t2 string")
+    a = intervals.hourly_start(F.col("d1"), F.col("t1"))
+    b = intervals.hourly_start(F.col("d2"), F.col("t2"))
+    for zone in ("America/New_York", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        assert [r[0] for r in df.select(intervals.hours_between(a, b)).collect()] == [8, 8, 8, -8]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")

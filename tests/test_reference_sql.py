@@ -58,6 +58,15 @@ CASES = [
     (monitors.observations_without_objective, monitors.OBSERVATIONS_WITHOUT_OBJECTIVE_SQL),
     (statistics.threshold_exceedance_hours, statistics.THRESHOLD_EXCEEDANCE_HOURS_SQL),
     (statistics.monthly_data_capture, statistics.MONTHLY_DATA_CAPTURE_SQL),
+    (exports.ext_objective_export, exports.EXT_OBJECTIVE_EXPORT_SQL),
+    (exports.stok_regional_export, exports.STOK_REGIONAL_EXPORT_SQL),
+    (exports.stok_repaired_export, exports.STOK_REPAIRED_EXPORT_SQL),
+    (statistics.collocated_poc_spread, statistics.COLLOCATED_POC_SPREAD_SQL),
+    (statistics.gmt_offset_consistency, statistics.GMT_OFFSET_CONSISTENCY_SQL),
+    (statistics.late_revision_report, statistics.LATE_REVISION_REPORT_SQL),
+    (statistics.archive_row_counts, statistics.ARCHIVE_ROW_COUNTS_SQL),
+    (statistics.top_sites_by_annual_mean, statistics.TOP_SITES_BY_ANNUAL_MEAN_SQL),
+    (statistics.hourly_daily_reconciliation, statistics.HOURLY_DAILY_RECONCILIATION_SQL),
 ]
 
 
