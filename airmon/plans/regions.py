@@ -187,3 +187,66 @@ FROM e JOIN state_codes sc ON sc.abbr = e.neighbor
 WHERE e.variant = 'extended'
 GROUP BY e.state
 """
+
+STATE_LOOKUP_LOAD_SQL = f"""
+WITH e AS ({_EDGES_SQL})
+SELECT e.variant, e.state, e.neighbor, e.position, a.fips AS state_fips, b.fips AS neighbor_fips,
+       b.name AS neighbor_name
+FROM e LEFT JOIN state_codes a ON a.abbr = e.state LEFT JOIN state_codes b ON b.abbr = e.neighbor
+"""
+
+
+def _first_state_sql(variant: str) -> str:
+    return (f"(SELECT trim(split_part(line, ',', 1)) FROM neighbor_lists "
+            f"WHERE variant = '{variant}' ORDER BY line_no LIMIT 1)")
+
+
+def _region_codes_sql(variant: str) -> str:
+    return f"""
+    SELECT DISTINCT TRY_CAST(trim(sc.fips) AS INTEGER) AS code FROM (
+        SELECT neighbor AS abbr FROM ({_EDGES_SQL}) WHERE variant = '{variant}'
+            AND state = {_first_state_sql(variant)}
+        UNION SELECT {_first_state_sql(variant)}) m
+    JOIN state_codes sc ON sc.abbr = m.abbr
+    """
+
+
+FILTER_NEIGHBOR_STATES_SQL = f"""
+SELECT state_code, county_code, site_num, parameter_code, poc, date_local, time_local,
+       sample_measurement, units_of_measure
+FROM hourly_readings
+WHERE TRY_CAST(trim(state_code) AS INTEGER) IN ({_region_codes_sql("extended")})
+"""
+
+NEIGHBOR_HOPS_SQL = f"""
+WITH RECURSIVE e AS (SELECT state, neighbor FROM ({_EDGES_SQL})
+                     WHERE variant = 'strict' AND state <> neighbor),
+walk(state, hops) AS (
+    SELECT {_first_state_sql("strict")}, 0
+    UNION
+    SELECT e.neighbor, walk.hops + 1 FROM walk JOIN e ON e.state = walk.state
+    WHERE walk.hops < 100)
+SELECT state, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY state
+"""
+
+NEIGHBOR_COMPONENTS_SQL = f"""
+WITH RECURSIVE e AS (SELECT state AS a, neighbor AS b FROM ({_EDGES_SQL}) WHERE variant = 'strict'
+                     UNION SELECT neighbor, state FROM ({_EDGES_SQL}) WHERE variant = 'strict'),
+reach(s, t) AS (SELECT a, a FROM e UNION SELECT reach.s, e.b FROM reach JOIN e ON e.a = reach.t)
+SELECT s AS state, min(t COLLATE "C") AS component, CAST(count(DISTINCT t) AS INTEGER) AS size
+FROM reach GROUP BY s
+"""
+
+
+def _region_daily_sql() -> str:
+    from airmon.plans.statistics import _daily_converted_sql
+    return f"""
+WITH r AS ({_daily_converted_sql(88101)})
+SELECT state_int AS state_code, date_local, avg(cv) AS mean_value,
+       CAST(count(DISTINCT CASE WHEN cv IS NOT NULL THEN site_id END) AS INTEGER) AS n_sites
+FROM r WHERE state_int IN ({_region_codes_sql("extended")}) AND date_local IS NOT NULL
+GROUP BY state_int, date_local
+"""
+
+
+NEIGHBOR_REGION_DAILY_MEANS_SQL = _region_daily_sql()

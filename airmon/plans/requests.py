@@ -289,3 +289,76 @@ def write_batch_layouts(spark: SparkSession, groups_path: str, out_dir: str) ->
          .select(*cols, "label", "year", "averaging")
          .write.mode("overwrite").option("header", header)
          .partitionBy("label", "year", "averaging").csv(f"{out_dir}/{layout}"))
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the queries above return (tables as views by name).
+
+# Pollutant group (upper case) to the token its archives are named by.
+GROUP_TOKEN_SQL = """
+    CASE upper({col}) WHEN 'CO' THEN '42101' WHEN 'NOX' THEN '42603' WHEN 'NO2' THEN '42602'
+        WHEN 'O3' THEN '44201' WHEN 'PM25_FRM' THEN '88101' WHEN 'PM25_NONFRM' THEN '88502'
+        WHEN 'PM10' THEN '81102' WHEN 'SO2' THEN '42401' WHEN 'VOCS' THEN 'VOCS'
+        WHEN 'SPEC' THEN 'SPEC' WHEN 'HAPS' THEN 'HAPS' WHEN 'LEAD' THEN 'LEAD'
+        WHEN 'NONOXNOY' THEN 'NONOxNOy' END
+"""
+
+EXPORT_REQUEST_VALIDATION_SQL = f"""
+SELECT request_id, CASE
+    WHEN {GROUP_TOKEN_SQL.format(col="group_name")} IS NULL THEN 'unknown group'
+    WHEN NOT coalesce(regexp_full_match(trim(parameter_code), '[0-9]+')
+                      AND TRY_CAST(trim(parameter_code) AS INTEGER) IN (
+                          42101, 42602, 42603, 42600, 42401, 44201, 45201, 43502, 43218, 43505,
+                          43509, 43503, 88101, 88501, 88502, 81102, 88305, 88320, 88307, 88321,
+                          88403), false) THEN 'unregistered parameter'
+    WHEN averaging IS NULL OR averaging NOT IN ('hourly', 'daily') THEN 'bad averaging'
+    WHEN target_unit IS NOT NULL AND target_unit NOT IN ('ug/m3', 'ppm', 'ppb')
+        THEN 'bad target unit'
+    WHEN layout IS NULL OR layout NOT IN ('amet', 'amet_legacy', 'ext', 'ext_objective',
+                                          'ext_poc', 'stok') THEN 'bad layout'
+    WHEN coalesce(len(list_filter(states, lambda x: x IS NULL
+                                  OR NOT regexp_full_match(x, '[0-9]{{1,3}}'))) > 0, false)
+        THEN 'bad state'
+    WHEN coalesce(len(list_filter(counties, lambda x: x IS NULL
+                                  OR NOT regexp_full_match(x, '[0-9]{{1,3}}'))) > 0, false)
+        THEN 'bad county'
+    WHEN layout = 'stok' AND (near_state IS NULL
+                              OR near_state NOT IN (SELECT abbr FROM state_codes))
+        THEN 'no region'
+    ELSE 'ok' END AS status
+FROM export_requests
+"""
+
+CATALOG_MISSING_ARCHIVES_SQL = f"""
+SELECT request_id, archive_name FROM (
+    SELECT request_id, averaging || '_' || {GROUP_TOKEN_SQL.format(col="group_name")} || '_'
+                       || CAST(year AS VARCHAR) || '.zip' AS archive_name
+    FROM export_requests WHERE {GROUP_TOKEN_SQL.format(col="group_name")} IS NOT NULL)
+WHERE archive_name NOT IN (SELECT archive_name FROM archive_listing)
+"""
+
+INGEST_INCREMENTAL_SQL = """
+SELECT l.archive_name, l.averaging, l.token, l.year,
+       list_filter(l.members, lambda m: contains(m, 'csv')) AS csv_members,
+       (SELECT count(*) FROM ingest_log g WHERE g.archive_name = l.archive_name) AS attempts
+FROM archive_listing l
+WHERE l.archive_name NOT IN (SELECT archive_name FROM ingest_log WHERE status = 'ok')
+"""
+
+
+def _scan_by_catalog_sql() -> str:
+    from airmon.plans.profiles import SITE_CODES_SQL
+    return f"""
+SELECT site_id, state_int AS state_code, county_int AS county_code, site_int AS site_num,
+       parameter_code, parameter_name, poc, latitude, longitude,
+       CASE WHEN regexp_full_match(date_local, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST(date_local AS DATE) END AS date_local,
+       time_local,
+       CASE WHEN isnan(sample_measurement) THEN NULL ELSE sample_measurement END AS value,
+       units_of_measure AS unit, archive
+FROM ({SITE_CODES_SQL.format(table="hourly_readings")})
+WHERE regexp_matches(archive, '^hourly_(42101|42603|42602|44201|88101|88502|81102|42401|VOCS|SPEC|HAPS|LEAD|NONOxNOy)_[0-9]{{4}}\\.zip$')
+"""
+
+
+SCAN_BY_CATALOG_SQL = _scan_by_catalog_sql()

@@ -449,3 +449,18 @@ FROM d LEFT JOIN h ON d.site_id = h.site_id AND d.parameter_code = h.parameter_c
 
 
 HOURLY_DAILY_RECONCILIATION_SQL = _reconciliation_sql()
+
+
+def _daily_converted_sql(parameter: int) -> str:
+    """Daily rows of one parameter with integer codes, site id and ``cv`` in ug/m3."""
+    from airmon.plans.profiles import (CONVERSION_CASES_SQL, REGISTRY_SQL, SITE_CODES_SQL,
+                                       UNIT_CASE_SQL)
+    return f"""
+    SELECT t.*, CASE WHEN registered THEN {CONVERSION_CASES_SQL["ug/m3"]} END AS cv FROM (
+        SELECT b.*, {UNIT_CASE_SQL} AS unit,
+               CASE WHEN isnan(arithmetic_mean) THEN NULL ELSE arithmetic_mean END AS v,
+               reg.k, reg.n, reg.name IS NOT NULL AS registered
+        FROM ({SITE_CODES_SQL.format(table="daily_summaries")}) b
+        LEFT JOIN ({REGISTRY_SQL}) reg ON b.parameter_code = reg.parameter_code
+        WHERE b.parameter_code = {parameter}) t
+    """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airmon.plans import exports, monitors, profiles, quality, regions, statistics
+from airmon.plans import exports, monitors, profiles, quality, regions, requests, statistics
 from helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -67,6 +67,15 @@ CASES = [
     (statistics.archive_row_counts, statistics.ARCHIVE_ROW_COUNTS_SQL),
     (statistics.top_sites_by_annual_mean, statistics.TOP_SITES_BY_ANNUAL_MEAN_SQL),
     (statistics.hourly_daily_reconciliation, statistics.HOURLY_DAILY_RECONCILIATION_SQL),
+    (requests.export_request_validation, requests.EXPORT_REQUEST_VALIDATION_SQL),
+    (requests.catalog_missing_archives, requests.CATALOG_MISSING_ARCHIVES_SQL),
+    (requests.ingest_incremental, requests.INGEST_INCREMENTAL_SQL),
+    (requests.scan_by_catalog, requests.SCAN_BY_CATALOG_SQL),
+    (regions.state_lookup_load, regions.STATE_LOOKUP_LOAD_SQL),
+    (regions.filter_neighbor_states, regions.FILTER_NEIGHBOR_STATES_SQL),
+    (regions.neighbor_hops, regions.NEIGHBOR_HOPS_SQL),
+    (regions.neighbor_components, regions.NEIGHBOR_COMPONENTS_SQL),
+    (regions.neighbor_region_daily_means, regions.NEIGHBOR_REGION_DAILY_MEANS_SQL),
 ]
 
 
