@@ -464,3 +464,49 @@ def _daily_converted_sql(parameter: int) -> str:
         LEFT JOIN ({REGISTRY_SQL}) reg ON b.parameter_code = reg.parameter_code
         WHERE b.parameter_code = {parameter}) t
     """
+
+
+def _rolling_sql() -> str:
+    from airmon.plans.profiles import HOUR_START_SQL
+    return f"""
+WITH r AS (SELECT site_id, poc, {HOUR_START_SQL} AS dateon, cv
+           FROM ({_all_converted_sql()}) WHERE parameter_code = 44201),
+h AS (SELECT site_id, poc, dateon, avg(cv) AS hv FROM r
+      WHERE poc IS NOT NULL AND dateon IS NOT NULL GROUP BY site_id, poc, dateon),
+w AS (SELECT site_id, poc, dateon,
+             count(hv) OVER k AS n, sum(hv) OVER k AS s
+      FROM h
+      WINDOW k AS (PARTITION BY site_id, poc ORDER BY dateon
+                   RANGE BETWEEN INTERVAL 7 HOUR PRECEDING AND CURRENT ROW))
+SELECT site_id, poc, dateon, CAST(n AS INTEGER) AS window_hours,
+       CASE WHEN n >= 6 THEN s / n END AS rolling_mean
+FROM w
+"""
+
+
+ROLLING_MEAN_HOURS_SQL = _rolling_sql()
+
+_POC_HOURS_SQL = f"""
+    SELECT site_id, parameter_code, date_local, time_local,
+           avg(CASE WHEN poc = 1 THEN cv END) AS x, avg(CASE WHEN poc = 2 THEN cv END) AS y,
+           count(CASE WHEN poc = 1 THEN 1 END) AS poc1_rows
+    FROM ({_all_converted_sql()}) WHERE poc IN (1, 2)
+    GROUP BY site_id, parameter_code, date_local, time_local
+"""
+
+_CALIBRATION_SQL = f"""
+    SELECT site_id, parameter_code, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+           regr_r2(y, x) AS r2, count(*) AS n_pairs
+    FROM ({_POC_HOURS_SQL}) WHERE x IS NOT NULL AND y IS NOT NULL
+    GROUP BY site_id, parameter_code HAVING count(*) >= 3 AND min(x) <> max(x)
+"""
+
+POC_PAIR_CALIBRATION_SQL = _CALIBRATION_SQL
+
+FILL_MISSING_FROM_COLLOCATED_SQL = f"""
+SELECT h.site_id, h.parameter_code, h.date_local, h.time_local, h.y AS poc2_value,
+       CASE WHEN c.slope <> 0 THEN (h.y - c.intercept) / c.slope END AS estimate
+FROM ({_POC_HOURS_SQL}) h
+JOIN ({_CALIBRATION_SQL}) c ON h.site_id = c.site_id AND h.parameter_code = c.parameter_code
+WHERE h.poc1_rows > 0 AND h.x IS NULL AND h.y IS NOT NULL
+"""

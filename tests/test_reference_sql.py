@@ -76,6 +76,9 @@ CASES = [
     (regions.neighbor_hops, regions.NEIGHBOR_HOPS_SQL),
     (regions.neighbor_components, regions.NEIGHBOR_COMPONENTS_SQL),
     (regions.neighbor_region_daily_means, regions.NEIGHBOR_REGION_DAILY_MEANS_SQL),
+    (statistics.rolling_mean_hours, statistics.ROLLING_MEAN_HOURS_SQL),
+    (statistics.poc_pair_calibration, statistics.POC_PAIR_CALIBRATION_SQL),
+    (statistics.fill_missing_from_collocated, statistics.FILL_MISSING_FROM_COLLOCATED_SQL),
 ]
 
 
