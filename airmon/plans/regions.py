@@ -236,17 +236,3 @@ reach(s, t) AS (SELECT a, a FROM e UNION SELECT reach.s, e.b FROM reach JOIN e O
 SELECT s AS state, min(t COLLATE "C") AS component, CAST(count(DISTINCT t) AS INTEGER) AS size
 FROM reach GROUP BY s
 """
-
-
-def _region_daily_sql() -> str:
-    from airmon.plans.statistics import _daily_converted_sql
-    return f"""
-WITH r AS ({_daily_converted_sql(88101)})
-SELECT state_int AS state_code, date_local, avg(cv) AS mean_value,
-       CAST(count(DISTINCT CASE WHEN cv IS NOT NULL THEN site_id END) AS INTEGER) AS n_sites
-FROM r WHERE state_int IN ({_region_codes_sql("extended")}) AND date_local IS NOT NULL
-GROUP BY state_int, date_local
-"""
-
-
-NEIGHBOR_REGION_DAILY_MEANS_SQL = _region_daily_sql()

@@ -208,11 +208,12 @@ def batch_groups(spark: SparkSession, root: str) -> DataFrame:
                                         ["site_id", "parameter_code", "poc"]) \
         .where(F.col("monitor_objective").isNotNull()) \
         .select("site_id", "parameter_code", "poc", "monitor_objective")
-    with_obj = rows.where(F.col("layout") == "ext_objective").join(
-        objectives, ["site_id", "parameter_code", "poc"])
-    rest = rows.where(F.col("layout") != "ext_objective").withColumn(
-        "monitor_objective", F.lit(None).cast("string"))
-    rows = with_obj.unionByName(rest)
+    # One left join for every row keeps a single pass over the tables; only the
+    # objective layout needs (and requires) the monitor's objective.
+    rows = rows.join(objectives, ["site_id", "parameter_code", "poc"], "left") \
+        .where((F.col("layout") != "ext_objective") | F.col("monitor_objective").isNotNull()) \
+        .withColumn("monitor_objective", F.when(F.col("layout") == "ext_objective",
+                                                F.col("monitor_objective")))
     layout = F.col("layout")
     dateon = F.when(F.col("averaging") == "hourly",
                     intervals.hourly_start(F.col("date_local"), F.col("time_local"))) \

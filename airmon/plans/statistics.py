@@ -383,39 +383,7 @@ FROM c JOIN u ON c.site_id = u.site_id WHERE c.offset_hours <> u.usual_offset
 
 GMT_OFFSET_CONSISTENCY_SQL = _gmt_sql()
 
-LATE_REVISION_REPORT_SQL = """
-WITH d AS (SELECT archive,
-                  date_diff('day',
-                      CASE WHEN regexp_full_match(date_local, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                           THEN TRY_CAST(date_local AS DATE) END,
-                      CASE WHEN regexp_full_match(date_of_last_change, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                           THEN TRY_CAST(date_of_last_change AS DATE) END) AS lag
-           FROM hourly_readings)
-SELECT archive, count(*) AS rows, count(CASE WHEN lag > 180 THEN 1 END) AS late,
-       CAST(max(lag) AS INTEGER) AS max_lag_days,
-       count(CASE WHEN lag > 180 THEN 1 END) / count(*) AS late_share
-FROM d GROUP BY archive
-"""
-
-
-def _archive_counts_sql() -> str:
-    from airmon.plans.profiles import SITE_CODES_SQL
-    return f"""
-WITH t AS (SELECT archive, site_id, date_local FROM ({SITE_CODES_SQL.format(table="hourly_readings")})
-           UNION ALL
-           SELECT archive, site_id, date_local FROM ({SITE_CODES_SQL.format(table="daily_summaries")})),
-d AS (SELECT archive, site_id,
-             CASE WHEN regexp_full_match(date_local, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                  THEN TRY_CAST(date_local AS DATE) END AS day,
-             TRY_CAST(regexp_extract(archive, '([0-9]{{4}})\\.zip$', 1) AS INTEGER) AS archive_year
-      FROM t)
-SELECT archive, count(*) AS rows, count(DISTINCT site_id) AS sites, min(day) AS min_date,
-       max(day) AS max_date, count(CASE WHEN year(day) <> archive_year THEN 1 END) AS off_year
-FROM d GROUP BY archive
-"""
-
 
-ARCHIVE_ROW_COUNTS_SQL = _archive_counts_sql()
 
 TOP_SITES_BY_ANNUAL_MEAN_SQL = f"""
 SELECT parameter_code, year, rank, site_id, annual_mean FROM (
@@ -510,3 +478,17 @@ FROM ({_POC_HOURS_SQL}) h
 JOIN ({_CALIBRATION_SQL}) c ON h.site_id = c.site_id AND h.parameter_code = c.parameter_code
 WHERE h.poc1_rows > 0 AND h.x IS NULL AND h.y IS NOT NULL
 """
+
+
+def _region_daily_sql() -> str:
+    from airmon.plans.regions import _region_codes_sql
+    return f"""
+WITH r AS ({_daily_converted_sql(88101)})
+SELECT state_int AS state_code, date_local, avg(cv) AS mean_value,
+       CAST(count(DISTINCT CASE WHEN cv IS NOT NULL THEN site_id END) AS INTEGER) AS n_sites
+FROM r WHERE state_int IN ({_region_codes_sql("extended")}) AND date_local IS NOT NULL
+GROUP BY state_int, date_local
+"""
+
+
+NEIGHBOR_REGION_DAILY_MEANS_SQL = _region_daily_sql()

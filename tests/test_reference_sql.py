@@ -63,8 +63,8 @@ CASES = [
     (exports.stok_repaired_export, exports.STOK_REPAIRED_EXPORT_SQL),
     (statistics.collocated_poc_spread, statistics.COLLOCATED_POC_SPREAD_SQL),
     (statistics.gmt_offset_consistency, statistics.GMT_OFFSET_CONSISTENCY_SQL),
-    (statistics.late_revision_report, statistics.LATE_REVISION_REPORT_SQL),
-    (statistics.archive_row_counts, statistics.ARCHIVE_ROW_COUNTS_SQL),
+    (profiles.late_revision_report, profiles.LATE_REVISION_REPORT_SQL),
+    (profiles.archive_row_counts, profiles.ARCHIVE_ROW_COUNTS_SQL),
     (statistics.top_sites_by_annual_mean, statistics.TOP_SITES_BY_ANNUAL_MEAN_SQL),
     (statistics.hourly_daily_reconciliation, statistics.HOURLY_DAILY_RECONCILIATION_SQL),
     (requests.export_request_validation, requests.EXPORT_REQUEST_VALIDATION_SQL),
@@ -75,7 +75,7 @@ CASES = [
     (regions.filter_neighbor_states, regions.FILTER_NEIGHBOR_STATES_SQL),
     (regions.neighbor_hops, regions.NEIGHBOR_HOPS_SQL),
     (regions.neighbor_components, regions.NEIGHBOR_COMPONENTS_SQL),
-    (regions.neighbor_region_daily_means, regions.NEIGHBOR_REGION_DAILY_MEANS_SQL),
+    (statistics.neighbor_region_daily_means, statistics.NEIGHBOR_REGION_DAILY_MEANS_SQL),
     (statistics.rolling_mean_hours, statistics.ROLLING_MEAN_HOURS_SQL),
     (statistics.poc_pair_calibration, statistics.POC_PAIR_CALIBRATION_SQL),
     (statistics.fill_missing_from_collocated, statistics.FILL_MISSING_FROM_COLLOCATED_SQL),
