@@ -96,7 +96,7 @@ def amet_locations(spark: SparkSession, root: str, averaging: str = "hourly", st
 def write_amet_export(spark: SparkSession, root: str, out_dir: str, averaging: str = "hourly",
                       states=None, counties=None, parameter: object = 42401,
                       label: str = "SO2", legacy_daily_end: bool = False,
-                      strict: bool = True, single_file: bool = True) -> dict[str, str]:
+                      strict: bool = True, single_file: bool = False) -> dict[str, str]:
     """Write the AMET value and location files; strict mode fails on unknown units.
 
     A failing conversion aborts the write job, and the commit protocol leaves
@@ -180,7 +180,7 @@ EXT_COLUMNS = {
 
 
 def write_ext_export(df: DataFrame, path: str, label: str, kind: str = "site",
-                     single_file: bool = True) -> None:
+                     single_file: bool = False) -> None:
     """Write an EXT layout with its header; the value column is named ``label``."""
     files.write_ext(df, path, label, EXT_COLUMNS[kind] + [("value", label)], single_file)
 
@@ -223,7 +223,7 @@ def moved_sites(spark: SparkSession, root: str, state: str | None = None,
     return layouts.repaired_positions(rows).where(F.col("positions") > 1)
 
 
-def write_stok_export(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_stok_export(df: DataFrame, path: str, single_file: bool = False) -> None:
     files.write_stok(df, path, single_file)
 
 

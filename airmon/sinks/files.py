@@ -2,8 +2,10 @@
 
 A sink writes a folder of part files.  With ``order_by`` the rows are range
 partitioned and sorted, so the part files, read in name order, form one sorted
-file; ``single_file=True`` writes one sorted part for consumers that need a
-single file (that write runs in one task by nature).
+file; with a header, every part starts with its own header line, as Spark's
+CSV reader expects.  ``single_file=True`` writes one sorted part for consumers
+that need a single file; that write runs in one task by nature, so it is meant
+for extracts of modest size, not for whole-network exports.
 """
 
 from __future__ import annotations
