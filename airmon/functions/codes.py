@@ -44,6 +44,44 @@ def site_id(state: Column, county: Column, site: Column) -> Column:
     )
 
 
+# Columns that together identify a site as exactly as its id does; see site_key.
+SITE_KEY_COLUMNS = ["site_key", "site_wide"]
+
+
+def _fits(state: Column, county: Column, site: Column) -> Column:
+    return ((state >= 0) & (state < 100) & (county >= 0) & (county < 1000)
+            & (site >= 0) & (site < 10000))
+
+
+def site_key(state: Column, county: Column, site: Column) -> Column:
+    """The site id read as a number, for codes that fit 2, 3 and 4 digits; else null.
+
+    For such codes the nine-digit id is ``state * 10**7 + county * 10**4 + site``
+    written with leading zeros, so two sites share a key exactly when they share
+    an id.  Grouping and joining on this long is much cheaper than on the text,
+    so plans carry it through their shuffles and print the id at the end
+    (:func:`site_id_of_key`).
+    """
+    return F.when(_fits(state, county, site),
+                  state.cast("long") * 10_000_000 + county.cast("long") * 10_000 + site)
+
+
+def wide_site_id(state: Column, county: Column, site: Column) -> Column:
+    """The id text of sites whose codes do not fit their widths, else null.
+
+    Those ids are longer than nine characters or signed, so they never equal
+    the id of a site with a :func:`site_key`.
+    """
+    return F.when(~_fits(state, county, site), site_id(state, county, site))
+
+
+def site_id_of_key(key: Column | str = "site_key", wide: Column | str = "site_wide") -> Column:
+    """The site id from :data:`SITE_KEY_COLUMNS`."""
+    key = F.col(key) if isinstance(key, str) else key
+    wide = F.col(wide) if isinstance(wide, str) else wide
+    return F.coalesce(F.lpad(key.cast("string"), 9, "0"), wide)
+
+
 def site_id_from_text(state: str = "state_code", county: str = "county_code",
                       site: str = "site_num") -> Column:
     """Site id straight from the three text code columns."""

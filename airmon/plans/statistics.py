@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airmon.functions import intervals, units
-from airmon.functions.codes import parameter_code
+from airmon.functions.codes import SITE_KEY_COLUMNS, parameter_code, site_id_of_key
 from airmon.operators.selection import in_region
 from airmon.sources import observations, regions
 from airmon.tables import table
@@ -222,18 +222,25 @@ def hourly_to_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_data_capture(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each month's hours with a valid value, per monitor."""
-    obs = observations.hourly(table(spark, root, "hourly_readings")).where(F.col("site_id").isNotNull())
+    """Share of each month's hours with a valid value, per monitor.
+
+    Both aggregations group on the numeric site key; the id text is printed
+    once per result row.
+    """
+    obs = observations.hourly(table(spark, root, "hourly_readings")).where(observations.has_site())
     d = intervals.local_date(F.col("date_local"))
-    hours = obs.select("site_id", "parameter_code", "poc", "date_local", "time_local",
+    monitor = [*SITE_KEY_COLUMNS, "parameter_code", "poc"]
+    hours = obs.select(*monitor, "date_local", "time_local",
                        F.year(d).alias("year"), F.month(d).alias("month"),
                        F.col("value").isNotNull().cast("int").alias("valid")) \
-        .groupBy("site_id", "parameter_code", "poc", "year", "month", "date_local", "time_local") \
+        .dropna(subset=["parameter_code", "poc", "year", "month"]) \
+        .groupBy(*monitor, "year", "month", "date_local", "time_local") \
         .agg(F.max("valid").alias("valid"))
-    keys = ["site_id", "parameter_code", "poc", "year", "month"]
-    g = hours.dropna(subset=keys).groupBy(*keys).agg(F.sum("valid").cast("int").alias("hours_reported"))
+    g = hours.groupBy(*monitor, "year", "month").agg(
+        F.sum("valid").cast("int").alias("hours_reported"))
     in_month = (F.dayofmonth(F.last_day(F.make_date("year", "month", F.lit(1)))) * 24).cast("int")
-    return g.select(*keys, "hours_reported", in_month.alias("hours_in_month"),
+    return g.select(site_id_of_key().alias("site_id"), "parameter_code", "poc", "year", "month",
+                    "hours_reported", in_month.alias("hours_in_month"),
                     (F.col("hours_reported") / in_month).alias("capture"))
 
 

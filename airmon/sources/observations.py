@@ -1,7 +1,8 @@
 """Observation tables in one typed long form.
 
 Hourly samples and daily summaries share one shape: place codes as text and as
-integers, the site id, the monitor (parameter, POC), position, local date and
+integers, the site id with its numeric key (:func:`airmon.functions.codes.site_key`),
+the monitor (parameter, POC), position, local date and
 time, one ``value`` column (NaN read as null) and the unit label as delivered.
 Only the columns a plan uses survive column pruning, so a narrow query reads a
 narrow slice of the Parquet files.
@@ -9,15 +10,15 @@ narrow slice of the Parquet files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airmon.functions.codes import int_code, site_id
+from airmon.functions.codes import int_code, site_id, site_key, wide_site_id
 from airmon.functions.units import nan_to_null
 
 OBSERVATION_COLUMNS = [
     "averaging", "state_code", "county_code", "site_num", "state_int", "county_int",
-    "site_int", "site_id", "parameter_code", "parameter_name", "poc", "latitude",
+    "site_int", "site_id", "site_key", "site_wide", "parameter_code", "parameter_name", "poc", "latitude",
     "longitude", "date_local", "time_local", "value", "units_of_measure", "archive",
     "date_of_last_change",
 ]
@@ -30,6 +31,7 @@ def _common(df: DataFrame, averaging: str, value: str, time_local) -> list:
         F.col("state_code"), F.col("county_code"), F.col("site_num"),
         s.alias("state_int"), c.alias("county_int"), n.alias("site_int"),
         site_id(s, c, n).alias("site_id"),
+        site_key(s, c, n).alias("site_key"), wide_site_id(s, c, n).alias("site_wide"),
         F.col("parameter_code"), F.col("parameter_name"), F.col("poc"),
         F.col("latitude"), F.col("longitude"), F.col("date_local"),
         time_local.alias("time_local"),
@@ -38,6 +40,12 @@ def _common(df: DataFrame, averaging: str, value: str, time_local) -> list:
     ]
 
 
+def has_site() -> Column:
+    """True for rows with a site id; cheaper than testing ``site_id`` itself."""
+    return (F.col("state_int").isNotNull() & F.col("county_int").isNotNull()
+            & F.col("site_int").isNotNull())
+
+
 def hourly(df: DataFrame, *extra: str) -> DataFrame:
     """Typed rows of the hourly sample table; ``extra`` columns are kept as they are."""
     return df.select(*_common(df, "hourly", "sample_measurement", F.col("time_local")),

@@ -1,6 +1,6 @@
 """Shared fixtures: a local Spark session, the test table folders and DuckDB views.
 
-``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1``.
+``TEST_DATA_DIR`` names the folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd``.
 """
 
 from __future__ import annotations
@@ -42,12 +42,30 @@ def small_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def duck(small_dir):
+def odd_dir() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(_data_dir(), "odd")
+
+
+def _views(folder: str):
     con = duckdb.connect()
-    for name in os.listdir(small_dir):
+    for name in os.listdir(folder):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM "
-                        f"read_parquet('{os.path.join(small_dir, name)}')")
+                        f"read_parquet('{os.path.join(folder, name)}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(small_dir):
+    con = _views(small_dir)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    con = _views(odd_dir)
     yield con
     con.close()
 

@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL over the small tables."""
+"""Each query against its DuckDB reference SQL over the small tables and the odd ones."""
 
 from __future__ import annotations
 
@@ -86,3 +86,9 @@ CASES = [
 def test_query_matches_reference_sql(spark, duck, small_dir, query, sql):
     df = query(spark, small_dir)
     assert_same_rows(df.collect(), duck_rows(duck, sql, df.columns))
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_duck, odd_dir, query, sql):
+    df = query(spark, odd_dir)
+    assert_same_rows(df.collect(), duck_rows(odd_duck, sql, df.columns))
