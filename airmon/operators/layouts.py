@@ -7,7 +7,8 @@ shuffle, so a site holding a large share of the rows does not overload one
 task.
 
 Inputs carry ``conv`` (the converted value), ``dateon`` and the observation
-columns of :mod:`airmon.sources.observations`.
+columns of :mod:`airmon.sources.observations`.  Layouts keyed by site group on
+the site's numeric key and print the site id once per result row.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmon.functions import intervals
+from airmon.functions.codes import SITE_KEY_COLUMNS, site_id_of_key
+from airmon.operators.joins import join_null_safe
+from airmon.sources.observations import has_site
 
 
 def mean_by(df: DataFrame, keys: list[str], value: str = "conv", out: str = "value") -> DataFrame:
@@ -23,6 +27,16 @@ def mean_by(df: DataFrame, keys: list[str], value: str = "conv", out: str = "val
     return df.dropna(subset=keys).groupBy(*keys).agg(F.avg(value).alias(out))
 
 
+def site_mean_by(df: DataFrame, keys: list[str], value: str = "conv", out: str = "value") -> DataFrame:
+    """Mean of ``value`` per site and ``keys``, as :func:`mean_by` with ``site_id`` first.
+
+    Rows without a site id or with a null key are dropped first.
+    """
+    g = (df.where(has_site()).dropna(subset=keys)
+         .groupBy(*SITE_KEY_COLUMNS, *keys).agg(F.avg(value).alias(out)))
+    return g.select(site_id_of_key().alias("site_id"), *keys, out)
+
+
 def amet_values(df: DataFrame, label: str, averaging: str, legacy_daily_end: bool = False) -> DataFrame:
     """One row per exact position and interval; different sites at one position merge."""
     g = mean_by(df, ["longitude", "latitude", "dateon"], out="value_ugm3")
@@ -40,12 +54,13 @@ AMET_ORDER = ["dateon", "longitude", "latitude"]
 
 def locations(df: DataFrame) -> DataFrame:
     """Distinct (site_id, longitude, latitude); null positions are their own row."""
-    return df.where(F.col("site_id").isNotNull()).select("site_id", "longitude", "latitude").distinct()
+    pos = df.where(has_site()).select(*SITE_KEY_COLUMNS, "longitude", "latitude").distinct()
+    return pos.select(site_id_of_key().alias("site_id"), "longitude", "latitude")
 
 
 def ext_sites(df: DataFrame, averaging: str, unit: str | None) -> DataFrame:
     """Mean per site and interval over all instruments; positions ignored."""
-    g = mean_by(df, ["site_id", "dateon"])
+    g = site_mean_by(df, ["dateon"])
     return g.select("site_id", "dateon",
                     intervals.interval_end(averaging, F.col("dateon")).alias("dateoff"),
                     "value", F.lit(unit).cast("string").alias("unit"))
@@ -58,7 +73,7 @@ def ext_objectives(df: DataFrame) -> DataFrame:
 
 def ext_pocs(df: DataFrame) -> DataFrame:
     """Mean per site, exact position, interval start and instrument."""
-    return mean_by(df, ["site_id", "longitude", "latitude", "dateon", "poc"])
+    return site_mean_by(df, ["longitude", "latitude", "dateon", "poc"])
 
 
 STOK_KEYS = ["site_id", "longitude", "latitude", "year", "month", "day", "hour"]
@@ -70,21 +85,25 @@ def with_calendar(df: DataFrame) -> DataFrame:
 
 def stok(df: DataFrame) -> DataFrame:
     """Mean per site, exact position and calendar hour."""
-    return mean_by(with_calendar(df), STOK_KEYS).select(*STOK_KEYS, "value")
+    return site_mean_by(with_calendar(df), STOK_KEYS[1:])
 
 
-def repaired_positions(df: DataFrame) -> DataFrame:
-    """Per site, the greatest of its distinct non-null (longitude, latitude) pairs."""
-    pos = df.where(F.col("site_id").isNotNull() & F.col("longitude").isNotNull()
-                   & F.col("latitude").isNotNull()) \
-        .select("site_id", "longitude", "latitude").distinct()
-    return pos.groupBy("site_id").agg(
+def _repaired_by_key(df: DataFrame) -> DataFrame:
+    pos = df.where(has_site() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull()) \
+        .select(*SITE_KEY_COLUMNS, "longitude", "latitude").distinct()
+    return pos.groupBy(*SITE_KEY_COLUMNS).agg(
         F.max(F.struct("longitude", "latitude")).alias("_p"),
         F.count(F.lit(1)).cast("int").alias("positions")) \
-        .select("site_id", F.col("_p.longitude").alias("longitude"),
+        .select(*SITE_KEY_COLUMNS, F.col("_p.longitude").alias("longitude"),
                 F.col("_p.latitude").alias("latitude"), "positions")
 
 
+def repaired_positions(df: DataFrame) -> DataFrame:
+    """Per site, the greatest of its distinct non-null (longitude, latitude) pairs."""
+    return _repaired_by_key(df).select(site_id_of_key().alias("site_id"), "longitude",
+                                       "latitude", "positions")
+
+
 def stok_repaired(df: DataFrame) -> DataFrame:
     """STOK with one position per site.
 
@@ -92,7 +111,9 @@ def stok_repaired(df: DataFrame) -> DataFrame:
     (site, hour) is taken first and the position, one per site, is attached to
     the much smaller result.  Sites without any position drop out.
     """
-    keys = ["site_id", "year", "month", "day", "hour"]
-    g = mean_by(with_calendar(df), keys)
-    pos = repaired_positions(df).select("site_id", "longitude", "latitude")
-    return g.join(pos, "site_id").select(*STOK_KEYS, "value")
+    hour = ["year", "month", "day", "hour"]
+    g = (with_calendar(df).where(has_site()).dropna(subset=hour)
+         .groupBy(*SITE_KEY_COLUMNS, *hour).agg(F.avg("conv").alias("value")))
+    pos = _repaired_by_key(df).select(*SITE_KEY_COLUMNS, "longitude", "latitude")
+    return join_null_safe(g, pos, SITE_KEY_COLUMNS).select(
+        site_id_of_key().alias("site_id"), *STOK_KEYS[1:], "value")

@@ -195,7 +195,7 @@ def _stok_rows(spark, root, state, variant, parameter, unit):
     check_unit(unit)
     regions.check_variant(variant)
     obs = selected(spark, root, "hourly", parameter, None, None, unit)
-    obs = obs.where(F.col("site_id").isNotNull())
+    obs = obs.where(observations.has_site())
     return in_region(obs, region(spark, root, state, variant))
 
 

@@ -263,7 +263,7 @@ def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
 
 def state_parameter_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Sites, monitors and rows per state and parameter, with the state's name."""
-    obs = observations.hourly(_hourly(spark, root)).where(F.col("site_id").isNotNull())
+    obs = observations.hourly(_hourly(spark, root)).where(observations.has_site())
     per_monitor = obs.groupBy("state_int", "parameter_code", "site_id", "poc").agg(
         F.count(F.lit(1)).alias("_n"))
     g = per_monitor.groupBy("state_int", "parameter_code").agg(

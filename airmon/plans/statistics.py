@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airmon.functions import intervals, units
 from airmon.functions.codes import SITE_KEY_COLUMNS, parameter_code, site_id_of_key
+from airmon.operators.joins import join_null_safe
 from airmon.operators.selection import in_region
 from airmon.sources import observations, regions
 from airmon.tables import table
@@ -26,7 +27,7 @@ def _converted(spark: SparkSession, root: str, averaging: str, parameter=None,
     raw = table(spark, root, "hourly_readings" if averaging == "hourly" else "daily_summaries")
     if parameter is not None:
         raw = raw.where(F.col("parameter_code") == parameter_code(parameter))
-    obs = observations.of(raw, averaging).where(F.col("site_id").isNotNull())
+    obs = observations.of(raw, averaging).where(observations.has_site())
     return obs.withColumn("conv", units.convert(F.col("value"), F.col("units_of_measure"),
                                                 F.col("parameter_code"), to))
 
@@ -64,7 +65,7 @@ def threshold_exceedance_hours(spark: SparkSession, root: str, parameter: object
 
 def approx_distinct_sites_by_state(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct sites and monitors per state."""
-    obs = observations.hourly(table(spark, root, "hourly_readings")).where(F.col("site_id").isNotNull())
+    obs = observations.hourly(table(spark, root, "hourly_readings")).where(observations.has_site())
     return obs.groupBy(F.col("state_int").alias("state_code")).agg(
         F.approx_count_distinct("site_id", rsd).alias("sites"),
         F.approx_count_distinct(F.struct("site_id", "parameter_code", "poc"), rsd).alias("monitors"))
@@ -98,7 +99,7 @@ def approx_top_sites_by_rows(spark: SparkSession, root: str, min_share: float =
     The per-site counts are exact (a grouped count is as cheap as a sketch here);
     the total comes from the per-site table, one row per site.
     """
-    obs = observations.hourly(table(spark, root, "hourly_readings")).where(F.col("site_id").isNotNull())
+    obs = observations.hourly(table(spark, root, "hourly_readings")).where(observations.has_site())
     per_site = obs.groupBy("site_id").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
     return (per_site.withColumn("share", F.col("rows") / total)
@@ -106,9 +107,9 @@ def approx_top_sites_by_rows(spark: SparkSession, root: str, min_share: float =
 
 
 def _poc_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Per site, parameter and hour: POC 1 and POC 2 values and POC 1 row count."""
+    """Per site (by key), parameter and hour: POC 1 and POC 2 values and POC 1 row count."""
     obs = _converted(spark, root, "hourly").where(F.col("poc").isin(1, 2))
-    return obs.groupBy("site_id", "parameter_code", "date_local", "time_local").agg(
+    return obs.groupBy(*SITE_KEY_COLUMNS, "parameter_code", "date_local", "time_local").agg(
         F.avg(F.when(F.col("poc") == 1, F.col("conv"))).alias("x"),
         F.avg(F.when(F.col("poc") == 2, F.col("conv"))).alias("y"),
         F.count(F.when(F.col("poc") == 1, F.lit(1))).alias("poc1_rows"))
@@ -116,12 +117,12 @@ def _poc_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def _calibration(pairs: DataFrame) -> DataFrame:
     p = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = p.groupBy("site_id", "parameter_code").agg(
+    g = p.groupBy(*SITE_KEY_COLUMNS, "parameter_code").agg(
         F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"),
         F.regr_r2("y", "x").alias("r2"), F.count(F.lit(1)).alias("n_pairs"),
         F.min("x").alias("_xmin"), F.max("x").alias("_xmax"))
     return g.where((F.col("n_pairs") >= 3) & (F.col("_xmin") != F.col("_xmax"))).select(
-        "site_id", "parameter_code", "slope", "intercept", "r2", "n_pairs")
+        site_id_of_key().alias("site_id"), "parameter_code", "slope", "intercept", "r2", "n_pairs")
 
 
 def poc_pair_calibration(spark: SparkSession, root: str) -> DataFrame:
@@ -133,7 +134,8 @@ def fill_missing_from_collocated(spark: SparkSession, root: str) -> DataFrame:
     """Estimates of missing POC 1 hours from POC 2 through each site's calibration line."""
     hours = _poc_hours(spark, root)
     line = _calibration(hours)
-    gaps = hours.where((F.col("poc1_rows") > 0) & F.col("x").isNull() & F.col("y").isNotNull())
+    gaps = hours.where((F.col("poc1_rows") > 0) & F.col("x").isNull() & F.col("y").isNotNull()) \
+        .withColumn("site_id", site_id_of_key())
     est = F.when(F.col("slope") != 0, (F.col("y") - F.col("intercept")) / F.col("slope"))
     return gaps.join(line, ["site_id", "parameter_code"]).select(
         "site_id", "parameter_code", "date_local", "time_local",
@@ -143,7 +145,7 @@ def fill_missing_from_collocated(spark: SparkSession, root: str) -> DataFrame:
 def gmt_offset_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose GMT minus local offset differs from their site's usual offset."""
     raw = table(spark, root, "hourly_readings")
-    obs = observations.hourly(raw, "date_gmt", "time_gmt").where(F.col("site_id").isNotNull())
+    obs = observations.hourly(raw, "date_gmt", "time_gmt").where(observations.has_site())
     local = intervals.hourly_start(F.col("date_local"), F.col("time_local"))
     gmt = intervals.hourly_start(F.col("date_gmt"), F.col("time_gmt"))
     offsets = obs.select("site_id", intervals.hours_between(local, gmt).alias("offset_hours")) \
@@ -168,17 +170,18 @@ def rolling_mean_hours(spark: SparkSession, root: str, window: int = 8, minimum:
         raise ValueError("window must be at least 1 hour and minimum not negative")
     obs = _converted(spark, root, "hourly", parameter).withColumn(
         "dateon", intervals.hourly_start(F.col("date_local"), F.col("time_local")))
-    keys = ["site_id", "poc", "dateon"]
-    hourly_values = obs.dropna(subset=keys).groupBy(*keys).agg(F.avg("conv").alias("hv"))
+    keys = [*SITE_KEY_COLUMNS, "poc", "dateon"]
+    hourly_values = obs.dropna(subset=["poc", "dateon"]).groupBy(*keys).agg(F.avg("conv").alias("hv"))
     spread = hourly_values.where(F.col("hv").isNotNull()).select(
-        "site_id", "poc", "hv",
+        *SITE_KEY_COLUMNS, "poc", "hv",
         F.explode(F.sequence(F.lit(0), F.lit(window - 1))).alias("_lag"), "dateon") \
-        .select("site_id", "poc", "hv",
+        .select(*SITE_KEY_COLUMNS, "poc", "hv",
                 (F.col("dateon") + F.make_dt_interval(F.lit(0), F.col("_lag"))).alias("dateon"))
     sums = spread.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("hv").alias("_s"))
-    out = hourly_values.select(*keys).join(sums, keys, "left")
+    out = join_null_safe(hourly_values.select(*keys), sums, keys, "left")
     n = F.coalesce(F.col("_n"), F.lit(0))
-    return out.select(*keys, n.cast("int").alias("window_hours"),
+    return out.select(site_id_of_key().alias("site_id"), "poc", "dateon",
+                      n.cast("int").alias("window_hours"),
                       F.when(n >= minimum, F.col("_s") / F.col("_n")).alias("rolling_mean"))
 
 
@@ -186,15 +189,16 @@ def hourly_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each one-hour-based daily summary beside the mean of that monitor-day's hourly rows."""
     daily = observations.daily(table(spark, root, "daily_summaries"), "sample_duration",
                                "pollutant_standard", "event_type") \
-        .where((F.col("sample_duration") == "1 HOUR") & F.col("site_id").isNotNull())
-    keys = ["site_id", "parameter_code", "poc", "date_local", "units_of_measure"]
+        .where((F.col("sample_duration") == "1 HOUR") & observations.has_site())
+    keys = [*SITE_KEY_COLUMNS, "parameter_code", "poc", "date_local", "units_of_measure"]
     hourly = observations.hourly(table(spark, root, "hourly_readings")) \
-        .where(F.col("site_id").isNotNull()).groupBy(*keys).agg(
+        .where(observations.has_site()).groupBy(*keys).agg(
             F.avg("value").alias("hourly_mean"), F.count(F.lit(1)).alias("hourly_rows"))
-    joined = daily.select(*keys, "pollutant_standard", "event_type",
-                          F.col("value").alias("daily_mean")).join(hourly, keys, "left")
+    joined = join_null_safe(daily.select(*keys, "pollutant_standard", "event_type",
+                                         F.col("value").alias("daily_mean")),
+                            hourly, keys, "left", null_safe=SITE_KEY_COLUMNS)
     return joined.select(
-        "site_id", "parameter_code", "poc", "date_local", "pollutant_standard", "event_type",
+        site_id_of_key().alias("site_id"), "parameter_code", "poc", "date_local", "pollutant_standard", "event_type",
         "daily_mean", "hourly_mean", F.coalesce(F.col("hourly_rows"), F.lit(0)).alias("hourly_rows"),
         (F.col("hourly_mean") - F.col("daily_mean")).alias("difference"))
 
@@ -202,23 +206,26 @@ def hourly_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def collocated_poc_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per site, parameter and hour with two or more instruments: how far they disagree."""
     obs = _converted(spark, root, "hourly")
-    per_poc = obs.groupBy("site_id", "parameter_code", "date_local", "time_local", "poc") \
-        .agg(F.avg("conv").alias("v")).where(F.col("v").isNotNull())
-    g = per_poc.groupBy("site_id", "parameter_code", "date_local", "time_local").agg(
+    hour = [*SITE_KEY_COLUMNS, "parameter_code", "date_local", "time_local"]
+    per_poc = obs.groupBy(*hour, "poc").agg(F.avg("conv").alias("v")).where(F.col("v").isNotNull())
+    g = per_poc.groupBy(*hour).agg(
         F.count(F.lit(1)).cast("int").alias("n_poc"), F.min("v").alias("min_value"),
         F.max("v").alias("max_value"))
-    return g.where(F.col("n_poc") >= 2).withColumn(
-        "spread", F.col("max_value") - F.col("min_value"))
+    return g.where(F.col("n_poc") >= 2).select(
+        site_id_of_key().alias("site_id"), "parameter_code", "date_local", "time_local", "n_poc",
+        "min_value", "max_value", (F.col("max_value") - F.col("min_value")).alias("spread"))
 
 
 def hourly_to_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Daily means of hourly readings per monitor and unit, without unit conversion."""
     obs = observations.hourly(table(spark, root, "hourly_readings")).where(
-        F.col("site_id").isNotNull()).withColumn("unit", units.normalize_unit(F.col("units_of_measure")))
-    return obs.groupBy("site_id", "parameter_code", "poc", "date_local", "unit").agg(
+        observations.has_site()).withColumn("unit", units.normalize_unit(F.col("units_of_measure")))
+    day = [*SITE_KEY_COLUMNS, "parameter_code", "poc", "date_local", "unit"]
+    g = obs.groupBy(*day).agg(
         F.avg("value").alias("mean_value"),
         F.countDistinct(F.when(F.col("value").isNotNull(), F.col("time_local"))).cast("int").alias("n_hours"),
         F.count(F.lit(1)).alias("n_rows"))
+    return g.select(site_id_of_key().alias("site_id"), *day[2:], "mean_value", "n_hours", "n_rows")
 
 
 def monthly_data_capture(spark: SparkSession, root: str) -> DataFrame:
