@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmon.functions import intervals, units
+from airmon.functions.codes import SITE_KEY_COLUMNS, site_id_of_key
+from airmon.operators.joins import join_null_safe
 from airmon.sources import monitors, observations, regions
 from airmon.tables import new_work_dir, table
 
@@ -201,16 +203,17 @@ def batch_groups(spark: SparkSession, root: str) -> DataFrame:
     rows = rows.where(
         (F.col("allowed_states").isNull() | F.array_contains("allowed_states", F.col("state_int")))
         & (F.col("counties_int").isNull() | F.array_contains("counties_int", F.col("county_int"))))
-    objectives = monitors.first_records(monitors.parse_records(table(spark, root, "monitor_records"))
-                                        .where(F.col("site_id").isNotNull()
-                                               & F.col("parameter_code").isNotNull()
-                                               & F.col("poc").isNotNull()),
-                                        ["site_id", "parameter_code", "poc"]) \
-        .where(F.col("monitor_objective").isNotNull()) \
-        .select("site_id", "parameter_code", "poc", "monitor_objective")
+    monitor = [*SITE_KEY_COLUMNS, "parameter_code", "poc"]
+    parsed = monitors.parse_records(table(spark, root, "monitor_records"))
+    objectives = monitors.first_records(
+        parsed.where((F.col("site_key").isNotNull() | F.col("site_wide").isNotNull())
+                     & F.col("parameter_code").isNotNull() & F.col("poc").isNotNull()),
+        monitor).where(F.col("monitor_objective").isNotNull()) \
+        .select(*monitor, "monitor_objective")
     # One left join for every row keeps a single pass over the tables; only the
-    # objective layout needs (and requires) the monitor's objective.
-    rows = rows.join(objectives, ["site_id", "parameter_code", "poc"], "left") \
+    # objective layout needs (and requires) the monitor's objective.  Sites are
+    # matched on their numeric key, printed as text only after the grouping.
+    rows = join_null_safe(rows, objectives, monitor, "left", null_safe=SITE_KEY_COLUMNS) \
         .where((F.col("layout") != "ext_objective") | F.col("monitor_objective").isNotNull()) \
         .withColumn("monitor_objective", F.when(F.col("layout") == "ext_objective",
                                                 F.col("monitor_objective")))
@@ -221,19 +224,25 @@ def batch_groups(spark: SparkSession, root: str) -> DataFrame:
     keyed = rows.select(
         "request_id", "layout", "label", "year", "averaging",
         F.coalesce(F.col("target_unit"), units.normalize_unit(F.col("units_of_measure"))).alias("unit"),
-        F.when(_uses(layout, SITE_LAYOUTS), F.col("site_id")).alias("k_site"),
+        F.when(_uses(layout, SITE_LAYOUTS), F.col("site_key")).alias("k_site_key"),
+        F.when(_uses(layout, SITE_LAYOUTS), F.col("site_wide")).alias("k_site_wide"),
         F.when(_uses(layout, POSITION_LAYOUTS), F.col("longitude")).alias("longitude"),
         F.when(_uses(layout, POSITION_LAYOUTS), F.col("latitude")).alias("latitude"),
         dateon.alias("dateon"), "monitor_objective",
         F.when(layout == "ext_poc", F.col("poc")).alias("poc"),
         _convert_to(F.col("value"), F.col("units_of_measure"), F.col("parameter_code"),
                     F.col("target_unit")).alias("conv"),
-        (~_uses(layout, SITE_LAYOUTS) | F.col("site_id").isNotNull()).alias("_site_ok"),
+        (~_uses(layout, SITE_LAYOUTS) | F.col("site_key").isNotNull()
+         | F.col("site_wide").isNotNull()).alias("_site_ok"),
         (~_uses(layout, POSITION_LAYOUTS)
          | (F.col("longitude").isNotNull() & F.col("latitude").isNotNull())).alias("_pos_ok"))
     keyed = keyed.where(F.col("_site_ok") & F.col("_pos_ok") & F.col("dateon").isNotNull()
                         & (F.col("target_unit").isNotNull() | F.col("unit").isNotNull()))
-    return keyed.groupBy(*GROUP_COLUMNS).agg(F.avg("conv").alias("value"))
+    keys = [c for c in GROUP_COLUMNS if c != "k_site"]
+    g = keyed.groupBy(*keys[:6], "k_site_key", "k_site_wide", *keys[6:]).agg(
+        F.avg("conv").alias("value"))
+    return g.select(*[site_id_of_key("k_site_key", "k_site_wide").alias(c) if c == "k_site"
+                      else F.col(c) for c in GROUP_COLUMNS], "value")
 
 
 def export_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

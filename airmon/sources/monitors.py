@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airmon.functions.codes import int_code, site_id
+from airmon.functions.codes import int_code, site_id, site_key, wide_site_id
 
 ME_PREFIX = "ME|"
 ME_HEADER_PREFIX = "# ME|"
@@ -71,7 +71,8 @@ def _field(parts: Column, field: str) -> Column:
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Typed ME records: record_id, file order, site_id, parameter, POC, objective, action."""
+    """Typed ME records: record_id, file order, site_id (and its key), parameter, POC,
+    objective, action."""
     positions = header_positions(records)
     me = records.where(is_record(F.col("line"))).select(
         "record_id", "file_name", "line_no", F.split(F.col("line"), r"\|").alias("_parts"))
@@ -83,6 +84,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     return joined.select(
         "record_id", "file_name", "line_no",
         site_id(s, c, n).alias("site_id"),
+        site_key(s, c, n).alias("site_key"), wide_site_id(s, c, n).alias("site_wide"),
         int_code(_field(p, "Parameter")).alias("parameter_code"),
         int_code(_field(p, "POC")).alias("poc"),
         F.when(objective != "", objective).alias("monitor_objective"),
