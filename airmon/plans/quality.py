@@ -2,23 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airmon.functions import intervals, units
 from airmon.functions.codes import int_code, site_id_from_text
 from airmon.tables import table
 
 
+def row_hash(df: DataFrame) -> Column:
+    """64-bit hash of every column; rows equal as grouping keys get equal hashes.
+
+    Grouping treats all NaN as one value and -0.0 as 0.0, so floating columns
+    are normalised that way before hashing.
+    """
+    cols = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+        cols.append(c)
+    return F.xxhash64(*cols)
+
+
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     """Hourly rows occurring more than once, identical in every column, with their copies.
 
-    Grouping treats two nulls, and two NaN, as equal; the count combines
-    partially on each task.
+    Grouping treats two nulls, and two NaN, as equal.  Most rows are unique,
+    so grouping all of them on every column would shuffle the whole table.
+    Instead only a row hash and a count are shuffled; rows whose hash occurs
+    more than once are then grouped on all their columns, which is exact
+    (equal rows always share a hash, and colliding distinct rows stay apart).
     """
-    raw = table(spark, root, "hourly_readings")
-    cols = raw.columns
-    return raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return duplicate_rows(table(spark, root, "hourly_readings"))
+
+
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` occurring more than once, with their number of ``copies``."""
+    hashed = df.select("*", row_hash(df).alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("_n") > 1).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")) \
+        .where(F.col("copies") > 1)
 
 
 def deduplicated(df: DataFrame) -> DataFrame:
