@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airmon.functions import intervals, units
-from airmon.functions.codes import int_code, site_id_from_text
+from airmon.functions.codes import (SITE_KEY_COLUMNS, int_code, site_id_from_text, site_id_of_key,
+                                    site_key, wide_site_id)
 from airmon.tables import table
 
 
@@ -106,18 +107,19 @@ def revision_rank(value: "F.Column", changed: "F.Column") -> "F.Column":
                     value.isNotNull().alias("has_value"), value.alias("value"))
 
 
-def merge_versions(rows: DataFrame) -> DataFrame:
+def merge_versions(rows: DataFrame, keys: list[str] = MERGE_KEYS) -> DataFrame:
     """Latest version per monitor-hour, by ``max`` over a version struct, with version counts.
 
     The struct ``max`` and the count combine partially on each task, so a
     monitor-hour with many versions never has to be sorted in one place.
+    ``keys`` name the monitor-hour (by default with the site id as text).
     """
     v = F.col("value")
     version = F.struct(revision_rank(v, F.col("date_of_last_change")).alias("rank"),
                        F.col("units_of_measure"), F.col("date_of_last_change"))
-    return rows.groupBy(*MERGE_KEYS).agg(F.max(version).alias("_w"),
-                                        F.count(F.lit(1)).alias("versions")) \
-        .select(*MERGE_KEYS, F.col("_w.rank.value").alias("value"),
+    return rows.groupBy(*keys).agg(F.max(version).alias("_w"),
+                                   F.count(F.lit(1)).alias("versions")) \
+        .select(*keys, F.col("_w.rank.value").alias("value"),
                 F.col("_w.units_of_measure").alias("units_of_measure"),
                 F.col("_w.date_of_last_change").alias("date_of_last_change"), "versions")
 
@@ -132,8 +134,21 @@ def revision_rows(raw: DataFrame) -> DataFrame:
 
 
 def merge_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """One row per monitor-hour: the most recently changed reading and its version count."""
-    return merge_versions(revision_rows(table(spark, root, "hourly_readings")))
+    """One row per monitor-hour: the most recently changed reading and its version count.
+
+    The grouping runs on the numeric site key; the id text is printed once
+    per merged row.
+    """
+    raw = table(spark, root, "hourly_readings")
+    s, c, n = int_code("state_code"), int_code("county_code"), int_code("site_num")
+    v = F.col("sample_measurement")
+    rows = raw.where(s.isNotNull() & c.isNotNull() & n.isNotNull()).select(
+        site_key(s, c, n).alias("site_key"), wide_site_id(s, c, n).alias("site_wide"),
+        "parameter_code", "poc", "date_local", "time_local", F.when(~F.isnan(v), v).alias("value"),
+        "units_of_measure", "date_of_last_change")
+    merged = merge_versions(rows, [*SITE_KEY_COLUMNS, *MERGE_KEYS[1:]])
+    return merged.select(site_id_of_key().alias("site_id"), *MERGE_KEYS[1:], "value",
+                         "units_of_measure", "date_of_last_change", "versions")
 
 
 def combine_merged(merged: DataFrame) -> DataFrame:
