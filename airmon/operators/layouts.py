@@ -68,7 +68,7 @@ def ext_sites(df: DataFrame, averaging: str, unit: str | None) -> DataFrame:
 
 def ext_objectives(df: DataFrame) -> DataFrame:
     """Mean per site, exact position, interval start and monitor objective."""
-    return mean_by(df, ["site_id", "longitude", "latitude", "dateon", "monitor_objective"])
+    return site_mean_by(df, ["longitude", "latitude", "dateon", "monitor_objective"])
 
 
 def ext_pocs(df: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmon.functions import intervals, units
-from airmon.functions.codes import parameter_code, place_codes
+from airmon.functions.codes import SITE_KEY_COLUMNS, parameter_code, place_codes, site_id_of_key
 from airmon.operators import layouts
+from airmon.operators.joins import join_null_safe
 from airmon.operators.ordering import row_numbers
 from airmon.operators.selection import in_counties, in_region, in_states
 from airmon.sinks import files
@@ -138,13 +139,18 @@ def ext_daily_site_export(spark: SparkSession, root: str, states=None, parameter
     return _ext(spark, root, "daily", states, parameter, unit)
 
 
-def first_objectives(spark: SparkSession, root: str, parameter: object) -> DataFrame:
-    """Each monitor's first objective record for one parameter, by file order."""
+def _first_objectives_by_key(spark: SparkSession, root: str, parameter: object) -> DataFrame:
     code = parameter_code(parameter)
     parsed = parse_records(table(spark, root, "monitor_records")).where(
-        (F.col("parameter_code") == code) & F.col("site_id").isNotNull() & F.col("poc").isNotNull())
-    return first_records(parsed, ["site_id", "poc"]).select(
-        "site_id", "poc", "monitor_objective", "record_id")
+        (F.col("parameter_code") == code) & F.col("poc").isNotNull()
+        & (F.col("site_key").isNotNull() | F.col("site_wide").isNotNull()))
+    return first_records(parsed, [*SITE_KEY_COLUMNS, "poc"])
+
+
+def first_objectives(spark: SparkSession, root: str, parameter: object) -> DataFrame:
+    """Each monitor's first objective record for one parameter, by file order."""
+    return _first_objectives_by_key(spark, root, parameter).select(
+        site_id_of_key().alias("site_id"), "poc", "monitor_objective", "record_id")
 
 
 def ext_objective_export(spark: SparkSession, root: str, states=None, parameter: object = 42401,
@@ -156,9 +162,11 @@ def ext_objective_export(spark: SparkSession, root: str, states=None, parameter:
     """
     check_unit(unit)
     obs = selected(spark, root, "hourly", parameter, states, None, unit)
-    objectives = first_objectives(spark, root, parameter).where(
-        F.col("monitor_objective").isNotNull()).select("site_id", "poc", "monitor_objective")
-    joined = obs.join(objectives, ["site_id", "poc"], "inner")
+    monitor = [*SITE_KEY_COLUMNS, "poc"]
+    objectives = _first_objectives_by_key(spark, root, parameter).where(
+        F.col("monitor_objective").isNotNull()).select(*monitor, "monitor_objective")
+    joined = join_null_safe(obs.where(observations.has_site()), objectives, monitor,
+                            null_safe=SITE_KEY_COLUMNS)
     return layouts.ext_objectives(joined)
 
 
