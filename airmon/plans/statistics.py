@@ -36,11 +36,12 @@ def site_annual_mean(spark: SparkSession, root: str) -> DataFrame:
     """Annual mean in ug/m3 per site and parameter over all daily rows and instruments."""
     obs = _converted(spark, root, "daily").withColumn(
         "year", F.year(intervals.local_date(F.col("date_local"))))
-    keys = ["site_id", "parameter_code", "year"]
-    return obs.dropna(subset=keys).groupBy(*keys).agg(
+    keys = ["parameter_code", "year"]
+    g = obs.dropna(subset=keys).groupBy(*SITE_KEY_COLUMNS, *keys).agg(
         F.avg("conv").alias("annual_mean"),
         F.countDistinct(F.when(F.col("conv").isNotNull(), F.col("date_local")))
         .cast("int").alias("n_days"))
+    return g.select(site_id_of_key().alias("site_id"), *keys, "annual_mean", "n_days")
 
 
 def top_sites_by_annual_mean(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -56,11 +57,12 @@ def threshold_exceedance_hours(spark: SparkSession, root: str, parameter: object
                                threshold: float = 200.0) -> DataFrame:
     """Per site and day, the hours whose site-wide value in ug/m3 exceeded ``threshold``."""
     obs = _converted(spark, root, "hourly", parameter)
-    hours = obs.groupBy("site_id", "date_local", "time_local").agg(F.avg("conv").alias("v")) \
-        .where(F.col("v").isNotNull())
-    return hours.groupBy("site_id", "date_local").agg(
+    hours = obs.groupBy(*SITE_KEY_COLUMNS, "date_local", "time_local") \
+        .agg(F.avg("conv").alias("v")).where(F.col("v").isNotNull())
+    days = hours.groupBy(*SITE_KEY_COLUMNS, "date_local").agg(
         F.count(F.when(F.col("v") > F.lit(float(threshold)), F.lit(1))).cast("int").alias("exceed_hours"),
         F.max("v").alias("max_value"))
+    return days.select(site_id_of_key().alias("site_id"), "date_local", "exceed_hours", "max_value")
 
 
 def approx_distinct_sites_by_state(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -100,7 +102,8 @@ def approx_top_sites_by_rows(spark: SparkSession, root: str, min_share: float =
     the total comes from the per-site table, one row per site.
     """
     obs = observations.hourly(table(spark, root, "hourly_readings")).where(observations.has_site())
-    per_site = obs.groupBy("site_id").agg(F.count(F.lit(1)).alias("rows"))
+    per_site = obs.groupBy(*SITE_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("rows")) \
+        .select(site_id_of_key().alias("site_id"), "rows")
     total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
     return (per_site.withColumn("share", F.col("rows") / total)
             .where(F.col("share") >= F.lit(float(min_share))))
@@ -148,14 +151,15 @@ def gmt_offset_consistency(spark: SparkSession, root: str) -> DataFrame:
     obs = observations.hourly(raw, "date_gmt", "time_gmt").where(observations.has_site())
     local = intervals.hourly_start(F.col("date_local"), F.col("time_local"))
     gmt = intervals.hourly_start(F.col("date_gmt"), F.col("time_gmt"))
-    offsets = obs.select("site_id", intervals.hours_between(local, gmt).alias("offset_hours")) \
-        .where(F.col("offset_hours").isNotNull()).groupBy("site_id", "offset_hours") \
+    offsets = obs.select(*SITE_KEY_COLUMNS, intervals.hours_between(local, gmt).alias("offset_hours")) \
+        .where(F.col("offset_hours").isNotNull()).groupBy(*SITE_KEY_COLUMNS, "offset_hours") \
         .agg(F.count(F.lit(1)).alias("rows"))
-    usual = offsets.groupBy("site_id").agg(
+    usual = offsets.groupBy(*SITE_KEY_COLUMNS).agg(
         F.max(F.struct("rows", (-F.col("offset_hours")).alias("neg"))).alias("_u")) \
-        .select("site_id", (-F.col("_u.neg")).alias("usual_offset"))
-    return offsets.join(usual, "site_id").where(F.col("offset_hours") != F.col("usual_offset")) \
-        .select("site_id", "offset_hours", "usual_offset", "rows")
+        .select(*SITE_KEY_COLUMNS, (-F.col("_u.neg")).alias("usual_offset"))
+    return join_null_safe(offsets, usual, SITE_KEY_COLUMNS) \
+        .where(F.col("offset_hours") != F.col("usual_offset")) \
+        .select(site_id_of_key().alias("site_id"), "offset_hours", "usual_offset", "rows")
 
 
 def rolling_mean_hours(spark: SparkSession, root: str, window: int = 8, minimum: int = 6,
