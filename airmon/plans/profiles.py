@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmon.functions import intervals, units
-from airmon.functions.codes import int_code, site_id_from_text
+from airmon.functions.codes import SITE_KEY_COLUMNS, int_code, site_id_from_text, site_id_of_key
 from airmon.operators import layouts
 from airmon.operators.selection import for_parameter, in_counties, in_states
 from airmon.sources import observations
@@ -46,9 +46,9 @@ def distinct_parameters(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_sites(spark: SparkSession, root: str) -> DataFrame:
     """Distinct site ids with their hourly row counts; non-numeric codes drop out."""
-    return (_hourly(spark, root).select(site_id_from_text().alias("site_id"))
-            .where(F.col("site_id").isNotNull()).groupBy("site_id")
-            .agg(F.count(F.lit(1)).alias("rows")))
+    obs = observations.hourly(_hourly(spark, root)).where(observations.has_site())
+    return (obs.groupBy(*SITE_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("rows"))
+            .select(site_id_of_key().alias("site_id"), "rows"))
 
 
 def _optional_selection(spark, root, states, counties, parameter):
@@ -80,18 +80,21 @@ def site_coordinate_repair(spark: SparkSession, root: str, states=None, counties
 def site_position_history(spark: SparkSession, root: str) -> DataFrame:
     """Every position a site reported, with the first and last hour at it."""
     obs = observations.hourly(_hourly(spark, root)).where(
-        F.col("site_id").isNotNull() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+        observations.has_site() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     dateon = intervals.hourly_start(F.col("date_local"), F.col("time_local"))
-    return obs.groupBy("site_id", "longitude", "latitude").agg(
+    g = obs.groupBy(*SITE_KEY_COLUMNS, "longitude", "latitude").agg(
         F.min(dateon).alias("first_dateon"), F.max(dateon).alias("last_dateon"),
         F.count(F.lit(1)).alias("rows"))
+    return g.select(site_id_of_key().alias("site_id"), "longitude", "latitude", "first_dateon",
+                    "last_dateon", "rows")
 
 
 def collocated_sites(spark: SparkSession, root: str) -> DataFrame:
     """Positions shared by two or more sites, which the AMET layout merges."""
     obs = observations.hourly(_hourly(spark, root)).where(
-        F.col("site_id").isNotNull() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-    per_site = obs.groupBy("longitude", "latitude", "site_id").agg(F.count(F.lit(1)).alias("_n"))
+        observations.has_site() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
+    per_site = obs.groupBy("longitude", "latitude", *SITE_KEY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n")).withColumn("site_id", site_id_of_key())
     return (per_site.groupBy("longitude", "latitude").agg(
         F.count(F.lit(1)).cast("int").alias("n_sites"),
         F.sort_array(F.collect_list("site_id")).alias("site_ids"),
@@ -133,9 +136,10 @@ def unknown_units(spark: SparkSession, root: str, parameter=None) -> DataFrame:
 def parameter_unit_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Unit labels per parameter and averaging, known or not, with rows and monitors."""
     obs = both_tables(spark, root)
-    per_monitor = obs.groupBy("averaging", "parameter_code", "units_of_measure", "site_id", "poc") \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    monitor = F.when(F.col("site_id").isNotNull() & F.col("poc").isNotNull(), F.lit(1))
+    per_monitor = obs.groupBy("averaging", "parameter_code", "units_of_measure",
+                              *SITE_KEY_COLUMNS, "poc").agg(F.count(F.lit(1)).alias("_n"))
+    has_site = F.col("site_key").isNotNull() | F.col("site_wide").isNotNull()
+    monitor = F.when(has_site & F.col("poc").isNotNull(), F.lit(1))
     g = per_monitor.groupBy("averaging", "parameter_code", "units_of_measure").agg(
         F.sum("_n").alias("rows"), F.count(monitor).alias("monitors"))
     u = F.col("units_of_measure")
@@ -264,8 +268,8 @@ def calendar_parts(spark: SparkSession, root: str) -> DataFrame:
 def state_parameter_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Sites, monitors and rows per state and parameter, with the state's name."""
     obs = observations.hourly(_hourly(spark, root)).where(observations.has_site())
-    per_monitor = obs.groupBy("state_int", "parameter_code", "site_id", "poc").agg(
-        F.count(F.lit(1)).alias("_n"))
+    per_monitor = obs.groupBy("state_int", "parameter_code", *SITE_KEY_COLUMNS, "poc").agg(
+        F.count(F.lit(1)).alias("_n")).withColumn("site_id", site_id_of_key())
     g = per_monitor.groupBy("state_int", "parameter_code").agg(
         F.countDistinct("site_id").alias("sites"),
         F.count(F.when(F.col("poc").isNotNull(), F.lit(1))).alias("monitors"),
