@@ -62,14 +62,21 @@ def write_monitor_objectives(df: DataFrame, path: str) -> None:
 
 
 def monitor_objective_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """Monitors whose records give more than one objective, listed in file order."""
+    """Monitors whose records give more than one objective, listed in file order.
+
+    The conflicting monitors are found first with a distinct count, which
+    aggregates in two shuffled phases; only their records are then gathered
+    into the per-monitor list the result shows.
+    """
     recs = _complete_records(spark, root)
-    g = recs.groupBy(*MONITOR).agg(
-        F.array_sort(F.collect_list(F.struct("file_name", "line_no", "monitor_objective"))).alias("_r"),
-        F.count_distinct(F.coalesce(F.col("monitor_objective"), F.lit("\u0000null"))).alias("_d"))
+    objective = F.coalesce(F.col("monitor_objective"), F.lit("\u0000null"))
+    conflicting = recs.groupBy(*MONITOR).agg(F.count_distinct(objective).alias("_d")) \
+        .where(F.col("_d") >= 2).select(*MONITOR)
+    g = recs.join(conflicting, MONITOR, "left_semi").groupBy(*MONITOR).agg(
+        F.array_sort(F.collect_list(F.struct("file_name", "line_no", "monitor_objective"))).alias("_r"))
     objectives = F.transform(F.col("_r"), lambda r: r["monitor_objective"])
-    return g.where(F.col("_d") >= 2).select(*MONITOR, objectives.alias("objectives"),
-                                           F.col("_r")[0]["monitor_objective"].alias("first_objective"))
+    return g.select(*MONITOR, objectives.alias("objectives"),
+                    F.col("_r")[0]["monitor_objective"].alias("first_objective"))
 
 
 def _reporting_monitors(spark, root):
