@@ -141,14 +141,16 @@ def neighbor_components(spark: SparkSession, root: str, variant: str = "strict")
     while True:
         offers = undirected.join(labels, undirected.a == labels.node).select(
             F.col("b").alias("node"), F.col("label").alias("offer"))
+        # A label changes exactly when a neighbour offers a smaller one; the
+        # flag is kept with the checkpointed labels, so the convergence test
+        # reads them instead of joining two rounds.
         new = labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left") \
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            labels = new
+            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                    F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("_changed")) \
+            .checkpoint()
+        labels = new.select("node", "label")
+        if new.where(F.col("_changed")).isEmpty():
             break
-        labels = new
     undirected.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("state"),
