@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airmon.functions import intervals, units
-from airmon.functions.codes import site_id_from_text
+from airmon.functions.codes import (SITE_KEY_COLUMNS, int_code, site_id_from_text, site_id_of_key,
+                                    site_key, wide_site_id)
 from airmon.plans import quality
 
 LATE_AFTER_DAYS = 365
@@ -113,17 +114,24 @@ def is_late(date_local: F.Column, changed: F.Column, days: int = LATE_AFTER_DAYS
 
 
 def site_hour_partials(batch: DataFrame, parameter: int) -> DataFrame:
-    """Per (site, hour): sum and count of converted values, and rows, of one batch."""
+    """Per (site, hour): sum and count of converted values, and rows, of one batch.
+
+    The batch groups on the numeric site key; stored partials carry the id text.
+    """
     start = intervals.hourly_start(F.col("date_local"), F.col("time_local"))
     value = units.convert(F.col("sample_measurement"), F.col("units_of_measure"),
                           F.col("parameter_code"), "ug/m3")
+    s, c, n = int_code("state_code"), int_code("county_code"), int_code("site_num")
     rows = batch.where((F.col("parameter_code") == parameter)
-                       & ~is_late(F.col("date_local"), F.col("date_of_last_change"))) \
-        .select(site_id_from_text().alias("site_id"), start.alias("dateon"), value.alias("v")) \
-        .where(F.col("site_id").isNotNull() & F.col("dateon").isNotNull())
-    return rows.groupBy("site_id", "dateon").agg(
+                       & ~is_late(F.col("date_local"), F.col("date_of_last_change"))
+                       & s.isNotNull() & c.isNotNull() & n.isNotNull()) \
+        .select(site_key(s, c, n).alias("site_key"), wide_site_id(s, c, n).alias("site_wide"),
+                start.alias("dateon"), value.alias("v")) \
+        .where(F.col("dateon").isNotNull())
+    g = rows.groupBy(*SITE_KEY_COLUMNS, "dateon").agg(
         F.sum("v").alias("value_sum"), F.count("v").alias("values"),
         F.count(F.lit(1)).alias("n_rows"))
+    return g.select(site_id_of_key().alias("site_id"), "dateon", "value_sum", "values", "n_rows")
 
 
 def site_hour_means_stream(spark: SparkSession, incoming: str, partials: str, checkpoint: str,
