@@ -139,7 +139,8 @@ def ext_daily_site_export(spark: SparkSession, root: str, states=None, parameter
     return _ext(spark, root, "daily", states, parameter, unit)
 
 
-def _first_objectives_by_key(spark: SparkSession, root: str, parameter: object) -> DataFrame:
+def first_objectives_by_key(spark: SparkSession, root: str, parameter: object) -> DataFrame:
+    """As :func:`first_objectives`, keyed by the numeric site key instead of the id."""
     code = parameter_code(parameter)
     parsed = parse_records(table(spark, root, "monitor_records")).where(
         (F.col("parameter_code") == code) & F.col("poc").isNotNull()
@@ -149,7 +150,7 @@ def _first_objectives_by_key(spark: SparkSession, root: str, parameter: object)
 
 def first_objectives(spark: SparkSession, root: str, parameter: object) -> DataFrame:
     """Each monitor's first objective record for one parameter, by file order."""
-    return _first_objectives_by_key(spark, root, parameter).select(
+    return first_objectives_by_key(spark, root, parameter).select(
         site_id_of_key().alias("site_id"), "poc", "monitor_objective", "record_id")
 
 
@@ -163,7 +164,7 @@ def ext_objective_export(spark: SparkSession, root: str, states=None, parameter:
     check_unit(unit)
     obs = selected(spark, root, "hourly", parameter, states, None, unit)
     monitor = [*SITE_KEY_COLUMNS, "poc"]
-    objectives = _first_objectives_by_key(spark, root, parameter).where(
+    objectives = first_objectives_by_key(spark, root, parameter).where(
         F.col("monitor_objective").isNotNull()).select(*monitor, "monitor_objective")
     joined = join_null_safe(obs.where(observations.has_site()), objectives, monitor,
                             null_safe=SITE_KEY_COLUMNS)

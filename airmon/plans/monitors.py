@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmon.functions.codes import parameter_code
-from airmon.plans.exports import first_objectives
+from airmon.functions.codes import SITE_KEY_COLUMNS, parameter_code
+from airmon.operators.joins import join_null_safe
+from airmon.plans.exports import first_objectives, first_objectives_by_key
 from airmon.sources import monitors, observations
 from airmon.tables import table
 
@@ -37,8 +38,9 @@ def join_monitor_objective(spark: SparkSession, root: str, parameter: object = 4
     code = parameter_code(parameter)
     raw = table(spark, root, "hourly_readings").where(F.col("parameter_code") == code)
     obs = observations.hourly(raw, "sample_measurement")
-    first = first_objectives(spark, root, code).select("site_id", "poc", "monitor_objective")
-    return obs.join(first, ["site_id", "poc"], "left").select(
+    monitor = [*SITE_KEY_COLUMNS, "poc"]
+    first = first_objectives_by_key(spark, root, code).select(*monitor, "monitor_objective")
+    return join_null_safe(obs, first, monitor, "left", null_safe=SITE_KEY_COLUMNS).select(
         "state_code", "county_code", "site_num", "parameter_code", "poc", "date_local",
         "time_local", "sample_measurement", "units_of_measure", "site_id", "monitor_objective")
 
