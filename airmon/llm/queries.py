@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmon.llm import byte_bpe, decontaminate, license_scan, line_dedup, personal_data, quality, vector_search
+from airmon.llm import byte_bpe, decontaminate, license_scan, line_dedup, near_duplicates
+from airmon.llm import personal_data, quality, vector_search
 from airmon.tables import table
 
 
@@ -78,3 +79,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
     return vector_search.top_matches(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the size of its set of five-word runs and the group of its near copies."""
+    return near_duplicates.near_duplicates(documents(spark, root))
