@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmon.llm import byte_bpe, decontaminate, license_scan, line_dedup, near_duplicates
-from airmon.llm import personal_data, quality, vector_search
+from airmon.llm import byte_bpe, byte_repeats, decontaminate, license_scan, line_dedup, near_duplicates
+from airmon.llm import personal_data, quality, vector_search, word_repeats
 from airmon.tables import table
 
 
@@ -84,3 +84,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the size of its set of five-word runs and the group of its near copies."""
     return near_duplicates.near_duplicates(documents(spark, root))
+
+
+def repeated_byte_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its bytes, those inside repeats of 100 bytes, and the digest of the rest."""
+    kept = byte_repeats.drop_repeated_bytes(documents(spark, root))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its words, those inside repeats of 13 words, and the digest of the rest."""
+    kept = word_repeats.drop_repeated_words(documents(spark, root))
+    return kept.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
