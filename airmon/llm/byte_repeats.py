@@ -9,19 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airmon.llm.repeats import Elements, repeated_windows
+from airmon.llm.repeats import Elements, part_keys, repeated_windows
 from airmon.llm.words import Chunk, RangeHash, byte_values, covered
 
 
-def lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """The smallest of each ``width`` consecutive values."""
-    step = 1
-    while 2 * step <= width:
-        values = np.minimum(values[:-step], values[step:])
-        step *= 2
-    return np.minimum(values[:len(values) - width + step], values[width - step:]) if step < width else values
-
-
 def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     """Remove every byte inside a string of ``length`` bytes that also starts earlier.
 
@@ -40,13 +31,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     def bytes_of(chunk: Chunk) -> Elements:
         hashes = RangeHash(byte_values()[chunk.data])
 
-        def keys(size: int) -> tuple[np.ndarray, np.ndarray]:
-            parts = hashes.windows(size)
-            key = lowest(parts, length - size + 1)
-            return key, parts[:len(key)] == key
-
         sizes = (length // 2, length - length // 8, length)
-        return Elements(chunk.bounds, hashes, [partial(keys, size) for size in sizes])
+        return Elements(chunk.bounds, hashes, [partial(part_keys, hashes, size, length) for size in sizes])
 
     texts, repeated = repeated_windows(docs.where("doc_id IS NOT NULL"), bytes_of, length, 3, within=True)
 

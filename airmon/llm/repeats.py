@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmon.llm.words import Chunk, RangeHash, mixed, text_chunks
@@ -104,6 +104,54 @@ def narrowed(elements: Elements, window: int, steps: int, later: list[np.ndarray
     return np.concatenate(found_low or none), np.concatenate(found_high or none), low, high
 
 
+def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows ``key, unit, doc_id`` in this order, those of later documents and contested ones.
+
+    Only the first row of the last unit waits for the next batch, so a key may have any
+    number of rows.
+    """
+    names = ("key", "unit", "doc_id")
+    waiting, before = [np.empty(0, np.int64)] * 3, False
+
+    def rows(doc: np.ndarray, unit: np.ndarray, later: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(unit), pa.array(np.full(len(doc), later))],
+                                          names=["doc_id", "unit", "later"])
+
+    for batch in batches:
+        key, unit, doc = (np.concatenate([w, batch[c].to_numpy()]) for w, c in zip(waiting, names))
+        if not len(key):
+            continue
+        begins = np.ones(len(key), bool)
+        begins[1:] = (key[1:] != key[:-1]) | (unit[1:] != unit[:-1])
+        first = np.flatnonzero(begins)
+        later = doc > doc[first][np.cumsum(begins) - 1]
+        same = key[first[1:]] == key[first[:-1]]
+        contested = np.concatenate(([before], same))
+        contested[:-1] |= same
+        yield rows(doc[later], unit[later], True)
+        done = first[:-1][contested[:-1]]
+        yield rows(doc[done], unit[done], False)
+        waiting, before = [x[first[-1:]] for x in (key, unit, doc)], bool(contested[-1])
+    if before:
+        yield rows(waiting[2], waiting[1], False)
+
+
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` consecutive values."""
+    step = 1
+    while 2 * step <= width:
+        values = np.minimum(values[:-step], values[step:])
+        step *= 2
+    return np.minimum(values[:len(values) - width + step], values[width - step:]) if step < width else values
+
+
+def part_keys(hashes: RangeHash, part: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Key of each window: the smallest hash of ``part`` elements in it."""
+    parts = hashes.windows(part)
+    key = lowest(parts, window - part + 1)
+    return key, parts[:len(key)] == key
+
+
 def repeated_windows(docs: DataFrame, elements: Callable[[Chunk], Elements], window: int, rounds: int,
                      within: bool) -> tuple[DataFrame, Callable]:
     """Mark the repeated windows of every text.
@@ -145,14 +193,10 @@ def repeated_windows(docs: DataFrame, elements: Callable[[Chunk], Elements], win
 
     marked_texts = texts
     for step in range(rounds):
-        same_key, same_unit = Window.partitionBy("key"), Window.partitionBy("key", "unit")
         units = marked_texts.mapInArrow(emit(step), "key long, unit long, doc_id long")
-        shared = (units.withColumns({"rows": F.count("*").over(same_key), "low": F.min("unit").over(same_key),
-                                     "high": F.max("unit").over(same_key)}).where("rows > 1")
-                  .withColumn("first", F.min("doc_id").over(same_unit)))
-        later = F.col("doc_id") > F.col("first")
-        marks = (shared.where(later | (F.col("low") < F.col("high"))).groupBy("doc_id")
-                 .agg(F.collect_list(F.when(later, F.col("unit"))).alias(f"later{step}"),
-                      F.collect_list(F.when(~later, F.col("unit"))).alias(f"contested{step}")))
+        marks = (units.repartition("key").sortWithinPartitions("key", "unit", "doc_id")
+                 .mapInArrow(compared, "doc_id long, unit long, later boolean").groupBy("doc_id")
+                 .agg(F.collect_list(F.when(F.col("later"), F.col("unit"))).alias(f"later{step}"),
+                      F.collect_list(F.when(~F.col("later"), F.col("unit"))).alias(f"contested{step}")))
         marked_texts = marked_texts.join(marks, "doc_id", "left")
     return marked_texts, lambda batch: ranges(batch, rounds)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from airmon.llm.repeats import Elements, repeated_windows
+from airmon.llm.repeats import Elements, part_keys, repeated_windows
 from airmon.llm.words import SPACES, Chunk, RangeHash, Words, byte_values, covered, mixed, split_words
 
 #: Rounds of pairing: more would leave short windows without a symbol of their own.
@@ -32,7 +33,7 @@ def symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     end = np.append(start[1:], len(words.hash))[:len(start)]
     name = mixed(words.hash[start] + (end - start).astype(np.uint64))
     low, high = np.where(edge[start], -far, start - 1), np.where(edge[end], far, end + 1)
-    first, last = edge[start], edge[end]
+    first, last, length = edge[start], edge[end], end - start
     for turn in range(PAIRINGS):
         right = (name >> np.uint64(turn) & np.uint64(1)).astype(bool)
         joins = np.zeros(len(name), bool)
@@ -46,11 +47,13 @@ def symbols(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pair = mixed(name * np.uint64(3) + np.append(name[1:], np.uint64(0))[:len(name)])
         name, last = np.where(joins, pair, name), np.where(joins, np.append(last[1:], True)[:len(last)], last)
         name, low, high, first, last = (x[~joined] for x in (name, new_low, new_high, first, last))
-    return name, low, high
+        length = np.where(joins, length + np.append(length[1:], 0)[:len(length)], length)[~joined]
+    # Symbols of many words come first: few texts share them by chance.
+    return name >> np.uint64(3) | (7 - np.minimum(length, 7)).astype(np.uint64) << np.uint64(61), low, high
 
 
 def window_symbols(words: Words, hashes: RangeHash, window: int) -> np.ndarray:
-    """The smallest symbol that the words of each window decide, or else a hash of the window."""
+    """The first symbol by name that the words of each window decide, or else a hash of the window."""
     key = hashes.windows(window)
     name, low, high = symbols(words)
     inside = (high - low <= window) & (low >= 0) & (high <= len(words.hash))
@@ -87,13 +90,10 @@ def drop_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
             key = window_symbols(words, hashes, window)
             return key, np.zeros(len(key), bool)
 
-        def by_window() -> tuple[np.ndarray, np.ndarray]:
-            key = hashes.windows(window)
-            return key, np.ones(len(key), bool)
+        return Elements(words.bounds, hashes, [by_symbol, partial(part_keys, hashes, window - window // 4, window),
+                                               partial(part_keys, hashes, window, window)])
 
-        return Elements(words.bounds, hashes, [by_symbol, by_window])
-
-    texts, repeated = repeated_windows(docs.where("doc_id IS NOT NULL"), words_of, window, 2, within=False)
+    texts, repeated = repeated_windows(docs.where("doc_id IS NOT NULL"), words_of, window, 3, within=False)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
