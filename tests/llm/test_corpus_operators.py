@@ -138,7 +138,7 @@ def test_byte_bpe_round_trip(docs):
 
 def test_personal_data():
     # Made-up identifiers, some of them disguised.
-    text = "a@b.cd 1.2.3.4 4111 1111 1111 1111 +1 (555) 010-0000 joe [at] example [dot] com １.2.3.4 1.2.3.999"
+    text = "a@b.cd 1.2.3.4, 4111 1111 1111 1111, +1 (555) 010-0000 joe [at] example [dot] com １.2.3.4 1.2.3.999"
     found = [(personal_data.KINDS[s.kind], text[s.start:s.end], s.disguised) for s in personal_data.find_spans(text)]
     assert found == [("email", "a@b.cd", False), ("ip", "1.2.3.4", False), ("card", "4111 1111 1111 1111", False),
                      ("phone", "+1 (555) 010-0000", False), ("email", "joe [at] example [dot] com", True),
