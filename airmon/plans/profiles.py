@@ -158,27 +158,27 @@ def join_parameter_registry(spark: SparkSession, root: str) -> DataFrame:
         units.registry_n(c).alias("n"), F.coalesce(units.registered(c), F.lit(False)).alias("registered"))
 
 
-def _convert_query(spark, root, to):
+def _convert_query(spark, root, to, strict):
     raw = _hourly(spark, root).where(units.registered(F.col("parameter_code")))
     u = F.col("units_of_measure")
-    value = units.convert(F.col("sample_measurement"), u, F.col("parameter_code"), to)
+    value = units.convert(F.col("sample_measurement"), u, F.col("parameter_code"), to, strict)
     return raw.select(*RAW_ROW, units.normalize_unit(u).alias("unit"), F.lit(to).alias("to_unit"),
                       value.alias("value_" + to.replace("/", "")))
 
 
-def convert_to_ugm3(spark: SparkSession, root: str) -> DataFrame:
-    """Every hourly row of a registered parameter converted to ug/m3."""
-    return _convert_query(spark, root, "ug/m3")
+def convert_to_ugm3(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Every hourly row of a registered parameter converted to ug/m3; ``strict`` fails on unknown units."""
+    return _convert_query(spark, root, "ug/m3", strict)
 
 
-def convert_to_ppm(spark: SparkSession, root: str) -> DataFrame:
-    """Every hourly row of a registered parameter converted to ppm."""
-    return _convert_query(spark, root, "ppm")
+def convert_to_ppm(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Every hourly row of a registered parameter converted to ppm; ``strict`` fails on unknown units."""
+    return _convert_query(spark, root, "ppm", strict)
 
 
-def convert_to_ppb(spark: SparkSession, root: str) -> DataFrame:
-    """Every hourly row of a registered parameter converted to ppb."""
-    return _convert_query(spark, root, "ppb")
+def convert_to_ppb(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+    """Every hourly row of a registered parameter converted to ppb; ``strict`` fails on unknown units."""
+    return _convert_query(spark, root, "ppb", strict)
 
 
 # ----------------------------------------------------------------- place filters

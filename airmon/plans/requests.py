@@ -185,7 +185,7 @@ def _uses(layout: Column, names: tuple[str, ...]) -> Column:
 
 SITE_LAYOUTS = ("ext", "ext_objective", "ext_poc", "stok")
 POSITION_LAYOUTS = ("amet", "amet_legacy", "ext_objective", "ext_poc", "stok")
-GROUP_COLUMNS = ["request_id", "layout", "label", "year", "averaging", "unit", "k_site",
+GROUP_COLUMNS = ["request_id", "layout", "label", "year", "averaging", "k_site",
                  "longitude", "latitude", "dateon", "monitor_objective", "poc"]
 
 
@@ -236,13 +236,12 @@ def batch_groups(spark: SparkSession, root: str) -> DataFrame:
          | F.col("site_wide").isNotNull()).alias("_site_ok"),
         (~_uses(layout, POSITION_LAYOUTS)
          | (F.col("longitude").isNotNull() & F.col("latitude").isNotNull())).alias("_pos_ok"))
-    keyed = keyed.where(F.col("_site_ok") & F.col("_pos_ok") & F.col("dateon").isNotNull()
-                        & (F.col("target_unit").isNotNull() | F.col("unit").isNotNull()))
+    keyed = keyed.where(F.col("_site_ok") & F.col("_pos_ok") & F.col("dateon").isNotNull())
     keys = [c for c in GROUP_COLUMNS if c != "k_site"]
-    g = keyed.groupBy(*keys[:6], "k_site_key", "k_site_wide", *keys[6:]).agg(
-        F.avg("conv").alias("value"))
+    g = keyed.groupBy(*keys[:5], "k_site_key", "k_site_wide", *keys[5:]).agg(
+        F.min("unit").alias("unit"), F.avg("conv").alias("value"))
     return g.select(*[site_id_of_key("k_site_key", "k_site_wide").alias(c) if c == "k_site"
-                      else F.col(c) for c in GROUP_COLUMNS], "value")
+                      else F.col(c) for c in GROUP_COLUMNS], "unit", "value")
 
 
 def export_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -254,9 +253,11 @@ def export_batch(spark: SparkSession, root: str, out_dir: str | None = None) ->
     """
     out_dir = out_dir or new_work_dir(spark, "export-batch")
     groups_path = f"{out_dir}/groups"
-    batch_groups(spark, root).write.mode("overwrite") \
+    groups = batch_groups(spark, root)
+    groups.write.mode("overwrite") \
         .partitionBy("layout", "label", "year", "averaging").parquet(groups_path)
-    written = spark.read.parquet(groups_path).groupBy("request_id").agg(
+    # The schema is stated, for a batch without any row leaves no file to take it from.
+    written = spark.read.schema(groups.schema).parquet(groups_path).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("rows_written"))
     status = validation_status(table(spark, root, "export_requests"), table(spark, root, "state_codes"))
     return status.join(written, "request_id", "left").select(

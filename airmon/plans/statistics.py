@@ -104,8 +104,8 @@ def approx_top_sites_by_rows(spark: SparkSession, root: str, min_share: float =
     obs = observations.hourly(table(spark, root, "hourly_readings")).where(observations.has_site())
     per_site = obs.groupBy(*SITE_KEY_COLUMNS).agg(F.count(F.lit(1)).alias("rows")) \
         .select(site_id_of_key().alias("site_id"), "rows")
-    total = F.sum("rows").over(Window.partitionBy(F.lit(1)))
-    return (per_site.withColumn("share", F.col("rows") / total)
+    total = per_site.agg(F.sum("rows").alias("total"))  # a single row
+    return (per_site.crossJoin(F.broadcast(total)).select("site_id", "rows", (F.col("rows") / F.col("total")).alias("share"))
             .where(F.col("share") >= F.lit(float(min_share))))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Text keeps its outer blanks, and a quote inside it is doubled, as CSV readers expect.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
 
 
 def write_csv(df: DataFrame, path: str, header: bool, order_by: list[str] | None = None,
@@ -23,7 +25,7 @@ def write_csv(df: DataFrame, path: str, header: bool, order_by: list[str] | None
               else df.orderBy(*order_by))
     elif single_file:
         df = df.coalesce(1)
-    (df.write.mode(mode).option("header", header).option("timestampNTZFormat", NTZ_FORMAT)
+    (df.write.mode(mode).options(header=header, **EXACT_TEXT).option("timestampNTZFormat", NTZ_FORMAT)
      .csv(path))
 
 
@@ -42,7 +44,7 @@ def _write_amet_values(values: DataFrame, path: str, single_file: bool) -> None:
     ordered = (values.repartition(1).sortWithinPartitions(*order) if single_file
                else values.orderBy(*order))
     ordered.select("longitude", "latitude", "dateon_text", "dateoff_text", "poll", "units",
-                   "value_ugm3", "qa").write.mode("overwrite").option("header", False).csv(path)
+                   "value_ugm3", "qa").write.mode("overwrite").options(header=False, **EXACT_TEXT).csv(path)
 
 
 def write_ext(df: DataFrame, path: str, label: str, columns: list[tuple[str, str]],
@@ -56,7 +58,7 @@ def write_ext(df: DataFrame, path: str, label: str, columns: list[tuple[str, str
     out = df.select(*[F.col(src).alias(name) for src, name in columns])
     ordered = (out.repartition(1).sortWithinPartitions(*[name for src, name in columns if src in keys])
                if single_file else out.orderBy(*[name for src, name in columns if src in keys]))
-    ordered.write.mode("overwrite").option("header", True) \
+    ordered.write.mode("overwrite").options(header=True, **EXACT_TEXT) \
         .option("timestampNTZFormat", NTZ_FORMAT).csv(path)
 
 

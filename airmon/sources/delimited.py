@@ -72,7 +72,9 @@ def _open(path: str):
     if parsed.scheme in ("", "file"):
         return open(parsed.path if parsed.scheme else path, "rb")
     from pyarrow import fs
-    filesystem, inner = fs.FileSystem.from_uri(path)
+    # Spark's names for S3 are not Arrow's.
+    uri = path if parsed.scheme not in ("s3a", "s3n") else "s3" + path[3:]
+    filesystem, inner = fs.FileSystem.from_uri(uri)
     return filesystem.open_input_file(inner)
 
 

@@ -65,8 +65,9 @@ def _pos_name(field: str) -> str:
 
 
 def _field(parts: Column, field: str) -> Column:
-    default = USUAL_ORDER.index(field) + 1
-    pos = F.coalesce(F.nullif(F.col(_pos_name(field)), F.lit(0)), F.lit(default))
+    """The field at its header's position; a file without header has the usual order."""
+    named = F.col(_pos_name(field))
+    pos = F.when(named.isNull(), USUAL_ORDER.index(field) + 1).when(named > 0, named)
     return F.try_element_at(parts, pos)
 
 
@@ -76,7 +77,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     positions = header_positions(records)
     me = records.where(is_record(F.col("line"))).select(
         "record_id", "file_name", "line_no", F.split(F.col("line"), r"\|").alias("_parts"))
-    joined = me.join(positions, "file_name", "left")
+    joined = me.join(F.broadcast(positions), "file_name", "left")  # one row per file
     p = F.col("_parts")
     s, c, n = (int_code(_field(p, "State Code")), int_code(_field(p, "County Code")),
                int_code(_field(p, "Site ID")))

@@ -8,7 +8,7 @@ bounded by the number of states, so joins against them are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmon.functions.codes import int_code
@@ -28,15 +28,15 @@ def states(state_codes: DataFrame) -> DataFrame:
 
 
 def line_entries(neighbor_lists: DataFrame) -> DataFrame:
-    """One row per (variant, state) line: its trimmed entries, repeats kept once."""
+    """One row per (variant, state): the trimmed entries of its lines in order, repeats kept once."""
     lines = neighbor_lists.dropDuplicates(["variant", "line_no"])
     entries = F.array_distinct(F.filter(
         F.transform(F.split(F.col("line"), ","), lambda x: F.trim(x)), lambda x: x != ""))
     lines = lines.select("variant", "line_no", entries.alias("entries")).where(
         F.size("entries") > 0).withColumn("state", F.col("entries")[0])
-    first_line = Window.partitionBy("variant", "state").orderBy("line_no")
-    return (lines.withColumn("_rank", F.row_number().over(first_line))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "entries")))
+    return (lines.groupBy("variant", "state").agg(F.min("line_no").alias("line_no"), in_order.alias("lines"))
+            .select("variant", "line_no", F.array_distinct(F.flatten("lines.entries")).alias("entries"), "state"))
 
 
 def adjacency_edges(neighbor_lists: DataFrame) -> DataFrame:

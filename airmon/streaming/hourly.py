@@ -63,9 +63,13 @@ def written(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def read_batches(spark: SparkSession, path: str, below: int | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch`, optionally only from batches before ``below``."""
-    df = spark.read.parquet(path)
+def read_batches(spark: SparkSession, path: str, below: int | None = None,
+                 schema: str | None = None) -> DataFrame:
+    """All rows written by :func:`write_batch`, optionally only from batches before ``below``.
+
+    With ``schema`` (without ``batch_id``), batches that never had a row read as an empty table.
+    """
+    df = spark.read.schema(f"{schema}, batch_id long").parquet(path) if schema else spark.read.parquet(path)
     if below is not None:
         df = df.where(F.col("batch_id") < below)
     return df.drop("batch_id")
@@ -160,6 +164,9 @@ def site_hour_means(spark: SparkSession, partials: str) -> DataFrame:
 
 # --- unknown unit alerts ------------------------------------------------------------------
 
+ALERT_SCHEMA = "site_id string, parameter_code int, poc int, units_of_measure string"
+
+
 def unknown_unit_partials(batch: DataFrame) -> DataFrame:
     """Per monitor and unknown unit label: first date, last change and rows in one batch."""
     rows = batch.select(site_id_from_text().alias("site_id"), "parameter_code", "poc",
@@ -195,10 +202,11 @@ def unknown_unit_alerts_stream(spark: SparkSession, incoming: str, alerts: str,
 
 def unknown_unit_alerts(spark: SparkSession, alerts: str, partials: str) -> DataFrame:
     """Every alert raised so far, with first date, last change and rows over all batches."""
-    stats = read_batches(spark, partials).groupBy(*ALERT_KEYS).agg(
+    stats = read_batches(spark, partials, schema=f"{ALERT_SCHEMA}, first_date string, last_change string, rows long") \
+        .groupBy(*ALERT_KEYS).agg(
         F.min("first_date").alias("first_date"), F.max("last_change").alias("last_change"),
         F.sum("rows").cast("long").alias("rows"))
-    raised = read_batches(spark, alerts).select(*ALERT_KEYS)
+    raised = read_batches(spark, alerts, schema=ALERT_SCHEMA).select(*ALERT_KEYS)
     return raised.join(stats, [raised[k].eqNullSafe(stats[k]) for k in ALERT_KEYS], "inner") \
         .select(*[raised[k] for k in ALERT_KEYS], "first_date", "last_change", "rows")
 
