@@ -193,7 +193,9 @@ def repeated_windows(docs: DataFrame, elements: Callable[[Chunk], Elements], win
 
     marked_texts = texts
     for step in range(rounds):
-        units = marked_texts.mapInArrow(emit(step), "key long, unit long, doc_id long")
+        # Later rounds read only the texts with something left to cut.
+        open_texts = marked_texts.where(F.size(f"contested{step - 1}") > 0) if step else texts
+        units = open_texts.mapInArrow(emit(step), "key long, unit long, doc_id long")
         marks = (units.repartition("key").sortWithinPartitions("key", "unit", "doc_id")
                  .mapInArrow(compared, "doc_id long, unit long, later boolean").groupBy("doc_id")
                  .agg(F.collect_list(F.when(F.col("later"), F.col("unit"))).alias(f"later{step}"),
