@@ -84,6 +84,8 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
     exact = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
     bits = (2 * bound).bit_length()
     packed = blocks(candidates, size)
+    # Full query blocks: a round's tasks are query partitions times candidate partitions.
+    full = max(1, -(-wanted.count() // BLOCK_ROWS))
 
     def counted(shift: int, width: int):
         """Counts in ``width`` bins of ``1 << shift`` scores from each query's ``low``."""
@@ -105,7 +107,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
     while bits:
         step = min(BITS, bits)
         bits -= step
-        bins = (pairs(blocks(state, size), packed).mapInArrow(counted(bits, 1 << step), "vec_id long, low long, rows long")
+        bins = (pairs(blocks(state.repartition(full), size), packed).mapInArrow(counted(bits, 1 << step), "vec_id long, low long, rows long")
                 .groupBy("vec_id", "low").agg(F.sum("rows").alias("rows")))
         higher = F.sum("rows").over(Window.partitionBy("vec_id").orderBy(F.desc("low"))) - F.col("rows")
         # The lowest bin with fewer than k scores above it holds the k-th highest.
@@ -131,6 +133,6 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int
             yield pa.RecordBatch.from_arrays([pa.array(query_ids[row]), pa.array(ids[column]), pa.array(score)],
                                              names=["query_id", "vec_id", "score"])
 
-    final = pairs(blocks(state, size), packed).mapInArrow(reached, "query_id long, vec_id long, score long")
+    final = pairs(blocks(state.repartition(full), size), packed).mapInArrow(reached, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return final.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
