@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,7 +16,8 @@ KINDS = ("email", "ip", "card", "phone")
 
 LOCAL_PART = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+){3,}")
+#: Begins only where a run of digits does, or a very long number would be read once per digit.
+DOTTED = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3,}")
 DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
@@ -58,8 +60,9 @@ def plain_spans(text: str) -> Iterator[Span]:
         local = len(before) - len(before.rstrip(LOCAL_PART))
         domain = DOMAIN.match(text, at + 1) if local else None
         if domain:
-            yield Span(at - local, done := domain.end(), 0)
-        at = text.find("@", max(at + 1, done))
+            yield Span(at - local, domain.end(), 0)
+        done = domain.end() if domain else at + 1
+        at = text.find("@", done)
     for match in DOTTED.finditer(text):
         start, parts = match.start(), match[0].split(".")
         for i in range(0, len(parts) - 3, 4):
@@ -130,8 +133,13 @@ def disguised_spans(text: str) -> Iterator[Span]:
 def find_spans(text: str) -> list[Span]:
     """All identifiers by start, then kind; a plain one wins over a disguised one it meets."""
     plain = list(plain_spans(text))
-    more = [s for s in disguised_spans(text)
-            if not any(p.kind == s.kind and p.start < s.end and s.start < p.end for p in plain)]
+    known = sorted((p.kind, p.start, p.end) for p in plain)
+
+    def is_known(span: Span) -> bool:
+        last = bisect(known, (span.kind, span.end)) - 1  # the last to start before the span ends
+        return last >= 0 and known[last][0] == span.kind and known[last][2] > span.start
+
+    more = [s for s in disguised_spans(text) if not is_known(s)]
     return sorted(plain + more, key=lambda s: (s.start, s.kind))
 
 

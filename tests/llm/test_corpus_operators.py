@@ -145,6 +145,33 @@ def test_personal_data():
                      ("ip", "１.2.3.4", True)]
 
 
+def test_plain_identifiers_against_patterns():
+    patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+){3}", r"[0-9]([ -]?[0-9])+",
+                r"\+[0-9][ ().0-9-]+[0-9]"]
+    rng = random.Random(11)
+    found = 0
+    for _ in range(20_000):
+        signs = rng.choice(["a@.-1", "12.3", "+1 ()", "0123456789 -", "+19 .-@a"])
+        text = "".join(rng.choice(signs) for _ in range(rng.randrange(30)))
+        want = []
+        for kind, pattern in enumerate(patterns):
+            for match in re.finditer(pattern, text):
+                digits = re.sub("[^0-9]", "", match[0])
+                if (kind == 0 or kind == 1 and all(int(p) <= 255 for p in match[0].split("."))
+                        or kind == 2 and 12 <= len(digits) <= 19 and personal_data.passes_luhn(digits)
+                        or kind == 3 and 9 <= len(digits) <= 15):
+                    want.append((*match.span(), kind, False))
+        assert sorted(personal_data.plain_spans(text)) == sorted(want)
+        found += len(want)
+    assert found
+
+
+@pytest.mark.parametrize("part", ["1", "@", "1.", "+1 ", "one ", "a@b.c ", "x at y dot com "])
+def test_long_monotonous_texts(part):
+    """Time must grow with the length: these take well under a second, or hours if it grew with the square."""
+    personal_data.find_spans(part * 200_000)
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(3)
     good = lambda: " ".join(rng.choice(["the", "river", "runs", "by", "old", "mills"]) for _ in range(30))
