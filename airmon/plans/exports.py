@@ -38,10 +38,10 @@ def check_unit(unit: str | None, allow_none: bool = False) -> str | None:
 
 def selected(spark: SparkSession, root: str, averaging: str, parameter: object,
              states: Iterable[object] | None = None, counties: Iterable[object] | None = None,
-             to: str | None = "ug/m3", strict: bool = False) -> DataFrame:
+             to: str | None = "ug/m3", strict: bool = False, year: int | None = None) -> DataFrame:
     """Typed rows of one registered parameter in the chosen states and counties.
 
-    Adds ``conv`` (the value in unit ``to``) and ``dateon`` (interval start).
+    With ``year``, only rows of that local year are read.  Adds ``conv`` (the value in unit ``to``) and ``dateon`` (interval start).
     All argument checks run before any data is read.
     """
     code = parameter_code(parameter)
@@ -51,6 +51,8 @@ def selected(spark: SparkSession, root: str, averaging: str, parameter: object,
     if to is not None:
         check_unit(to)
     raw = table(spark, root, SOURCE_TABLE[averaging]).where(F.col("parameter_code") == code)
+    if year is not None:
+        raw = raw.where(F.col("date_local").startswith(f"{int(year):04d}-"))
     obs = observations.of(raw, averaging)
     obs = in_counties(in_states(obs, states), counties)
     return obs.select(
@@ -61,8 +63,8 @@ def selected(spark: SparkSession, root: str, averaging: str, parameter: object,
     )
 
 
-def _amet(spark, root, averaging, states, counties, parameter, label, legacy, strict):
-    obs = selected(spark, root, averaging, parameter, states, counties, "ug/m3", strict)
+def _amet(spark, root, averaging, states, counties, parameter, label, legacy, strict, year=None):
+    obs = selected(spark, root, averaging, parameter, states, counties, "ug/m3", strict, year)
     return layouts.amet_values(obs, label, averaging, legacy)
 
 
@@ -88,26 +90,31 @@ def amet_legacy_daily_export(spark: SparkSession, root: str, states=None, counti
 
 
 def amet_locations(spark: SparkSession, root: str, averaging: str = "hourly", states=None,
-                   counties=None, parameter: object = 42401) -> DataFrame:
+                   counties=None, parameter: object = 42401, year: int | None = None) -> DataFrame:
     """The AMET location file: distinct site and position of the selected rows."""
-    obs = selected(spark, root, averaging, parameter, states, counties, None)
+    obs = selected(spark, root, averaging, parameter, states, counties, None, year=year)
     return layouts.locations(obs)
 
 
 def write_amet_export(spark: SparkSession, root: str, out_dir: str, averaging: str = "hourly",
                       states=None, counties=None, parameter: object = 42401,
                       label: str = "SO2", legacy_daily_end: bool = False,
-                      strict: bool = True, single_file: bool = False) -> dict[str, str]:
+                      strict: bool = True, single_file: bool = False,
+                      year: int | None = None) -> dict[str, str]:
     """Write the AMET value and location files; strict mode fails on unknown units.
 
+    With ``year``, the files hold that year alone and carry it in their names, so
+    exports of several years lie side by side.
+
     A failing conversion aborts the write job, and the commit protocol leaves
     no output behind.
     """
     values = _amet(spark, root, averaging, states, counties, parameter, label,
-                   legacy_daily_end, strict)
-    locs = amet_locations(spark, root, averaging, states, counties, parameter)
-    paths = {"values": f"{out_dir}/{label}_{averaging}_vals.csv",
-             "locations": f"{out_dir}/{label}_locs.csv"}
+                   legacy_daily_end, strict, year)
+    locs = amet_locations(spark, root, averaging, states, counties, parameter, year)
+    name = label if year is None else f"{label}_{year}"
+    paths = {"values": f"{out_dir}/{name}_{averaging}_vals.csv",
+             "locations": f"{out_dir}/{name}_locs.csv"}
     files.write_amet(values, locs, paths["values"], paths["locations"], single_file)
     return paths
 

@@ -145,3 +145,19 @@ def test_stok_columns_in_layout_order(spark, workdir):
     exports.write_stok_export(df.select("value", *reversed(STOK_KEYS)), out)
     assert _lines(out) == [["060190003", "-119.7", "36.7", "2021", "1", "1", "23", "6.0"],
                            ["060190003", "-119.7", "36.7", "2021", "1", "2", "5", "7.0"]]
+
+
+def test_amet_exports_of_two_years_lie_side_by_side(spark, workdir):
+    schema = ("state_code string, county_code string, site_num string, parameter_code int, parameter_name string, "
+              "poc int, latitude double, longitude double, date_local string, time_local string, "
+              "sample_measurement double, units_of_measure string, archive string, "
+              "date_of_last_change string")
+    rows = [("45", "015", "0001", 42401, "Sulfur dioxide", 1, 33.0, -80.0, f"{year}-01-01", "00:00", value,
+             "Micrograms/cubic meter (LC)", f"hourly_42401_{year}.zip", None) for year, value in ((2020, 1.0), (2021, 2.0))]
+    root, out = os.path.join(workdir, "tables"), os.path.join(workdir, "years")
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/hourly_readings.parquet")
+    first = exports.write_amet_export(spark, root, out, year=2020)
+    second = exports.write_amet_export(spark, root, out, year=2021)
+    assert [[row[2] for row in _lines(paths["values"])] for paths in (first, second)] == [
+        ["01/01/2020 00:00"], ["01/01/2021 00:00"]]
+    assert len(_lines(first["locations"])) == len(_lines(second["locations"])) == 1
