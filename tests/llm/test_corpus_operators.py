@@ -168,7 +168,7 @@ def test_plain_identifiers_against_patterns():
 
 @pytest.mark.parametrize("part", ["1", "@", "1.", "+1 ", "one ", "a@b.c ", "x at y dot com "])
 def test_long_monotonous_texts(part):
-    """Time must grow with the length: these take well under a second, or hours if it grew with the square."""
+    """Time must grow with the length of a text, not with its square."""
     personal_data.find_spans(part * 200_000)
 
 
