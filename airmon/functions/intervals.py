@@ -95,6 +95,12 @@ def hours_between(start: Column, end: Column) -> Column:
     return (minutes / 60).cast("int")
 
 
+def clock_minutes(ts: Column) -> Column:
+    """Minutes on the clock from the start of 1970 to ``ts``, without any zone."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
 def month_first_text(ts: Column) -> Column:
     """``MM/dd/yyyy HH:mm`` with zero padding, independent of the session zone."""
     return F.when(ts.isNotNull(), F.format_string(

@@ -60,7 +60,7 @@ def monitor_objective_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def write_monitor_objectives(df: DataFrame, path: str) -> None:
     """Replace the stored objective table with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def monitor_objective_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -85,16 +85,15 @@ def write_quarantine(spark: SparkSession, root: str, clean_path: str,
                      quarantine_path: str) -> DataFrame:
     """Split the hourly table into clean and quarantined rows; returns counts per reason.
 
-    One scan feeds both outputs: rows are tagged once, written partitioned by
-    ``reason`` into a staging table, and the two outputs are read back from it.
+    Each output is written once, straight from the table.
     """
     raw = table(spark, root, "hourly_readings")
     tagged = raw.withColumn("reason", F.coalesce(first_failure(raw), F.lit("ok")))
-    staging = quarantine_path.rstrip("/") + "_tagged"
-    tagged.write.mode("overwrite").partitionBy("reason").parquet(staging)
-    stored = spark.read.parquet(staging)
-    stored.where(F.col("reason") == "ok").drop("reason").write.mode("overwrite").parquet(clean_path)
-    stored.where(F.col("reason") != "ok").write.mode("overwrite").parquet(quarantine_path)
+    bad = F.col("reason") != "ok"
+    tagged.where(~bad).drop("reason").write.parquet(clean_path)
+    tagged.where(bad).write.parquet(quarantine_path)
+    stored = spark.read.schema(raw.schema).parquet(clean_path).select(F.lit("ok").alias("reason")).unionByName(
+        spark.read.schema(tagged.schema).parquet(quarantine_path).select("reason"))
     return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
 
 

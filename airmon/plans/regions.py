@@ -53,8 +53,8 @@ def state_lookup_load(spark: SparkSession, root: str) -> DataFrame:
 def write_state_lookups(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Write the state table and the enriched edge table for later joins."""
     paths = {"states": f"{out_dir}/states", "edges": f"{out_dir}/state_edges"}
-    state_dimension(spark, root).write.mode("overwrite").parquet(paths["states"])
-    state_lookup_load(spark, root).write.mode("overwrite").parquet(paths["edges"])
+    state_dimension(spark, root).write.parquet(paths["states"])
+    state_lookup_load(spark, root).write.parquet(paths["edges"])
     return paths
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airmon.functions import intervals, units
 from airmon.functions.codes import SITE_KEY_COLUMNS, site_id_of_key
 from airmon.operators.joins import join_null_safe
+from airmon.sinks.files import EXACT_TEXT
 from airmon.sources import monitors, observations, regions
 from airmon.tables import new_work_dir, table
 
@@ -187,33 +188,42 @@ SITE_LAYOUTS = ("ext", "ext_objective", "ext_poc", "stok")
 POSITION_LAYOUTS = ("amet", "amet_legacy", "ext_objective", "ext_poc", "stok")
 GROUP_COLUMNS = ["request_id", "layout", "label", "year", "averaging", "k_site",
                  "longitude", "latitude", "dateon", "monitor_objective", "poc"]
+MONITOR = [*SITE_KEY_COLUMNS, "parameter_code", "poc"]
+BATCH_FOLDERS = ["layout", "label", "year", "averaging", "request_id"]
+# Header names of the EXT layouts before the value column.
+EXT_HEADERS = {
+    "ext": ["site_id", "dateon", "dateoff"],
+    "ext_objective": ["site_id", "Longitude", "Latitude", "dateon", "Monitor Objective"],
+    "ext_poc": ["site_id", "Longitude", "Latitude", "dateon", "POC"],
+}
+
 
+def monitor_objectives(spark: SparkSession, root: str) -> DataFrame:
+    """The first objective of every monitor, by numeric site key, parameter and POC."""
+    parsed = monitors.parse_records(table(spark, root, "monitor_records"))
+    return monitors.first_records(
+        parsed.where((F.col("site_key").isNotNull() | F.col("site_wide").isNotNull())
+                     & F.col("parameter_code").isNotNull() & F.col("poc").isNotNull()),
+        MONITOR).where(F.col("monitor_objective").isNotNull()).select(*MONITOR, "monitor_objective")
 
-def batch_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Averaged layout rows of every valid request, computed in one pass over each table.
+
+def batch_groups(spark: SparkSession, root: str, req: DataFrame, objectives: DataFrame) -> DataFrame:
+    """Averaged layout rows of every planned request, computed in one pass over each table.
 
     Observations meet requests in one join on (archive, parameter); each
     row then carries its request's layout, and one grouping over layout-wide
     key columns (null where a layout does not use them) averages all requests.
     """
-    req = _planned_requests(spark, root)
     obs = observations.hourly(table(spark, root, "hourly_readings")).unionByName(
         observations.daily(table(spark, root, "daily_summaries")))
     rows = obs.join(req.drop("averaging"), ["archive", "parameter_code"])
     rows = rows.where(
         (F.col("allowed_states").isNull() | F.array_contains("allowed_states", F.col("state_int")))
         & (F.col("counties_int").isNull() | F.array_contains("counties_int", F.col("county_int"))))
-    monitor = [*SITE_KEY_COLUMNS, "parameter_code", "poc"]
-    parsed = monitors.parse_records(table(spark, root, "monitor_records"))
-    objectives = monitors.first_records(
-        parsed.where((F.col("site_key").isNotNull() | F.col("site_wide").isNotNull())
-                     & F.col("parameter_code").isNotNull() & F.col("poc").isNotNull()),
-        monitor).where(F.col("monitor_objective").isNotNull()) \
-        .select(*monitor, "monitor_objective")
     # One left join for every row keeps a single pass over the tables; only the
     # objective layout needs (and requires) the monitor's objective.  Sites are
     # matched on their numeric key, printed as text only after the grouping.
-    rows = join_null_safe(rows, objectives, monitor, "left", null_safe=SITE_KEY_COLUMNS) \
+    rows = join_null_safe(rows, objectives, MONITOR, "left", null_safe=SITE_KEY_COLUMNS) \
         .where((F.col("layout") != "ext_objective") | F.col("monitor_objective").isNotNull()) \
         .withColumn("monitor_objective", F.when(F.col("layout") == "ext_objective",
                                                 F.col("monitor_objective")))
@@ -244,21 +254,69 @@ def batch_groups(spark: SparkSession, root: str) -> DataFrame:
                       else F.col(c) for c in GROUP_COLUMNS], "unit", "value")
 
 
+def _csv_line(*columns: Column) -> Column:
+    return F.to_csv(F.struct(*[c.alias(f"c{i}") for i, c in enumerate(columns)]), EXACT_TEXT)
+
+
+def batch_lines(groups: DataFrame, planned: DataFrame) -> DataFrame:
+    """The output files' text: ``line`` per row of ``groups`` in its request's layout.
+
+    The EXT layouts start with a header line that names the value column by the
+    request's label.  Rows are sorted as in the export of a single request.
+    """
+    layout, start = F.col("layout"), F.col("dateon")
+    hourly = F.col("averaging") == "hourly"
+    end = F.when(hourly, intervals.hourly_end(start)).otherwise(
+        intervals.daily_end(start))
+    amet_end = F.when(~hourly & (layout == "amet_legacy"), intervals.daily_end(start, True)).otherwise(end)
+    site, value = F.col("k_site"), F.col("value")
+    position = [F.col("longitude"), F.col("latitude")]
+    first = intervals.iso_text(start)
+    line = (F.when(layout == "ext", _csv_line(site, first, intervals.iso_text(end), value))
+            .when(layout == "ext_objective",
+                  _csv_line(site, *position, first, F.col("monitor_objective"), value))
+            .when(layout == "ext_poc", _csv_line(site, *position, first, F.col("poc"), value))
+            .when(layout == "stok", _csv_line(site, *position, *intervals.calendar_columns(start), value))
+            .otherwise(_csv_line(*position, intervals.month_first_text(start),
+                                 intervals.month_first_text(amet_end), F.col("label"), F.col("unit"),
+                                 value, F.lit("NA"))))
+    header = F.lit(None).cast("string")
+    for kind, names in EXT_HEADERS.items():
+        header = F.when(layout == kind, _csv_line(*[F.lit(n) for n in names], F.col("label"))).otherwise(header)
+    headers = planned.select(*BATCH_FOLDERS, F.lit(0).alias("_row"), header.alias("line")) \
+        .where(F.col("line").isNotNull())
+    amet = layout.isin("amet", "amet_legacy")
+    lines = groups.select(*BATCH_FOLDERS, F.lit(1).alias("_row"), line.alias("line"), "k_site",
+                          F.when(amet, start).alias("_amet_start"), *position, "dateon",
+                          "monitor_objective", "poc").unionByName(headers, allowMissingColumns=True)
+    # A nullable text column would make the partitioned writer sort again and lose this order.
+    folders = [F.coalesce(c, F.lit("")).alias(c) if c in ("layout", "label", "averaging") else F.col(c)
+               for c in BATCH_FOLDERS]
+    keys = ["_row", "k_site", "_amet_start", "longitude", "latitude", "dateon", "monitor_objective", "poc"]
+    return lines.select(*folders, *keys, "line").orderBy(*BATCH_FOLDERS, *keys).select(*BATCH_FOLDERS, "line")
+
+
 def export_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run every export request in one job; per request, 'done' and rows written, or why not.
 
-    The averaged rows of all requests are written once, partitioned by layout,
-    label, year and averaging, under ``out_dir`` (a new folder in the session's
-    shared folder by default); the per-request counts are read back from them.
+    Each request gets its own folder of CSV files in its layout,
+    ``{out_dir}/layout=/label=/year=/averaging=/request_id=``, whose part files, read in
+    name order, form one sorted file.  ``out_dir`` must not exist yet; by default it is a new folder
+    in the session's shared folder.  Each observation table is scanned once.
     """
-    out_dir = out_dir or new_work_dir(spark, "export-batch")
-    groups_path = f"{out_dir}/groups"
-    groups = batch_groups(spark, root)
-    groups.write.mode("overwrite") \
-        .partitionBy("layout", "label", "year", "averaging").parquet(groups_path)
-    # The schema is stated, for a batch without any row leaves no file to take it from.
-    written = spark.read.schema(groups.schema).parquet(groups_path).groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("rows_written"))
+    work_dir = new_work_dir(spark, "export-batch")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # Read back, a small table is joined by its true size.  The schema is
+        # stated, for a table without any row may leave no file to take it from.
+        df.write.parquet(f"{work_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work_dir}/{name}")
+
+    planned = stored(_planned_requests(spark, root), "requests")
+    objectives = stored(monitor_objectives(spark, root), "objectives")
+    groups = stored(batch_groups(spark, root, planned, objectives), "groups")
+    batch_lines(groups, planned).write.partitionBy(*BATCH_FOLDERS).text(out_dir or f"{work_dir}/files")
+    written = groups.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows_written"))
     status = validation_status(table(spark, root, "export_requests"), table(spark, root, "state_codes"))
     return status.join(written, "request_id", "left").select(
         "request_id", F.when(F.col("status") == "ok", F.lit("done")).otherwise(F.col("status")).alias("status"),
@@ -266,42 +324,6 @@ def export_batch(spark: SparkSession, root: str, out_dir: str | None = None) ->
         .otherwise(F.lit(0)).cast("long").alias("rows_written"))
 
 
-def write_batch_layouts(spark: SparkSession, groups_path: str, out_dir: str) -> None:
-    """Lay the stored batch rows out as CSV files under ``out_dir/{layout}/label=/year=/averaging=``."""
-    g = spark.read.parquet(groups_path)
-    month_first = intervals.month_first_text
-    amet_end = F.when(F.col("averaging") == "hourly", intervals.hourly_end(F.col("dateon"))) \
-        .when(F.col("layout") == "amet_legacy", intervals.daily_end(F.col("dateon"), True)) \
-        .otherwise(intervals.daily_end(F.col("dateon")))
-    shapes = {
-        "amet": [F.col("longitude"), F.col("latitude"), month_first(F.col("dateon")).alias("dateon_text"),
-                 month_first(amet_end).alias("dateoff_text"), F.col("label").alias("poll"),
-                 F.col("unit").alias("units"), F.col("value"), F.lit("NA").alias("qa")],
-        "ext": [F.col("k_site").alias("site_id"), intervals.iso_text(F.col("dateon")).alias("dateon"),
-                intervals.iso_text(F.when(F.col("averaging") == "hourly",
-                                          intervals.hourly_end(F.col("dateon")))
-                                   .otherwise(intervals.daily_end(F.col("dateon")))).alias("dateoff"),
-                F.col("value")],
-        "ext_objective": [F.col("k_site").alias("site_id"), F.col("longitude").alias("Longitude"),
-                          F.col("latitude").alias("Latitude"),
-                          intervals.iso_text(F.col("dateon")).alias("dateon"),
-                          F.col("monitor_objective").alias("Monitor Objective"), F.col("value")],
-        "ext_poc": [F.col("k_site").alias("site_id"), F.col("longitude").alias("Longitude"),
-                    F.col("latitude").alias("Latitude"), intervals.iso_text(F.col("dateon")).alias("dateon"),
-                    F.col("poc").alias("POC"), F.col("value")],
-        "stok": [F.col("k_site").alias("site_id"), F.col("longitude"), F.col("latitude"),
-                 *intervals.calendar_columns(F.col("dateon")), F.col("value")],
-    }
-    shapes["amet_legacy"] = shapes["amet"]
-    for layout, cols in shapes.items():
-        part = g.where(F.col("layout") == layout)
-        header = layout.startswith("ext")
-        (part.orderBy("label", "year", "averaging", "dateon", "k_site", "longitude", "latitude")
-         .select(*cols, "label", "year", "averaging")
-         .write.mode("overwrite").option("header", header)
-         .partitionBy("label", "year", "averaging").csv(f"{out_dir}/{layout}"))
-
-
 # ------------------------------------------------------------- reference SQL
 # DuckDB SQL stating what the queries above return (tables as views by name).
 

@@ -166,27 +166,29 @@ def rolling_mean_hours(spark: SparkSession, root: str, window: int = 8, minimum:
                        parameter: object = 44201) -> DataFrame:
     """Trailing ``window``-hour mean per monitor with at least ``minimum`` hours of data.
 
-    Each hourly value is sent to the ``window`` hours whose trailing window holds
-    it and summed there, instead of ordering each monitor's history in one task:
-    the work spreads over (monitor, hour) keys however long one monitor's record is.
+    A monitor's history is cut into blocks of 31 days (or of the window, if longer),
+    each averaged on its own, so no task orders a whole history.  Only the hours
+    at a block's end are copied, into the next block, whose first windows reach back to them.
     """
     if window < 1 or minimum < 0:
         raise ValueError("window must be at least 1 hour and minimum not negative")
     obs = _converted(spark, root, "hourly", parameter).withColumn(
         "dateon", intervals.hourly_start(F.col("date_local"), F.col("time_local")))
-    keys = [*SITE_KEY_COLUMNS, "poc", "dateon"]
-    hourly_values = obs.dropna(subset=["poc", "dateon"]).groupBy(*keys).agg(F.avg("conv").alias("hv"))
-    spread = hourly_values.where(F.col("hv").isNotNull()).select(
-        *SITE_KEY_COLUMNS, "poc", "hv",
-        F.explode(F.sequence(F.lit(0), F.lit(window - 1))).alias("_lag"), "dateon") \
-        .select(*SITE_KEY_COLUMNS, "poc", "hv",
-                (F.col("dateon") + F.make_dt_interval(F.lit(0), F.col("_lag"))).alias("dateon"))
-    sums = spread.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum("hv").alias("_s"))
-    out = join_null_safe(hourly_values.select(*keys), sums, keys, "left")
-    n = F.coalesce(F.col("_n"), F.lit(0))
-    return out.select(site_id_of_key().alias("site_id"), "poc", "dateon",
-                      n.cast("int").alias("window_hours"),
-                      F.when(n >= minimum, F.col("_s") / F.col("_n")).alias("rolling_mean"))
+    monitor = [*SITE_KEY_COLUMNS, "poc"]
+    reach = (window - 1) * 60
+    block = max(31 * 24 * 60, reach)
+    hours = obs.dropna(subset=["poc", "dateon"]).groupBy(*monitor, "dateon").agg(F.avg("conv").alias("hv")) \
+        .withColumn("_minute", intervals.clock_minutes(F.col("dateon")))
+    at_end = F.col("hv").isNotNull() & (F.pmod(F.col("_minute"), F.lit(block)) >= block - reach)
+    blocks = hours.select("*", F.explode(F.when(at_end, F.array(F.lit(0), F.lit(1)))
+                                         .otherwise(F.array(F.lit(0)))).alias("_ahead")) \
+        .withColumn("_block", F.floor(F.col("_minute") / block) + F.col("_ahead"))
+    trailing = Window.partitionBy(*monitor, "_block").orderBy("_minute").rangeBetween(-reach, 0)
+    n = F.col("_n")
+    return blocks.select("*", F.count("hv").over(trailing).alias("_n"), F.avg("hv").over(trailing).alias("_mean")) \
+        .where(F.col("_ahead") == 0).select(
+            site_id_of_key().alias("site_id"), "poc", "dateon", n.cast("int").alias("window_hours"),
+            F.when(n >= minimum, F.col("_mean")).alias("rolling_mean"))
 
 
 def hourly_daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:

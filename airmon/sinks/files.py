@@ -19,7 +19,7 @@ EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fals
 
 
 def write_csv(df: DataFrame, path: str, header: bool, order_by: list[str] | None = None,
-              single_file: bool = False, mode: str = "overwrite") -> None:
+              single_file: bool = False, mode: str = "errorifexists") -> None:
     if order_by:
         df = (df.repartition(1).sortWithinPartitions(*order_by) if single_file
               else df.orderBy(*order_by))
@@ -44,7 +44,7 @@ def _write_amet_values(values: DataFrame, path: str, single_file: bool) -> None:
     ordered = (values.repartition(1).sortWithinPartitions(*order) if single_file
                else values.orderBy(*order))
     ordered.select("longitude", "latitude", "dateon_text", "dateoff_text", "poll", "units",
-                   "value_ugm3", "qa").write.mode("overwrite").options(header=False, **EXACT_TEXT).csv(path)
+                   "value_ugm3", "qa").write.options(header=False, **EXACT_TEXT).csv(path)
 
 
 def write_ext(df: DataFrame, path: str, label: str, columns: list[tuple[str, str]],
@@ -58,7 +58,7 @@ def write_ext(df: DataFrame, path: str, label: str, columns: list[tuple[str, str
     out = df.select(*[F.col(src).alias(name) for src, name in columns])
     ordered = (out.repartition(1).sortWithinPartitions(*[name for src, name in columns if src in keys])
                if single_file else out.orderBy(*[name for src, name in columns if src in keys]))
-    ordered.write.mode("overwrite").options(header=True, **EXACT_TEXT) \
+    ordered.write.options(header=True, **EXACT_TEXT) \
         .option("timestampNTZFormat", NTZ_FORMAT).csv(path)
 
 

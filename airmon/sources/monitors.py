@@ -9,10 +9,11 @@ is ``(file_name, line_no)``.  Field positions are taken from each file's
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airmon.functions.codes import int_code, site_id, site_key, wide_site_id
+from airmon.operators.ordering import row_numbers
 
 ME_PREFIX = "ME|"
 ME_HEADER_PREFIX = "# ME|"
@@ -35,20 +36,12 @@ def is_header(line: Column) -> Column:
 def monitor_lines(records: DataFrame) -> DataFrame:
     """ME records and ME headers with their rank in file order over all files.
 
-    The rank is the line's number within its file among kept lines plus the
-    number of kept lines in all earlier files, so no global sort is needed.
+    Lines are range partitioned by file and line number, so one large file
+    spreads over many tasks.
     """
     kept = records.where(is_record(F.col("line")) | is_header(F.col("line"))).select(
-        "record_id", "file_name", "line_no", "line",
-        is_header(F.col("line")).alias("is_header"))
-    in_file = kept.withColumn("_in_file", F.row_number().over(
-        Window.partitionBy("file_name").orderBy("line_no", "record_id")))
-    per_file = kept.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (in_file.join(offsets.select("file_name", "_offset"), "file_name")
-            .select("record_id", "file_name", "line_no", "line", "is_header",
-                    (F.col("_offset") + F.col("_in_file")).cast("long").alias("position")))
+        "record_id", "file_name", "line_no", "line", is_header(F.col("line")).alias("is_header"))
+    return row_numbers(kept, ["file_name", "line_no", "record_id"], "position")
 
 
 def header_positions(records: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from airmon.plans import profiles, requests
+from airmon.plans import profiles, quality, requests, statistics
 from airmon.sinks.files import write_csv
 from airmon.sources.monitors import parse_records
 from airmon.sources.regions import adjacency_edges
@@ -58,3 +59,29 @@ def test_no_unknown_unit_gives_no_alert(spark, small_dir, workdir):
 def test_strict_conversion_fails_on_an_unknown_unit(spark, small_dir):
     with pytest.raises(Exception):
         profiles.convert_to_ppb(spark, small_dir, strict=True).write.format("noop").mode("overwrite").save()
+
+
+def test_trailing_mean_reaches_back_over_a_block_and_to_half_hours(spark, small_dir, workdir):
+    # Made-up values 1, 2, ... at these hours around the start of a 31-day block, 2025-03-03.
+    midnight = dt.datetime(1970, 1, 1) + dt.timedelta(days=650 * 31)
+    hours = [-3, -2, -1, -0.5, 0, 1, 4]
+    times = [midnight + dt.timedelta(hours=h) for h in hours]
+    made = spark.createDataFrame([(f"{t:%Y-%m-%d}", f"{t:%H:%M}", float(i)) for i, t in enumerate(times, 1)],
+                                 "date_local string, time_local string, sample_measurement double")
+    row = table(spark, small_dir, "hourly_readings").limit(1).drop(*made.columns) \
+        .withColumns({"parameter_code": F.lit(88101), "poc": F.lit(1), "state_code": F.lit("06"),
+                      "county_code": F.lit("001"), "site_num": F.lit("0001"),
+                      "units_of_measure": F.lit("Micrograms/cubic meter (LC)")})
+    row.crossJoin(made).write.parquet(f"{workdir}/hourly_readings.parquet")
+    got = {r.dateon: (r.window_hours, r.rolling_mean)
+           for r in statistics.rolling_mean_hours(spark, workdir, 3, 3, 88101).collect()}
+    assert [got[t] for t in times] == [(1, None), (2, None), (3, 2.0), (3, 3.0), (4, 3.5), (4, 4.5), (1, None)]
+
+
+def test_quarantine_splits_the_table(spark, odd_dir, workdir):
+    counts = {r.reason: r.rows for r in quality.write_quarantine(
+        spark, odd_dir, f"{workdir}/clean", f"{workdir}/bad").collect()}
+    bad = quality.quarantine_invalid_rows(spark, odd_dir).count()
+    assert bad and sum(n for reason, n in counts.items() if reason != "ok") == bad
+    assert sum(counts.values()) == table(spark, odd_dir, "hourly_readings").count()
+    assert os.listdir(workdir) and set(os.listdir(workdir)) == {"clean", "bad"}
