@@ -128,22 +128,24 @@ def ordered_export(spark: SparkSession, root: str, states=None, counties=None,
     return numbered.select("row_no", "longitude", "latitude", "dateon", "value_ugm3")
 
 
-def _ext(spark, root, averaging, states, parameter, unit):
+def _ext(spark, root, averaging, states, parameter, unit, year):
     check_unit(unit)
-    obs = selected(spark, root, averaging, parameter, states, None, unit)
+    obs = selected(spark, root, averaging, parameter, states, None, unit, year=year)
     return layouts.ext_sites(obs, averaging, unit)
 
 
 def ext_site_export(spark: SparkSession, root: str, states=None, parameter: object = 42401,
-                    label: str = "SO2", unit: str = "ug/m3") -> DataFrame:
+                    label: str = "SO2", unit: str = "ug/m3",
+                    year: int | None = None) -> DataFrame:
     """Hourly mean over instruments per site and hour, in ``unit`` (the EXT layout)."""
-    return _ext(spark, root, "hourly", states, parameter, unit)
+    return _ext(spark, root, "hourly", states, parameter, unit, year)
 
 
 def ext_daily_site_export(spark: SparkSession, root: str, states=None, parameter: object = 42401,
-                          label: str = "SO2", unit: str = "ug/m3") -> DataFrame:
+                          label: str = "SO2", unit: str = "ug/m3",
+                          year: int | None = None) -> DataFrame:
     """Daily mean per site and day over all instruments, standards and event treatments."""
-    return _ext(spark, root, "daily", states, parameter, unit)
+    return _ext(spark, root, "daily", states, parameter, unit, year)
 
 
 def first_objectives_by_key(spark: SparkSession, root: str, parameter: object) -> DataFrame:
@@ -162,14 +164,15 @@ def first_objectives(spark: SparkSession, root: str, parameter: object) -> DataF
 
 
 def ext_objective_export(spark: SparkSession, root: str, states=None, parameter: object = 42401,
-                         label: str = "SO2", unit: str = "ug/m3") -> DataFrame:
+                         label: str = "SO2", unit: str = "ug/m3",
+                         year: int | None = None) -> DataFrame:
     """Hourly means per site, position, hour and monitor objective.
 
     The objective table has one row per monitor; the join is left to adaptive
     execution, which broadcasts it when its measured size is small.
     """
     check_unit(unit)
-    obs = selected(spark, root, "hourly", parameter, states, None, unit)
+    obs = selected(spark, root, "hourly", parameter, states, None, unit, year=year)
     monitor = [*SITE_KEY_COLUMNS, "poc"]
     objectives = first_objectives_by_key(spark, root, parameter).where(
         F.col("monitor_objective").isNotNull()).select(*monitor, "monitor_objective")
@@ -179,10 +182,11 @@ def ext_objective_export(spark: SparkSession, root: str, states=None, parameter:
 
 
 def ext_poc_export(spark: SparkSession, root: str, states=None, parameter: object = 42401,
-                   label: str = "SO2", unit: str = "ug/m3") -> DataFrame:
+                   label: str = "SO2", unit: str = "ug/m3",
+                   year: int | None = None) -> DataFrame:
     """Hourly values kept apart by instrument; repeated rows of one hour are averaged."""
     check_unit(unit)
-    obs = selected(spark, root, "hourly", parameter, states, None, unit)
+    obs = selected(spark, root, "hourly", parameter, states, None, unit, year=year)
     return layouts.ext_pocs(obs)
 
 

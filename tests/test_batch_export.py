@@ -103,3 +103,10 @@ def test_a_request_without_rows_is_a_header_alone(batch):
     _, _, status, output = batch
     assert status[10] == ("done", 0)
     assert output(10) == [["site_id", "dateon", "dateoff", LABEL]]
+
+
+def test_an_export_may_be_limited_to_one_year(spark, small_dir):
+    every = exports.ext_site_export(spark, small_dir, parameter=44201)
+    one = exports.ext_site_export(spark, small_dir, parameter=44201, year=2022)
+    expected = every.where(F.year("dateon") == 2022).count()
+    assert 0 < expected == one.count() < every.count()
