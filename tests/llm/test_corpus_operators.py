@@ -88,6 +88,16 @@ def test_near_duplicates(docs, rows):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_duplicates_of_few_words(spark):
+    """Pairs with 16 of 20 word runs in common, whose sketches may agree in a single word."""
+    rows = []
+    for i in (1, 43, 105, 155, 223):
+        shared = " ".join(f"{i}w{j}" for j in range(20))
+        rows += [(2 * i, f"a b {shared}"), (2 * i + 1, f"{shared} y z")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_common_lines(docs, rows):
     holders = {}
     for i, text in by_id(rows).items():
