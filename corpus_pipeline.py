@@ -28,9 +28,14 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates.
+
+    Of rows with the same id and text one is kept.  Rows without an id belong to no group
+    and are all kept.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").select(docs.columns)
+    first = docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").select(docs.columns)
+    return first.dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

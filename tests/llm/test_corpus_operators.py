@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from airmon.llm import (byte_bpe, byte_repeats, decontaminate, license_scan, line_dedup, near_duplicates,
                         personal_data, quality, vector_search, word_repeats)
 
@@ -98,6 +99,14 @@ def test_near_duplicates_of_few_words(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_one_document_of_each_group(spark):
+    rows = [(None, PASSAGE, "a"), (None, "no id", "b"), (1, PASSAGE, "c"), (1, PASSAGE, "c"), (2, PASSAGE + " end", "d"),
+            (3, None, "e"), (3, None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[2]) == [rows[0], rows[1], rows[2], rows[5]]
+
+
 def test_common_lines(docs, rows):
     holders = {}
     for i, text in by_id(rows).items():
