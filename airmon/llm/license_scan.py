@@ -42,9 +42,7 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] = NOTICES,
     A passage is compared with the templates by the Dice coefficient
     ``2 * common / (a + b)`` of their sets of word pairs, after lower-casing and
     dropping punctuation.  A passage whose size rules out ``min_dice`` for a template
-    is not compared with it, and one with more than twice as many blanks as the largest
-    comparable notice has word pairs is no notice.  The best template counts; of equally good ones, the
-    first name.
+    is not compared with it.  The best template counts; of equally good ones, the first name.
 
     Returns ``doc_id, line (0-based; null for a whole text of several lines), license,
     dice``.  Null and empty texts, passages of one word and an empty table have no
@@ -64,9 +62,8 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] = NOTICES,
     lines = F.split(text, "\n")
     passages = docs.select("doc_id", F.posexplode(F.when(F.size(lines) > 1, F.concat(
         lines, F.array(text))).otherwise(lines)).alias("line", "passage"), F.size(lines).alias("n"))
-    spaces = F.char_length("passage") - F.char_length(F.replace("passage", F.lit(" "), F.lit("")))
     # Exploding an array of one element makes Spark compute its value once per passage.
-    sized = (passages.where(spaces <= 2 * high)
+    sized = (passages
              .select("doc_id", "line", "n", F.explode(F.array(bigrams(normal_words(F.col("passage"))))).alias("pairs"))
              .where(F.size("pairs").between(low, high)))
 

@@ -144,6 +144,11 @@ def test_licences(spark):
     assert [tuple(r) for r in license_scan.license_notices(docs).collect()] == [(1, 1, "MIT", 1.0)]
 
 
+def test_padded_licence_line(spark):
+    docs = spark.createDataFrame([(1, " " * 60 + "Released under  the MIT License." + " " * 30 + "*")], "doc_id long, text string")
+    assert [tuple(r) for r in license_scan.license_notices(docs).collect()] == [(1, 0, "MIT", 1.0)]
+
+
 def test_byte_bpe_round_trip(docs):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
