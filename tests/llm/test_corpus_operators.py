@@ -9,7 +9,7 @@ import re
 import pytest
 
 import corpus_pipeline
-from airmon.llm import (byte_bpe, byte_repeats, decontaminate, license_scan, line_dedup, near_duplicates,
+from airmon.llm import (byte_bpe, byte_repeats, decontaminate, license_scan, license_texts, line_dedup, near_duplicates,
                         personal_data, quality, vector_search, word_repeats)
 
 PASSAGE = " ".join(f"w{i}" for i in range(40))
@@ -149,6 +149,23 @@ def test_padded_licence_line(spark):
     assert [tuple(r) for r in license_scan.license_notices(docs).collect()] == [(1, 0, "MIT", 1.0)]
 
 
+def test_licence_texts_and_headers(spark):
+    mit = f"{license_texts.MIT_GRANT}\n\n{license_texts.MIT_REST}"
+    header = ("/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU "
+              "General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n"
+              " * (at your option) any later version.\n */\nint main() {}")
+    clause = ("Neither the name of Example nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission.")
+    gpl = license_texts.license_texts()["GPL-2.0"][-1]
+    texts = ["Licensed under the MIT License.", f"MIT License\n\nCopyright (c) 2020 Example\n\n{mit}", header, clause, gpl,
+             "Permission is granted by the mayor to sell bread under the bridge."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.line, r.license) for r in license_scan.license_notices(docs).collect()}
+    assert {(0, 0, "MIT"), (1, 0, "MIT"), (1, 4, "MIT"), (1, None, "MIT"), (2, 1, "GPL-3.0"), (3, 0, "BSD-3-Clause"),
+            (4, None, "GPL-2.0")} <= found
+    assert not any(doc == 5 for doc, _, _ in found)
+
+
 def test_byte_bpe_round_trip(docs):
     tiktoken = pytest.importorskip("tiktoken")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
