@@ -1,4 +1,4 @@
-"""Removal of byte strings that occur earlier in the corpus, by hash-compared suffixes."""
+"""Removal of byte strings that occur earlier in the corpus, by hashes of windows."""
 
 from __future__ import annotations
 
@@ -19,10 +19,9 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     Earlier is a smaller ``doc_id``, or an earlier start in the same text.  Strings may
     overlap; they are judged on the input, not on what is left.
 
-    The strings are the heads of suffixes.  Spark's merge sort brings together suffixes by
-    prefix-polynomial hashes, and the length of their common extension is bisected: half
-    the length, then about seven eighths, then all of it decide which suffixes stay in.  Two
-    hashes must agree at each step, one of them over all bytes concerned.
+    Strings are keyed by the smallest hash of their parts of half the length, then of about
+    seven eighths, then of all of it; runs of strings with equal keys are compared by a hash
+    of their content.  Two hashes must agree at each step, one of them over all bytes concerned.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (maximal removed runs) and ``kept``, the
     remaining bytes.  A null text is empty.  Rows without ``doc_id`` are left out; repeated
