@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airmon.llm import byte_bpe, byte_repeats, decontaminate, license_scan, line_dedup, near_duplicates
-from airmon.llm import personal_data, quality, vector_search, word_repeats
-from airmon.tables import table
+from airmon.llm import byte_bpe, byte_repeats, decontaminate, license_scan, line_dedup, manifest, near_duplicates
+from airmon.llm import personal_data, quality, spelling, token_files, vector_search, word_repeats
+from airmon.tables import new_work_dir, table
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +98,42 @@ def repeated_word_removal(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its words, those inside repeats of 13 words, and the digest of the rest."""
     kept = word_repeats.drop_repeated_words(documents(spark, root))
     return kept.select("doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def packed_token_files(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files, and describe each document as read back.
+
+    ``tokenizer_dir`` holds ``byte_bpe_50k.json``; the default is TOKENIZER_DIR.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    path = new_work_dir(spark, "token-files")
+    token_files.write_token_files(documents(spark, root), tokenizer, path, end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def mistyped(doc_id: int, words: list[str]) -> list[str]:
+    """The words with one letter missing in about one of 97, chosen by a checksum of document and word."""
+    begin = crc32(f"{doc_id}:".encode())
+    sums = {word: crc32(word.encode(), begin) for word in set(words)}
+    lost = {word: word[:(i := h % len(word))] + word[i + 1:] for word, h in sums.items() if h % 97 == 0}
+    return [lost.get(word, word) for word in words] if lost else words
+
+
+def word_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word of five letters or more with the commoner spelling that it leads to."""
+    words = spelling.word_counts(documents(spark, root), "[a-z\u00C0-\u00FF]+", mistyped, min_length=5)
+    return spelling.spelling_variants(words.where("n >= 3"))
+
+
+def verified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Prove every document against the manifest's root, half of them after their line breaks were lost."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = table(spark, root, "documents").select(columns)
+    lost = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    changed = F.when(lost, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    docs = docs.withColumn("found", manifest.record_digest([*columns[:-1], changed]))
+    proofs = manifest.manifest(docs, columns, "source", "doc_id", ["doc_id", "found"], new_work_dir(spark, "manifest"))
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings().cast("binary"), 256).alias("proof_sha256"),
+                         manifest.folded(F.col("found")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
