@@ -17,8 +17,10 @@ from airmon.tables import shared_dir
 #: Letters share this many counters, by code point; one edit changes two of them at most.
 COUNTERS = 32
 #: Words of one length in one task; a length with more is split by the first levels of its tree.
-BOX_WORDS = 50_000
-LEAF_WORDS = 48
+BOX_WORDS = 20_000
+LEAF_WORDS = 128
+#: Pairs compared at once; for more, the matrix product would start threads of its own.
+PAIRS = 8192
 #: Words counted in a task before they are passed on.
 HELD_WORDS = 500_000
 
@@ -57,39 +59,37 @@ def letter_counts(words: list[str], length: int) -> tuple[np.ndarray, np.ndarray
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length)
     rows = np.repeat(np.arange(len(words)), length)
     counts = np.bincount(rows * COUNTERS + points.ravel() % COUNTERS, minlength=len(words) * COUNTERS)
-    return points, counts.reshape(-1, COUNTERS).astype(np.int32)
+    # Squares of longer words would not be exact in 32 bits.
+    return points, counts.reshape(-1, COUNTERS).astype(np.float32 if length < 4000 else np.float64)
 
 
-def in_reach(low: np.ndarray, high: np.ndarray, wanted: np.ndarray, removed: int) -> np.ndarray:
-    """Which wanted counts come within one edit of the box from ``low`` to ``high``.
-
-    An edit adds one letter and removes ``removed``, so no more may be missing or left over.
-    """
-    return ((np.maximum(low - wanted, 0).sum(axis=1) <= 1)
-            & (np.maximum(wanted - high, 0).sum(axis=1) <= removed))
-
-
-def tree_pairs(counts: np.ndarray, wanted: np.ndarray, removed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def tree_pairs(counts: np.ndarray, wanted: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of ``wanted`` and ``counts`` that one edit may lead from and to.
 
     A k-d tree over ``counts`` halves the rows by the counter that varies most.  All wanted
-    rows go down together, each only into boxes in reach.
+    rows go down together, each only into boxes within ``reach``.  An inserted letter changes
+    one counter by one, a replaced one two at most, so the squared distance of counts that
+    an edit leads to equals their L1 distance, and is cheaper to find.
     """
     todo = [(np.arange(len(counts)), np.arange(len(wanted)))]
     while todo:
         rows, queries = todo.pop()
-        own = counts[rows]
-        queries = queries[in_reach(own.min(axis=0), own.max(axis=0), wanted[queries], removed)]
+        own, asked = counts[rows], wanted[queries]
+        outside = asked - np.clip(asked, own.min(axis=0), own.max(axis=0))
+        near = np.einsum("ij,ij->i", outside, outside) <= reach
+        queries, asked = queries[near], asked[near]
         if not len(queries):
             continue
         spread = own.var(axis=0)
         axis = int(spread.argmax())
         if len(rows) <= LEAF_WORDS or not spread[axis]:
-            for part in np.array_split(queries, len(queries) * len(rows) // 1_000_000 + 1):
-                more = own[None] - wanted[part][:, None]
-                near = (np.maximum(more, 0).sum(axis=2) <= 1) & (np.maximum(-more, 0).sum(axis=2) <= removed)
-                found = np.nonzero(near)
-                yield part[found[0]], rows[found[1]]
+            squares = np.einsum("ij,ij->i", own, own)
+            step = max(PAIRS // len(rows), 1)
+            for first in range(0, len(queries), step):
+                part = asked[first:first + step]
+                distance = np.einsum("ij,ij->i", part, part)[:, None] + squares - 2 * (part @ own.T)
+                found = np.nonzero(distance <= reach)
+                yield queries[first + found[0]], rows[found[1]]
             continue
         middle = np.median(own[:, axis])
         lower = own[:, axis] <= middle if middle < own[:, axis].max() else own[:, axis] < middle
@@ -174,7 +174,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
             points, counts = letter_counts(own["word"].tolist(), length)
             for more, part in rows.groupby("longer"):
                 others, needed = letter_counts(part["word"].tolist(), length - int(more))
-                for i, j in tree_pairs(counts, needed, 1 - int(more)):
+                for i, j in tree_pairs(counts, needed, 2 - int(more)):
                     right = one_edit(others[i], points[j])
                     a, b = part.iloc[i[right]].reset_index(drop=True), own.iloc[j[right]].reset_index(drop=True)
                     once = (a["word"] < b["word"]) | a["moved"] | bool(more)

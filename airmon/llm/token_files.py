@@ -27,10 +27,12 @@ PACKED_BLOCKS = ("part int, start long, doc_ids array<long>, sizes array<long>,
 
 def blocks_of_ids(docs: DataFrame, tokenizer: str, end_id: int | None, bits: int) -> DataFrame:
     """Blocks of token ids in ascending order of ``doc_id``; ``start`` counts the ids before it in its part."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
+        # A worker process keeps the broadcast value, and in it the pieces that earlier tasks encoded.
+        encoder = shared.value.get("encoder") or PieceEncoder(shared.value["tokenizer"])
+        shared.value["encoder"] = encoder
         end = np.array([] if end_id is None else [end_id], np.uint32)
         part, start, held = 0, 0, 0
         doc_ids, sizes, ids = [], [], []

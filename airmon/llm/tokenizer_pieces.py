@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -72,29 +73,32 @@ class PieceEncoder:
     def __init__(self, description: str):
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True
-        self.characters = byte_characters()
+        self.characters = {byte: c for byte, c in byte_characters().items() if byte != 0x0A}
         self.forget()
 
     def forget(self) -> None:
         self.places: dict[str, int] = {}
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def encoded(self, piece: str) -> list[int]:
-        if WHOLE_PIECE.fullmatch(piece):
-            written = piece.encode().decode("latin-1").translate(self.characters)
-            return [token.id for token in self.tokenizer.model.tokenize(written)]
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+    def encoded(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece.  Only pieces that may be split further need the whole tokenizer."""
+        whole = [piece for piece in pieces if WHOLE_PIECE.fullmatch(piece)]
+        written = "\n".join(whole).encode().decode("latin-1").translate(self.characters).split("\n")
+        tokenize, encode = self.tokenizer.model.tokenize, self.tokenizer.encode
+        found = {piece: [token.id for token in tokenize(text)] for piece, text in zip(whole, written)}
+        return [found[piece] if piece in found else encode(piece, add_special_tokens=False).ids for piece in pieces]
 
     def places_of(self, pieces: list[str]) -> np.ndarray:
         """Where the ids of each distinct piece are kept; new pieces are encoded first."""
         if len(self.places) > REMEMBERED:
             self.forget()
         new = [piece for piece in pieces if piece not in self.places]
-        found = list(map(self.encoded, new))
-        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for own in found for i in own), np.uint32)])
-        ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        self.starts = np.concatenate([self.starts, ends])
+        if new:
+            found = self.encoded(new)
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            ends = self.starts[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            self.starts = np.concatenate([self.starts, ends])
         return np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
 
     def __call__(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +108,7 @@ class PieceEncoder:
         cuts = cut(chunk)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(chunk.data))
         pieces = pieces.dictionary_encode()
-        places = self.places_of(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
+        places = self.places_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())[pieces.indices.to_numpy()]
         sizes = self.starts[places + 1] - self.starts[places]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.starts[places] - ends[:-1], sizes) + np.arange(ends[-1])]
