@@ -9,9 +9,8 @@ particulate, no carbon count) is null, or raises in strict mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Registered parameters: code -> (name, k in ug/m3 per ppb, carbon count n).
 # k is None for particulates, which have no gas-phase factor; n is None where
@@ -94,15 +93,13 @@ def registered(code: Column) -> Column:
     return code.isin(list(REGISTRY))
 
 
-def registry_frame(spark: SparkSession) -> DataFrame:
-    """The registry as a small fixed-size table (21 rows)."""
-    schema = T.StructType([
-        T.StructField("parameter_code", T.IntegerType(), False),
-        T.StructField("name", T.StringType(), False),
-        T.StructField("k", T.DoubleType(), True),
-        T.StructField("n", T.DoubleType(), True),
-    ])
-    return spark.createDataFrame([(c, *v) for c, v in REGISTRY.items()], schema)
+#: ug/m3 of air in one ppb, and its mean molecular weight; a gas scales by its own weight.
+AIR_FACTOR, AIR_WEIGHT = 1.18535, 28.9652
+
+
+def factor_of_weight(molecular_weight: Column) -> Column:
+    """The factor k of a gas from its molecular weight."""
+    return AIR_FACTOR * molecular_weight / AIR_WEIGHT
 
 
 def normalize_unit(units: Column) -> Column:
@@ -165,34 +162,42 @@ _NEEDS_K = {
 }
 
 
-def convert(value: Column, units: Column, code: Column, to: str | None,
-            strict: bool = False) -> Column:
-    """``value`` in long-label ``units`` of parameter ``code`` converted to ``to``.
-
-    ``to=None`` keeps the value in its own unit.  The result is null where the
-    conversion is undefined: unknown or null unit, unregistered parameter, or a
-    factor the conversion needs is missing.  With ``strict=True`` those rows
-    raise an error instead; a null measurement is never an error.
-    """
-    v = nan_to_null(value.cast("double"))
-    if to is None:
-        return v
+def _conversion(value: Column, units: Column, k: Column, n: Column, known: Column, to: str) -> tuple[Column, Column]:
+    """Whether ``value`` can be converted with the factor ``k`` and carbon count ``n``, and the result."""
     unit = normalize_unit(units)
-    k = registry_k(code)
-    n = registry_n(code)
-    formulas = _formulas(to, v, k, n)
     expr = None
-    for short, formula in formulas.items():
+    for short, formula in _formulas(to, nan_to_null(value.cast("double")), k, n).items():
         expr = (F.when(unit == short, formula) if expr is None
                 else expr.when(unit == short, formula))
     needs_k = sorted(_NEEDS_K[to])
     defined = F.coalesce(
-        registered(code)
+        known
         & unit.isin(list(SHORT_UNITS))
         & (~unit.isin(needs_k) | k.isNotNull())
         & ((unit != "ppbC") | n.isNotNull()),
         F.lit(False),
     )
+    return defined, expr
+
+
+def convert_with(value: Column, units: Column, k: Column, n: Column, to: str) -> Column:
+    """As :func:`convert`, with the factor and carbon count from the caller's own columns."""
+    defined, expr = _conversion(value, units, k, n, F.lit(True), to)
+    return F.when(defined, expr)
+
+
+def convert(value: Column, units: Column, code: Column, to: str | None,
+            strict: bool = False) -> Column:
+    """``value`` in long-label ``units`` of parameter ``code`` converted to ``to``.
+
+    ``to=None`` keeps the value in its own unit.  The result is null where the
+    conversion is undefined: unknown or null unit, unregistered parameter, or a
+    factor the conversion needs is missing.  With ``strict=True`` those rows
+    raise an error instead; a null measurement is never an error.
+    """
+    if to is None:
+        return nan_to_null(value.cast("double"))
+    defined, expr = _conversion(value, units, registry_k(code), registry_n(code), registered(code), to)
     if strict:
         return F.when(defined, expr).otherwise(
             F.raise_error(F.format_string(

@@ -37,12 +37,16 @@ def site_mean_by(df: DataFrame, keys: list[str], value: str = "conv", out: str =
     return g.select(site_id_of_key().alias("site_id"), *keys, out)
 
 
-def amet_values(df: DataFrame, label: str, averaging: str, legacy_daily_end: bool = False) -> DataFrame:
-    """One row per exact position and interval; different sites at one position merge."""
-    g = mean_by(df, ["longitude", "latitude", "dateon"], out="value_ugm3")
+def amet_values(df: DataFrame, label: str, averaging: str, legacy_daily_end: bool = False,
+                by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per exact position and interval; different sites at one position merge.
+
+    Rows that differ in a column of ``by`` stay apart.
+    """
+    g = mean_by(df, [*by, "longitude", "latitude", "dateon"], out="value_ugm3")
     dateoff = intervals.interval_end(averaging, F.col("dateon"), legacy_daily_end)
     return g.select(
-        "longitude", "latitude", "dateon", dateoff.alias("dateoff"),
+        *by, "longitude", "latitude", "dateon", dateoff.alias("dateoff"),
         intervals.month_first_text(F.col("dateon")).alias("dateon_text"),
         intervals.month_first_text(dateoff).alias("dateoff_text"),
         F.lit(label).alias("poll"), F.lit("ug/m3").alias("units"), "value_ugm3",
@@ -52,10 +56,10 @@ def amet_values(df: DataFrame, label: str, averaging: str, legacy_daily_end: boo
 AMET_ORDER = ["dateon", "longitude", "latitude"]
 
 
-def locations(df: DataFrame) -> DataFrame:
-    """Distinct (site_id, longitude, latitude); null positions are their own row."""
-    pos = df.where(has_site()).select(*SITE_KEY_COLUMNS, "longitude", "latitude").distinct()
-    return pos.select(site_id_of_key().alias("site_id"), "longitude", "latitude")
+def locations(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (``by``, site_id, longitude, latitude); null positions are their own row."""
+    pos = df.where(has_site()).select(*by, *SITE_KEY_COLUMNS, "longitude", "latitude").distinct()
+    return pos.select(*by, site_id_of_key().alias("site_id"), "longitude", "latitude")
 
 
 def ext_sites(df: DataFrame, averaging: str, unit: str | None) -> DataFrame:
@@ -88,7 +92,8 @@ def stok(df: DataFrame) -> DataFrame:
     return site_mean_by(with_calendar(df), STOK_KEYS[1:])
 
 
-def _repaired_by_key(df: DataFrame) -> DataFrame:
+def site_positions(df: DataFrame) -> DataFrame:
+    """As :func:`repaired_positions`, by the numeric site key instead of the id."""
     pos = df.where(has_site() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull()) \
         .select(*SITE_KEY_COLUMNS, "longitude", "latitude").distinct()
     return pos.groupBy(*SITE_KEY_COLUMNS).agg(
@@ -100,7 +105,7 @@ def _repaired_by_key(df: DataFrame) -> DataFrame:
 
 def repaired_positions(df: DataFrame) -> DataFrame:
     """Per site, the greatest of its distinct non-null (longitude, latitude) pairs."""
-    return _repaired_by_key(df).select(site_id_of_key().alias("site_id"), "longitude",
+    return site_positions(df).select(site_id_of_key().alias("site_id"), "longitude",
                                        "latitude", "positions")
 
 
@@ -114,6 +119,6 @@ def stok_repaired(df: DataFrame) -> DataFrame:
     hour = ["year", "month", "day", "hour"]
     g = (with_calendar(df).where(has_site()).dropna(subset=hour)
          .groupBy(*SITE_KEY_COLUMNS, *hour).agg(F.avg("conv").alias("value")))
-    pos = _repaired_by_key(df).select(*SITE_KEY_COLUMNS, "longitude", "latitude")
+    pos = site_positions(df).select(*SITE_KEY_COLUMNS, "longitude", "latitude")
     return join_null_safe(g, pos, SITE_KEY_COLUMNS).select(
         site_id_of_key().alias("site_id"), *STOK_KEYS[1:], "value")

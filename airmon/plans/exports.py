@@ -22,8 +22,8 @@ from airmon.operators.ordering import row_numbers
 from airmon.operators.selection import in_counties, in_region, in_states
 from airmon.sinks import files
 from airmon.sources import observations, regions
-from airmon.sources.monitors import first_records, parse_records
-from airmon.tables import table
+from airmon.sources.monitors import PARSED_RECORDS_SQL, first_records, parse_records
+from airmon.tables import new_work_dir, stored, table
 
 SOURCE_TABLE = {"hourly": "hourly_readings", "daily": "daily_summaries"}
 
@@ -53,8 +53,12 @@ def selected(spark: SparkSession, root: str, averaging: str, parameter: object,
     raw = table(spark, root, SOURCE_TABLE[averaging]).where(F.col("parameter_code") == code)
     if year is not None:
         raw = raw.where(F.col("date_local").startswith(f"{int(year):04d}-"))
-    obs = observations.of(raw, averaging)
-    obs = in_counties(in_states(obs, states), counties)
+    return converted(in_counties(in_states(observations.of(raw, averaging), states), counties),
+                     averaging, to, strict)
+
+
+def converted(obs: DataFrame, averaging: str, to: str | None = "ug/m3", strict: bool = False) -> DataFrame:
+    """Observations with ``conv``, the value in unit ``to``, and ``dateon``, the interval's start."""
     return obs.select(
         "*",
         units.convert(F.col("value"), F.col("units_of_measure"), F.col("parameter_code"),
@@ -168,14 +172,14 @@ def ext_objective_export(spark: SparkSession, root: str, states=None, parameter:
                          year: int | None = None) -> DataFrame:
     """Hourly means per site, position, hour and monitor objective.
 
-    The objective table has one row per monitor; the join is left to adaptive
-    execution, which broadcasts it when its measured size is small.
+    The objectives, one row per monitor, are stored first, so the planner knows their size
+    and broadcasts them when they are small; the observations are then not shuffled.
     """
     check_unit(unit)
     obs = selected(spark, root, "hourly", parameter, states, None, unit, year=year)
     monitor = [*SITE_KEY_COLUMNS, "poc"]
-    objectives = first_objectives_by_key(spark, root, parameter).where(
-        F.col("monitor_objective").isNotNull()).select(*monitor, "monitor_objective")
+    objectives = stored(first_objectives_by_key(spark, root, parameter).where(
+        F.col("monitor_objective").isNotNull()).select(*monitor, "monitor_objective"), "objectives")
     joined = join_null_safe(obs.where(observations.has_site()), objectives, monitor,
                             null_safe=SITE_KEY_COLUMNS)
     return layouts.ext_objectives(joined)
@@ -205,6 +209,35 @@ def write_ext_export(df: DataFrame, path: str, label: str, kind: str = "site",
     files.write_ext(df, path, label, EXT_COLUMNS[kind] + [("value", label)], single_file)
 
 
+def registry_factors(registry: DataFrame) -> DataFrame:
+    """``parameter_code, label, k, n`` of a caller's registry: factor, or the one that its weight gives."""
+    return registry.select("parameter_code", "label",
+                           F.coalesce("factor", units.factor_of_weight(F.col("molecular_weight"))).alias("k"),
+                           F.when(F.col("carbons") != 0, F.col("carbons")).cast("double").alias("n"))
+
+
+def own_registry_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Hourly site means in ug/m3 of every parameter of the table ``own_registry``, converted with its factors.
+
+    One pass over the readings serves all parameters; others are not exported.  Each label and
+    year gets an EXT file of its own, ``{out_dir}/label=L/year=Y``; ``out_dir`` is a new
+    folder unless given.  A value without a factor or known unit is null.
+    """
+    registry = registry_factors(table(spark, root, "own_registry"))
+    obs = observations.hourly(table(spark, root, "hourly_readings")).where(observations.has_site())
+    rows = obs.join(registry, "parameter_code").select(
+        *SITE_KEY_COLUMNS, "parameter_code", "label",
+        intervals.hourly_start(F.col("date_local"), F.col("time_local")).alias("dateon"),
+        units.convert_with(F.col("value"), F.col("units_of_measure"), F.col("k"), F.col("n"), "ug/m3").alias("conv"))
+    keys = ["parameter_code", "dateon", "label"]
+    means = rows.dropna(subset=["dateon"]).groupBy(*SITE_KEY_COLUMNS, *keys).agg(F.avg("conv").alias("value"))
+    found = stored(means.select(site_id_of_key().alias("site_id"), *keys, "value"), "own-registry")
+    files.write_ext_by_label(
+        found.select("*", F.year("dateon").alias("year"), intervals.hourly_end(F.col("dateon")).alias("dateoff")),
+        out_dir or new_work_dir(spark, "own-registry-files"), EXT_COLUMNS["site"], by=("year",))
+    return found
+
+
 def region(spark: SparkSession, root: str, state: str | None, variant: str) -> DataFrame:
     lists = table(spark, root, "neighbor_lists")
     abbr = state or regions.default_state(lists, variant)
@@ -251,7 +284,7 @@ def write_stok_export(df: DataFrame, path: str, single_file: bool = False) -> No
 # DuckDB SQL stating what the export queries return with their default
 # parameters (all states and counties, SO2 labelled 'SO2', ug/m3).
 
-def _converted_rows_sql(table_name: str, measure: str, to: str = "ug/m3",
+def converted_rows_sql(table_name: str, measure: str, to: str = "ug/m3",
                         parameter: int = 42401) -> str:
     """Rows of one parameter with site id, codes, position, dates and converted value ``cv``."""
     from airmon.plans.profiles import (CONVERSION_CASES_SQL, REGISTRY_SQL, SITE_CODES_SQL,
@@ -272,7 +305,7 @@ _DAY_START = "TRY_CAST(date_local AS TIMESTAMP)"
 
 def _amet_sql(table_name: str, measure: str, start: str, length_minutes: int) -> str:
     return f"""
-WITH r AS ({_converted_rows_sql(table_name, measure)}),
+WITH r AS ({converted_rows_sql(table_name, measure)}),
 g AS (SELECT longitude, latitude, {start} AS dateon, avg(cv) AS value_ugm3
       FROM r WHERE longitude IS NOT NULL AND latitude IS NOT NULL AND {start} IS NOT NULL
       GROUP BY longitude, latitude, {start})
@@ -291,7 +324,7 @@ AMET_LEGACY_DAILY_EXPORT_SQL = _amet_sql("daily_summaries", "arithmetic_mean", _
 
 def _ext_site_sql(table_name: str, measure: str, start: str, length_minutes: int) -> str:
     return f"""
-WITH r AS ({_converted_rows_sql(table_name, measure)})
+WITH r AS ({converted_rows_sql(table_name, measure)})
 SELECT site_id, dateon, dateon + INTERVAL {length_minutes} MINUTE AS dateoff, value,
        'ug/m3' AS unit
 FROM (SELECT site_id, {start} AS dateon, avg(cv) AS value FROM r
@@ -303,7 +336,7 @@ EXT_SITE_EXPORT_SQL = _ext_site_sql("hourly_readings", "sample_measurement", _HO
 EXT_DAILY_SITE_EXPORT_SQL = _ext_site_sql("daily_summaries", "arithmetic_mean", _DAY_START, 1439)
 
 EXT_POC_EXPORT_SQL = f"""
-WITH r AS ({_converted_rows_sql("hourly_readings", "sample_measurement")})
+WITH r AS ({converted_rows_sql("hourly_readings", "sample_measurement")})
 SELECT site_id, longitude, latitude, {_HOUR_START} AS dateon, poc, avg(cv) AS value
 FROM r WHERE site_id IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
          AND {_HOUR_START} IS NOT NULL AND poc IS NOT NULL
@@ -317,11 +350,11 @@ FROM ({AMET_HOURLY_EXPORT_SQL})
 """
 
 EXT_OBJECTIVE_EXPORT_SQL = f"""
-WITH r AS ({_converted_rows_sql("hourly_readings", "sample_measurement")}),
+WITH r AS ({converted_rows_sql("hourly_readings", "sample_measurement")}),
 f AS (SELECT site_id, poc, monitor_objective FROM (
           SELECT *, row_number() OVER (PARTITION BY site_id, poc
                                        ORDER BY file_name, line_no, record_id) AS k
-          FROM (__PARSED_RECORDS__)
+          FROM ({PARSED_RECORDS_SQL})
           WHERE parameter_code = 42401 AND site_id IS NOT NULL AND poc IS NOT NULL)
       WHERE k = 1)
 SELECT r.site_id, r.longitude, r.latitude, {_HOUR_START} AS dateon, f.monitor_objective,
@@ -333,13 +366,6 @@ GROUP BY r.site_id, r.longitude, r.latitude, {_HOUR_START}, f.monitor_objective
 """
 
 
-def _ext_objective_sql() -> str:
-    from airmon.plans.monitors import PARSED_RECORDS_SQL
-    return EXT_OBJECTIVE_EXPORT_SQL.replace("__PARSED_RECORDS__", PARSED_RECORDS_SQL)
-
-
-EXT_OBJECTIVE_EXPORT_SQL = _ext_objective_sql()
-
 # The default region: the state of the first extended neighbour line and every
 # state on that line, as integer FIPS codes.
 _REGION_SQL = """
@@ -355,7 +381,7 @@ _REGION_SQL = """
 
 _STOK_ROWS_SQL = f"""
     SELECT site_id, longitude, latitude, {_HOUR_START} AS dateon, cv
-    FROM ({_converted_rows_sql("hourly_readings", "sample_measurement", parameter=44201)})
+    FROM ({converted_rows_sql("hourly_readings", "sample_measurement", parameter=44201)})
     WHERE site_id IS NOT NULL AND state_int IN ({_REGION_SQL})
 """
 
@@ -384,3 +410,22 @@ WHERE dateon IS NOT NULL
 GROUP BY r.site_id, pos.longitude, pos.latitude, year(dateon), month(dateon), day(dateon),
          hour(dateon)
 """
+
+_OWN_VALUE_SQL = "CASE WHEN isnan(sample_measurement) THEN NULL ELSE sample_measurement END"
+
+
+def _own_registry_sql() -> str:
+    from airmon.plans.profiles import CONVERSION_CASES_SQL, SITE_CODES_SQL, UNIT_CASE_SQL
+    return f"""
+WITH reg AS (SELECT parameter_code, label, nullif(carbons, 0) AS n,
+                    coalesce(factor, 1.18535::DOUBLE * molecular_weight / 28.9652::DOUBLE) AS k FROM own_registry),
+r AS (SELECT b.site_id, b.parameter_code, reg.label, {_HOUR_START} AS dateon, {UNIT_CASE_SQL} AS unit,
+             {_OWN_VALUE_SQL} AS v, reg.k, reg.n
+      FROM ({SITE_CODES_SQL.format(table="hourly_readings")}) b JOIN reg USING (parameter_code)
+      WHERE b.site_id IS NOT NULL)
+SELECT site_id, parameter_code, dateon, label, avg({CONVERSION_CASES_SQL["ug/m3"]}) AS value
+FROM r WHERE dateon IS NOT NULL GROUP BY site_id, parameter_code, dateon, label
+"""
+
+
+OWN_REGISTRY_EXPORT_SQL = _own_registry_sql()

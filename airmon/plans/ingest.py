@@ -15,14 +15,13 @@ the store exactly once.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airmon.plans.requests import archive_parts
-from airmon.sources import delimited
+from airmon.sources import delimited, loads
+from airmon.tables import stored
 
 SCAN_COLUMNS = ["site_id", "state_code", "county_code", "site_num", "parameter_code",
                 "parameter_name", "poc", "latitude", "longitude", "date_local", "time_local",
@@ -34,7 +33,9 @@ PARTITION_COLUMNS = ["averaging", "token", "year"]
 
 STORE_SCHEMA = T.StructType([
     T.StructField("archive", T.StringType()), T.StructField("member", T.StringType()),
-    T.StructField("site_id", T.StringType()), T.StructField("parameter_code", T.IntegerType()),
+    T.StructField("site_id", T.StringType()), T.StructField("state_code", T.IntegerType()),
+    T.StructField("county_code", T.IntegerType()), T.StructField("site_num", T.IntegerType()),
+    T.StructField("parameter_code", T.IntegerType()),
     T.StructField("poc", T.IntegerType()), T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()), T.StructField("date_local", T.DateType()),
     T.StructField("time_local", T.StringType()), T.StructField("value", T.DoubleType()),
@@ -43,10 +44,10 @@ STORE_SCHEMA = T.StructType([
     T.StructField("year", T.IntegerType()),
 ])
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("archive", T.StringType()), T.StructField("rows_loaded", T.LongType()),
-    T.StructField("loaded_at", T.TimestampType()),
-])
+
+def store_schema(by_folder: bool = False) -> T.StructType:
+    """The store's columns, with ``folder`` last if it keeps the archives' folders apart."""
+    return T.StructType([*STORE_SCHEMA, *[T.StructField("folder", T.StringType())] * by_folder])
 
 
 def scan_hourly(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -69,27 +70,49 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(store).select(*STORE_COLUMNS)
 
 
-def read_load_log(spark: SparkSession, log: str) -> DataFrame:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], LOG_SCHEMA)
-        raise
+def file_name(path: str) -> Column:
+    return F.element_at(F.split(path, "/"), -1)
 
 
-def pending_archives(spark: SparkSession, archives: str | list[str], log: str) -> DataFrame:
-    """Listed ZIP archives with a valid name and no recorded load.
+def load_archives(files: DataFrame, store: str, log: str, by_folder: bool = False,
+                  chunk_rows: int = delimited.CHUNK_ROWS) -> None:
+    """Load the archives of ``files`` that are not loaded yet into ``store``, and log them.
 
-    Only the file listing is scanned (no content), and the comparison with the
-    log is a join, so the decision costs one row per archive.
+    ``files`` has a ``path`` for each archive and may hold its bytes in ``content``.  Archives are
+    known by their file name; with ``by_folder`` by their whole path, and the store keeps each
+    folder's rows apart, so that archives of one name from several folders add up.  One whose
+    name does not state averaging, token and year cannot be placed in the store; it is logged
+    as failed.  Only names are read to find what is missing.
     """
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip") \
-        .option("recursiveFileLookup", "true").load(archives).select("path")
-    named = listing.select("path", F.element_at(F.split("path", "/"), -1).alias("archive"))
-    loaded = read_load_log(spark, log).select("archive").distinct()
-    return named.join(loaded, "archive", "left_anti") \
-        .where(F.col("archive").rlike(r"^(hourly|daily)_.+_[0-9]{4}\.zip$"))
+    spark = files.sparkSession
+    started_at = loads.now()
+    partitions = [*PARTITION_COLUMNS, "folder"] if by_folder else PARTITION_COLUMNS
+    listed = files.select("path", (F.col("path") if by_folder else file_name("path")).alias("archive_name"))
+    waiting = stored(loads.unloaded(listed, loads.read_log(spark, log)).select(
+        "path", "archive_name", *archive_parts(file_name("path"))), "waiting-archives")
+    loads.record(waiting.where("year IS NULL").select("archive_name").distinct(), log, "failed", started_at)
+    named = waiting.where("year IS NOT NULL")
+    loads.record(named.select("archive_name").distinct(), log, "running", started_at)
+    # A binary column travels to Python in large batches, so every task gets about one archive.
+    chosen = files.join(named.select("path"), "path", "left_semi")
+    chosen = chosen.repartition(max(named.count(), 1)) if "content" in files.columns else chosen
+    rows = delimited.typed_rows(delimited.zip_contents(chosen, chunk_rows)).drop("averaging").select(
+        "*", file_name("source").alias("archive"), F.regexp_extract("source", "^(.*)/[^/]*$", 1).alias("folder"),
+        *archive_parts(file_name("source")))
+    try:
+        rows.select(*[f.name for f in STORE_SCHEMA if f.name not in partitions], *partitions).write \
+            .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(store)
+    except Exception:
+        loads.record(named.select("archive_name").distinct(), log, "failed", started_at)
+        raise
+    placed = named.select("archive_name", file_name("path").alias("archive"), *PARTITION_COLUMNS,
+                          F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("folder")).select(
+        "archive_name", "archive", *partitions).distinct()
+    keys = ["archive", *partitions]
+    counts = spark.read.schema(store_schema(by_folder)).parquet(store).join(placed, keys).groupBy("archive_name").agg(
+        F.count(F.lit(1)).alias("rows_loaded"))
+    loads.record(placed.join(counts, "archive_name", "left").select(
+        "archive_name", F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded")), log, "ok", started_at)
 
 
 def archive_ingest(spark: SparkSession, archives: str | list[str], store: str, log: str,
@@ -98,20 +121,7 @@ def archive_ingest(spark: SparkSession, archives: str | list[str], store: str, l
 
     Returns the store after the job.  Running it again adds nothing.
     """
-    pending = pending_archives(spark, archives, log)
-    rows = delimited.typed_rows(delimited.zip_contents(pending, chunk_rows)) \
-        .withColumn("archive", F.element_at(F.split(F.col("source"), "/"), -1)) \
-        .drop("averaging").select("*", *archive_parts(F.col("archive")))
-    rows.select(*STORE_COLUMNS).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*PARTITION_COLUMNS).parquet(store)
-    stored = read_store(spark, store)
-    just_loaded = pending.select("archive", *archive_parts(F.col("archive")))
-    counts = stored.join(just_loaded, ["archive", *PARTITION_COLUMNS], "left_semi") \
-        .groupBy("archive").agg(F.count(F.lit(1)).alias("rows_loaded"))
-    counts = just_loaded.select("archive").join(counts, "archive", "left") \
-        .select("archive", F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded"))
-    loaded_at = datetime.now(timezone.utc).replace(tzinfo=None)
-    counts.select("archive", "rows_loaded", F.lit(loaded_at).cast("timestamp").alias("loaded_at")) \
-        .write.mode("append").parquet(log)
+    listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip") \
+        .option("recursiveFileLookup", "true").load(archives).select("path")
+    load_archives(listing, store, log, chunk_rows=chunk_rows)
     return read_store(spark, store)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airmon.functions.codes import SITE_KEY_COLUMNS, parameter_code
 from airmon.operators.joins import join_null_safe
 from airmon.plans.exports import first_objectives, first_objectives_by_key
 from airmon.sources import monitors, observations
-from airmon.tables import table
+from airmon.sources.monitors import FIELD_SQL, PARSED_RECORDS_SQL
+from airmon.tables import stored, table
 
 
 def scan_monitor_records(spark: SparkSession, root: str) -> DataFrame:
@@ -31,15 +34,14 @@ def first_objective_per_monitor(spark: SparkSession, root: str, parameter: objec
 def join_monitor_objective(spark: SparkSession, root: str, parameter: object = 42401) -> DataFrame:
     """One parameter's hourly rows with each monitor's first objective; row count unchanged.
 
-    The objective table holds one row per monitor; adaptive execution
-    broadcasts it when its measured size allows, otherwise the join shuffles
-    with skew splitting for a heavy site.
+    The objectives, one row per monitor, are stored first, so the planner knows their size and
+    broadcasts them when they are small; otherwise the join shuffles with skew splitting.
     """
     code = parameter_code(parameter)
     raw = table(spark, root, "hourly_readings").where(F.col("parameter_code") == code)
     obs = observations.hourly(raw, "sample_measurement")
     monitor = [*SITE_KEY_COLUMNS, "poc"]
-    first = first_objectives_by_key(spark, root, code).select(*monitor, "monitor_objective")
+    first = stored(first_objectives_by_key(spark, root, code).select(*monitor, "monitor_objective"), "objectives")
     return join_null_safe(obs, first, monitor, "left", null_safe=SITE_KEY_COLUMNS).select(
         "state_code", "county_code", "site_num", "parameter_code", "poc", "date_local",
         "time_local", "sample_measurement", "units_of_measure", "site_id", "monitor_objective")
@@ -59,8 +61,38 @@ def monitor_objective_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_monitor_objectives(df: DataFrame, path: str) -> None:
-    """Replace the stored objective table with ``df``."""
-    df.write.parquet(path)
+    """Make ``df`` the objective table that :func:`read_monitor_objectives` finds under ``path``.
+
+    Every refresh is a version of its own, so readers keep the previous table until the new
+    one is complete, and nothing is removed.
+    """
+    df.write.parquet(f"{path}/version={time.time_ns()}")
+
+
+def read_monitor_objectives(spark: SparkSession, path: str) -> DataFrame:
+    """The latest objective table written under ``path``."""
+    versions = spark.read.parquet(path)
+    latest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == latest).drop("version")
+
+
+def objective_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every objective record of a monitor with the period in which it applied.
+
+    A record applies until the day before a later one of the same monitor begins.  Records that
+    begin on the same day share their period; one without a valid date has none.  ``is_first``
+    marks the record that the exports use, the first in file order.
+    """
+    records = monitors.parse_records(table(spark, root, "monitor_records"), begin_date=True).where(
+        F.col("site_id").isNotNull() & F.col("parameter_code").isNotNull() & F.col("poc").isNotNull())
+    monitor = Window.partitionBy(*MONITOR)
+    day = F.datediff("begin_date", F.lit("1970-01-01").cast("date"))
+    later = F.min("begin_date").over(monitor.orderBy(day).rangeBetween(1, Window.unboundedFollowing))
+    place = F.struct("file_name", "line_no", "record_id")
+    return records.select(
+        "record_id", *MONITOR, "monitor_objective", "action_code", "begin_date",
+        F.when(F.col("begin_date").isNotNull(), F.date_sub(later, 1)).alias("end_date"),
+        (F.min(place).over(monitor) == place).alias("is_first"))
 
 
 def monitor_objective_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -112,35 +144,6 @@ WITH k AS (SELECT record_id, file_name, line_no, line, starts_with(line, '# ME|'
 SELECT *, row_number() OVER (ORDER BY file_name, line_no, record_id) AS position FROM k
 """
 
-# Field position of a named ME field: from the file's first '# ME|' header,
-# else the usual order '# ME|Action Code|State Code|County Code|Site ID|
-# Parameter|POC|Monitor Objective|...'.
-_FIELD_SQL = "p[coalesce(nullif(list_position(names, '{name}'), 0), {usual})]"
-
-PARSED_RECORDS_SQL = f"""
-WITH h AS (SELECT file_name, arg_min(line, line_no) AS hl FROM monitor_records
-           WHERE starts_with(line, '# ME|') GROUP BY file_name),
-hp AS (SELECT file_name, list_transform(string_split(hl, '|'), lambda x: trim(x)) AS names FROM h),
-r AS (SELECT m.record_id, m.file_name, m.line_no, string_split(m.line, '|') AS p, hp.names
-      FROM monitor_records m LEFT JOIN hp ON m.file_name = hp.file_name
-      WHERE starts_with(m.line, 'ME|')),
-f AS (SELECT record_id, file_name, line_no,
-             TRY_CAST(trim({_FIELD_SQL.format(name="State Code", usual=3)}) AS INTEGER) AS s,
-             TRY_CAST(trim({_FIELD_SQL.format(name="County Code", usual=4)}) AS INTEGER) AS c,
-             TRY_CAST(trim({_FIELD_SQL.format(name="Site ID", usual=5)}) AS INTEGER) AS n,
-             TRY_CAST(trim({_FIELD_SQL.format(name="Parameter", usual=6)}) AS INTEGER)
-                 AS parameter_code,
-             TRY_CAST(trim({_FIELD_SQL.format(name="POC", usual=7)}) AS INTEGER) AS poc,
-             nullif({_FIELD_SQL.format(name="Monitor Objective", usual=8)}, '') AS monitor_objective,
-             {_FIELD_SQL.format(name="Action Code", usual=2)} AS action_code
-      FROM r)
-SELECT record_id, file_name, line_no,
-       CASE WHEN s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
-            THEN printf('%02d%03d%04d', s, c, n) END AS site_id,
-       parameter_code, poc, monitor_objective, action_code
-FROM f
-"""
-
 PARSE_MONITOR_OBJECTIVES_SQL = f"""
 SELECT record_id, site_id, parameter_code, poc, monitor_objective, action_code
 FROM ({PARSED_RECORDS_SQL})
@@ -226,3 +229,22 @@ FROM h LEFT JOIN f ON h.site_id = f.site_id AND h.parameter_code = f.parameter_c
                    AND h.poc = f.poc
 WHERE f.site_id IS NULL OR f.monitor_objective IS NULL
 """
+
+_BEGIN_SQL = f"trim({FIELD_SQL.format(name='Begin Date', usual=10)})"
+OBJECTIVE_HISTORY_SQL = f"""
+WITH h AS (SELECT file_name, arg_min(line, line_no) AS hl FROM monitor_records
+           WHERE starts_with(line, '# ME|') GROUP BY file_name),
+b AS (SELECT record_id, {_BEGIN_SQL} AS t
+      FROM (SELECT m.record_id, string_split(m.line, '|') AS p,
+                   list_transform(string_split(h.hl, '|'), lambda x: trim(x)) AS names
+            FROM monitor_records m LEFT JOIN h USING (file_name) WHERE starts_with(m.line, 'ME|'))),
+r AS (SELECT p.*, CASE WHEN regexp_full_match(t, '[0-9]{{8}}')
+                       THEN TRY_CAST(t[1:4] || '-' || t[5:6] || '-' || t[7:8] AS DATE) END AS begin_date
+      FROM ({PARSED_RECORDS_SQL}) p JOIN b USING (record_id)
+      WHERE site_id IS NOT NULL AND parameter_code IS NOT NULL AND poc IS NOT NULL)
+SELECT record_id, site_id, parameter_code, poc, monitor_objective, action_code, begin_date,
+       (SELECT min(o.begin_date) - 1 FROM r o WHERE o.site_id = r.site_id AND o.poc = r.poc
+            AND o.parameter_code = r.parameter_code AND o.begin_date > r.begin_date) AS end_date,
+       row_number() OVER (PARTITION BY site_id, parameter_code, poc ORDER BY file_name, line_no, record_id) = 1 AS is_first
+FROM r
+"""

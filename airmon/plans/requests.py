@@ -15,7 +15,7 @@ from airmon.functions import intervals, units
 from airmon.functions.codes import SITE_KEY_COLUMNS, site_id_of_key
 from airmon.operators.joins import join_null_safe
 from airmon.sinks.files import EXACT_TEXT
-from airmon.sources import monitors, observations, regions
+from airmon.sources import loads, monitors, observations, regions
 from airmon.tables import new_work_dir, table
 
 # Pollutant groups and the token each group's archives are named by.
@@ -131,12 +131,14 @@ def catalog_missing_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Listed archives without a successful load, with their CSV members and load attempts."""
+    """Listed archives without a successful load, with their CSV members and load attempts.
+
+    The log is the one that :func:`airmon.plans.ingest.archive_ingest` writes.
+    """
     listing = table(spark, root, "archive_listing")
     log = table(spark, root, "ingest_log")
-    loaded = log.where(F.col("status") == "ok").select("archive_name").distinct()
     attempts = log.groupBy("archive_name").agg(F.count(F.lit(1)).alias("attempts"))
-    pending = listing.join(loaded, "archive_name", "left_anti").join(attempts, "archive_name", "left")
+    pending = loads.unloaded(listing, log).join(attempts, "archive_name", "left")
     return pending.select(
         "archive_name", "averaging", "token", "year",
         F.filter("members", lambda m: m.contains("csv")).alias("csv_members"),

@@ -323,9 +323,9 @@ HOURLY_TO_DAILY_ROLLUP_SQL = _rollup_sql()
 
 
 def _threshold_sql() -> str:
-    from airmon.plans.exports import _converted_rows_sql
+    from airmon.plans.exports import converted_rows_sql
     return f"""
-WITH r AS ({_converted_rows_sql("hourly_readings", "sample_measurement")}),
+WITH r AS ({converted_rows_sql("hourly_readings", "sample_measurement")}),
 h AS (SELECT site_id, date_local, time_local, avg(cv) AS v FROM r
       WHERE site_id IS NOT NULL GROUP BY site_id, date_local, time_local)
 SELECT site_id, date_local, CAST(count(CASE WHEN v > 200.0 THEN 1 END) AS INTEGER) AS exceed_hours,

@@ -29,37 +29,53 @@ def write_csv(df: DataFrame, path: str, header: bool, order_by: list[str] | None
      .csv(path))
 
 
-def write_amet(values: DataFrame, locations: DataFrame | None, values_path: str,
-               locations_path: str | None = None, single_file: bool = False) -> None:
-    """AMET value file (no header, ascending by time then position) and location file."""
-    _write_amet_values(values, values_path, single_file)
-    if locations is not None and locations_path is not None:
-        write_csv(locations.select("site_id", "longitude", "latitude"), locations_path,
-                  header=False, order_by=["site_id", "longitude", "latitude"],
-                  single_file=single_file)
+def _ordered(df: DataFrame, order: list[str], by: tuple[str, ...], single_file: bool) -> DataFrame:
+    return (df.repartition(1).sortWithinPartitions(*by, *order) if single_file else df.orderBy(*by, *order))
 
 
-def _write_amet_values(values: DataFrame, path: str, single_file: bool) -> None:
-    order = ["dateon", "longitude", "latitude"]
-    ordered = (values.repartition(1).sortWithinPartitions(*order) if single_file
-               else values.orderBy(*order))
-    ordered.select("longitude", "latitude", "dateon_text", "dateoff_text", "poll", "units",
-                   "value_ugm3", "qa").write.options(header=False, **EXACT_TEXT).csv(path)
+def write_amet(values: DataFrame, locations: DataFrame | None, values_path: str,
+               locations_path: str | None = None, single_file: bool = False, by: tuple[str, ...] = ()) -> None:
+    """AMET value file (no header, ascending by time then position) and location file.
+
+    Rows that differ in the columns ``by`` get files of their own, in folders named by them.
+    """
+    ordered = _ordered(values, ["dateon", "longitude", "latitude"], by, single_file)
+    ordered.select(*by, "longitude", "latitude", "dateon_text", "dateoff_text", "poll", "units",
+                   "value_ugm3", "qa").write.partitionBy(*by).options(header=False, **EXACT_TEXT).csv(values_path)
+    if locations is not None and locations_path is not None:
+        columns = ["site_id", "longitude", "latitude"]
+        _ordered(locations.select(*by, *columns), columns, by, single_file).write.partitionBy(*by).options(
+            header=False, **EXACT_TEXT).csv(locations_path)
 
 
 def write_ext(df: DataFrame, path: str, label: str, columns: list[tuple[str, str]],
-              single_file: bool = False) -> None:
+              single_file: bool = False, by: tuple[str, ...] = ()) -> None:
     """EXT file with a header; ``columns`` pairs each source column with its header name.
 
     The value column is named by the caller's label only here, in the last
     projection, so labels such as ``PM2.5`` never take part in column lookup.
+    Rows that differ in the columns ``by`` get files of their own, in folders named by them.
+    """
+    out = df.select(*by, *[F.col(src).alias(name) for src, name in columns])
+    _ordered(out, [name for src, name in columns if src != "value"], by, single_file).write.partitionBy(*by) \
+        .options(header=True, **EXACT_TEXT).option("timestampNTZFormat", NTZ_FORMAT).csv(path)
+
+
+def write_ext_by_label(df: DataFrame, path: str, columns: list[tuple[str, str]], by: tuple[str, ...]) -> None:
+    """An EXT file for each ``label`` and ``by``, in folders named by them, as sorted lines of text.
+
+    The header names the value column by the file's label, so it differs from file to file.
     """
-    keys = [src for src, _ in columns if src != "value"]
-    out = df.select(*[F.col(src).alias(name) for src, name in columns])
-    ordered = (out.repartition(1).sortWithinPartitions(*[name for src, name in columns if src in keys])
-               if single_file else out.orderBy(*[name for src, name in columns if src in keys]))
-    ordered.write.options(header=True, **EXACT_TEXT) \
-        .option("timestampNTZFormat", NTZ_FORMAT).csv(path)
+    folders = ["label", *by]
+    text = {"timestampNTZFormat": NTZ_FORMAT, **{k: str(v).lower() if isinstance(v, bool) else v for k, v in EXACT_TEXT.items()}}
+    keys = [name for name, _ in columns]
+    lines = df.select(*folders, *keys, F.lit(1).alias("_row"),
+                      F.to_csv(F.struct(*keys, "value"), text).alias("line"))
+    headers = df.select(*folders).distinct().select(
+        *folders, F.lit(0).alias("_row"), F.to_csv(F.struct(*(F.lit(name).alias(f"c{i}") for i, (_, name) in enumerate(columns)),
+                                                            F.col("label").alias("value")), text).alias("line"))
+    lines = lines.unionByName(headers, allowMissingColumns=True).orderBy(*folders, "_row", *keys)
+    lines.select(*folders, "line").write.partitionBy(*folders).text(path)
 
 
 def write_stok(df: DataFrame, path: str, single_file: bool = False) -> None:

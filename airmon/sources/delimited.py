@@ -15,7 +15,6 @@ member and chunk by chunk; members whose name lacks ``csv`` are skipped.
 from __future__ import annotations
 
 import io
-import os
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -124,10 +123,12 @@ def _read_csv_paths(batches: Iterator[pd.DataFrame], averaging: str | None,
                 yield from _chunks(stream, path, None, averaging, chunk_rows)
 
 
-def _read_zip_paths(batches: Iterator[pd.DataFrame], chunk_rows: int) -> Iterator[pd.DataFrame]:
+def _read_zips(batches: Iterator[pd.DataFrame], chunk_rows: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path in batch["path"]:
-            with _open(path) as stream, zipfile.ZipFile(stream) as archive:
+        contents = batch["content"] if "content" in batch else [None] * len(batch)
+        for path, content in zip(batch["path"], contents):
+            with (_open(path) if content is None else io.BytesIO(content)) as stream, \
+                    zipfile.ZipFile(stream) as archive:
                 for info in archive.infolist():
                     if info.is_dir() or "csv" not in info.filename:
                         continue
@@ -182,9 +183,12 @@ def raw_zip(spark: SparkSession, paths: str | list[str], chunk_rows: int = CHUNK
 
 
 def zip_contents(listing: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Raw text rows of the archives named in the ``path`` column of ``listing``."""
-    return listing.select("path").mapInPandas(lambda it: _read_zip_paths(it, chunk_rows),
-                                              RAW_SCHEMA)
+    """Raw text rows of the archives in ``listing``.
+
+    Their bytes are in its column ``content``, or in the files that ``path`` names.
+    """
+    columns = [c for c in ("path", "content") if c in listing.columns]
+    return listing.select(*columns).mapInPandas(lambda it: _read_zips(it, chunk_rows), RAW_SCHEMA)
 
 
 def read_zip(spark: SparkSession, paths: str | list[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -194,7 +198,3 @@ def read_zip(spark: SparkSession, paths: str | list[str], chunk_rows: int = CHUN
     """
     rows = typed_rows(raw_zip(spark, paths, chunk_rows))
     return rows.withColumn("archive", F.element_at(F.split(F.col("source"), "/"), -1))
-
-
-def archive_file_name(path: str) -> str:
-    return os.path.basename(urlparse(path).path or path)

@@ -20,7 +20,7 @@ ME_HEADER_PREFIX = "# ME|"
 
 # Field names of an ME header and their usual order, used for a file without a header.
 ME_FIELDS = ("Action Code", "State Code", "County Code", "Site ID", "Parameter", "POC",
-             "Monitor Objective")
+             "Monitor Objective", "Begin Date")
 USUAL_ORDER = ("# ME", "Action Code", "State Code", "County Code", "Site ID", "Parameter",
                "POC", "Monitor Objective", "Monitor Type", "Begin Date")
 
@@ -64,9 +64,16 @@ def _field(parts: Column, field: str) -> Column:
     return F.try_element_at(parts, pos)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def compact_date(text: Column) -> Column:
+    """A date written as ``yyyyMMdd``; null for any other text."""
+    text = F.trim(text)
+    parts = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when(text.rlike(r"^[0-9]{8}$"), parts.try_cast("date"))
+
+
+def parse_records(records: DataFrame, begin_date: bool = False) -> DataFrame:
     """Typed ME records: record_id, file order, site_id (and its key), parameter, POC,
-    objective, action."""
+    objective, action and, if asked for, the date on which the objective begins."""
     positions = header_positions(records)
     me = records.where(is_record(F.col("line"))).select(
         "record_id", "file_name", "line_no", F.split(F.col("line"), r"\|").alias("_parts"))
@@ -83,6 +90,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         int_code(_field(p, "POC")).alias("poc"),
         F.when(objective != "", objective).alias("monitor_objective"),
         _field(p, "Action Code").alias("action_code"),
+        *[compact_date(_field(p, "Begin Date")).alias("begin_date")] * begin_date,
     )
 
 
@@ -96,3 +104,36 @@ def first_records(parsed: DataFrame, keys: list[str]) -> DataFrame:
     return parsed.groupBy(*keys).agg(first.alias("_first"), F.count(F.lit(1)).alias("n_records")) \
         .select(*keys, F.col("_first.monitor_objective").alias("monitor_objective"),
                 F.col("_first.record_id").alias("record_id"), "n_records")
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what parse_records returns, for the queries that build on it.
+
+# Field position of a named ME field: from the file's first '# ME|' header,
+# else the usual order '# ME|Action Code|State Code|County Code|Site ID|
+# Parameter|POC|Monitor Objective|...'.
+FIELD_SQL = "p[coalesce(nullif(list_position(names, '{name}'), 0), {usual})]"
+
+PARSED_RECORDS_SQL = f"""
+WITH h AS (SELECT file_name, arg_min(line, line_no) AS hl FROM monitor_records
+           WHERE starts_with(line, '# ME|') GROUP BY file_name),
+hp AS (SELECT file_name, list_transform(string_split(hl, '|'), lambda x: trim(x)) AS names FROM h),
+r AS (SELECT m.record_id, m.file_name, m.line_no, string_split(m.line, '|') AS p, hp.names
+      FROM monitor_records m LEFT JOIN hp ON m.file_name = hp.file_name
+      WHERE starts_with(m.line, 'ME|')),
+f AS (SELECT record_id, file_name, line_no,
+             TRY_CAST(trim({FIELD_SQL.format(name="State Code", usual=3)}) AS INTEGER) AS s,
+             TRY_CAST(trim({FIELD_SQL.format(name="County Code", usual=4)}) AS INTEGER) AS c,
+             TRY_CAST(trim({FIELD_SQL.format(name="Site ID", usual=5)}) AS INTEGER) AS n,
+             TRY_CAST(trim({FIELD_SQL.format(name="Parameter", usual=6)}) AS INTEGER)
+                 AS parameter_code,
+             TRY_CAST(trim({FIELD_SQL.format(name="POC", usual=7)}) AS INTEGER) AS poc,
+             nullif({FIELD_SQL.format(name="Monitor Objective", usual=8)}, '') AS monitor_objective,
+             {FIELD_SQL.format(name="Action Code", usual=2)} AS action_code
+      FROM r)
+SELECT record_id, file_name, line_no,
+       CASE WHEN s IS NOT NULL AND c IS NOT NULL AND n IS NOT NULL
+            THEN printf('%02d%03d%04d', s, c, n) END AS site_id,
+       parameter_code, poc, monitor_objective, action_code
+FROM f
+"""

@@ -66,6 +66,18 @@ def of(df: DataFrame, averaging: str, *extra: str) -> DataFrame:
     raise ValueError(f"averaging must be 'hourly' or 'daily', not {averaging!r}")
 
 
+def from_store(rows: DataFrame, *extra: str) -> DataFrame:
+    """Rows of the observation store (:mod:`airmon.plans.ingest`) in the same form."""
+    s, c, n = F.col("state_code"), F.col("county_code"), F.col("site_num")
+    return rows.select(
+        "averaging", *(x.cast("string").alias(name) for x, name in
+                       ((s, "state_code"), (c, "county_code"), (n, "site_num"))),
+        s.alias("state_int"), c.alias("county_int"), n.alias("site_int"), site_id(s, c, n).alias("site_id"),
+        site_key(s, c, n).alias("site_key"), wide_site_id(s, c, n).alias("site_wide"),
+        "parameter_code", "poc", "latitude", "longitude", F.col("date_local").cast("string").alias("date_local"),
+        "time_local", "value", F.col("unit").alias("units_of_measure"), "archive", *extra)
+
+
 SCAN_COLUMNS = ["site_id", "state_code", "county_code", "site_num", "parameter_code",
                 "parameter_name", "poc", "latitude", "longitude", "date_local", "time_local",
                 "value", "unit"]

@@ -40,3 +40,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under :func:`shared_dir` for one run of a job."""
     base = shared_dir(spark)
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so the planner knows its true size.
+
+    The schema is stated, for a table without any row may leave no file to take it from.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

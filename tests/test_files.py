@@ -12,6 +12,7 @@ import zipfile
 import pytest
 
 from airmon.plans import ingest
+from airmon.sources import loads
 
 HOURLY_HEADER = ["State Code", "County Code", "Site Num", "Parameter Code", "POC", "Latitude",
                  "Longitude", "Parameter Name", "Date Local", "Time Local",
@@ -112,7 +113,7 @@ def test_archive_ingest_is_idempotent_and_restartable(spark, workdir):
     again = ingest.archive_ingest(spark, landing, store, log)
     assert again.count() == 5
     assert ingest.archive_ingest(spark, landing, store, log).count() == 5
-    logged = {r.archive: r.rows_loaded for r in ingest.read_load_log(spark, log).collect()}
+    logged = {r.archive_name: r.rows_loaded for r in loads.read_log(spark, log).where("status = 'ok'").collect()}
     assert logged == {"hourly_42401_2021.zip": 4, "hourly_SPEC_2022.zip": 1}
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airmon.plans import exports, monitors, profiles, quality, regions, requests, statistics
+from airmon.plans import exports, monitors, profiles, quality, regions, requests, standards, statistics, variogram
 from helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -79,6 +79,11 @@ CASES = [
     (statistics.rolling_mean_hours, statistics.ROLLING_MEAN_HOURS_SQL),
     (statistics.poc_pair_calibration, statistics.POC_PAIR_CALIBRATION_SQL),
     (statistics.fill_missing_from_collocated, statistics.FILL_MISSING_FROM_COLLOCATED_SQL),
+    (exports.own_registry_export, exports.OWN_REGISTRY_EXPORT_SQL),
+    (monitors.objective_history, monitors.OBJECTIVE_HISTORY_SQL),
+    (standards.ozone_design_values, standards.OZONE_DESIGN_VALUES_SQL),
+    (standards.aqi_daily_breakpoints, standards.AQI_DAILY_BREAKPOINTS_SQL),
+    (variogram.space_time_variogram, variogram.SPACE_TIME_VARIOGRAM_SQL),
 ]
 
 
