@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 from airmon.functions import intervals, units
 from airmon.functions.codes import (SITE_KEY_COLUMNS, int_code, site_id_from_text, site_id_of_key,
                                     site_key, wide_site_id)
-from airmon.tables import table
+from airmon.tables import stored, table
 
 
 def row_hash(df: DataFrame) -> Column:
@@ -42,29 +43,34 @@ def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Rows of ``df`` occurring more than once, with their number of ``copies``."""
     hashed = df.select("*", row_hash(df).alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") > 1).select("_h")
+    # Stored first, the repeated hashes are broadcast if they are few, and the rows stay where they are.
+    repeated = stored(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > 1).select("_h"), "repeated-hashes")
     candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
     return candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")) \
         .where(F.col("copies") > 1)
 
 
-def deduplicated(df: DataFrame) -> DataFrame:
-    """One copy of each distinct row, for writing the cleaned table."""
-    return df.dropDuplicates()
+def write_distinct_rows(spark: SparkSession, root: str, path: str) -> None:
+    """Write the hourly table with one copy of each row to the new folder ``path``."""
+    table(spark, root, "hourly_readings").dropDuplicates().write.parquet(path)
 
 
 REASONS = ("bad place code", "unregistered parameter", "unknown unit", "bad time", "missing value")
 
 
-def first_failure(df: DataFrame) -> "F.Column":
-    """The first check an hourly row fails, in the order of ``REASONS``; null when it passes."""
+def first_failure(df: DataFrame, averaging: str = "hourly") -> Column:
+    """The first check a row fails, in the order of ``REASONS``; null when it passes.
+
+    Daily summaries have no time of day, and their value is the day's mean.
+    """
     bad_place = (int_code("state_code").isNull() | int_code("county_code").isNull()
                  | int_code("site_num").isNull())
     unregistered = ~F.coalesce(units.registered(F.col("parameter_code")), F.lit(False))
     unknown = ~units.known_unit(F.col("units_of_measure"))
-    bad_time = intervals.hourly_start(F.col("date_local"), F.col("time_local")).isNull()
-    v = F.col("sample_measurement")
+    time_local = F.col("time_local") if averaging == "hourly" else None
+    bad_time = intervals.interval_start(averaging, F.col("date_local"), time_local).isNull()
+    v = F.col("sample_measurement" if averaging == "hourly" else "arithmetic_mean")
     missing = v.isNull() | F.isnan(v)
     return (F.when(bad_place, REASONS[0]).when(unregistered, REASONS[1])
             .when(unknown, REASONS[2]).when(bad_time, REASONS[3]).when(missing, REASONS[4]))
@@ -100,7 +106,7 @@ def write_quarantine(spark: SparkSession, root: str, clean_path: str,
 MERGE_KEYS = ["site_id", "parameter_code", "poc", "date_local", "time_local"]
 
 
-def revision_rank(value: "F.Column", changed: "F.Column") -> "F.Column":
+def revision_rank(value: Column, changed: Column) -> Column:
     """Sort key of a version: latest change date, then non-null value, then larger value."""
     return F.struct(intervals.local_date(changed).alias("changed"),
                     value.isNotNull().alias("has_value"), value.alias("value"))
@@ -167,14 +173,28 @@ def combine_merged(merged: DataFrame) -> DataFrame:
                 F.col("versions").cast("long").alias("versions"))
 
 
-def merge_into(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert new hourly rows into a stored merge result.
+def upsert_merged(merged: DataFrame, path: str) -> None:
+    """Merge ``merged`` (rows of :func:`merge_revisions`) into the table stored under ``path``.
 
-    Stored rows carry their version count; a key's winner is the greater of
-    the stored and the incoming winner, and the version counts add up.  The
-    winner rule is idempotent, so re-merging stored rows never changes values.
+    The table is kept by month, and only months with incoming rows are rewritten.  For each key
+    the greater version wins and the version counts add up.  A row that equals the stored
+    one is the same delivery again, so merging the table into itself changes nothing.
     """
-    return combine_merged(stored.unionByName(merge_versions(incoming)))
+    spark = merged.sparkSession
+    incoming = stored(merged.withColumn("month", F.substring("date_local", 1, 7)), "incoming-revisions")
+    if incoming.isEmpty():
+        return
+    try:
+        present = spark.read.schema(incoming.schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        present = incoming.limit(0)
+    changed = present.join(incoming.select("month").distinct(), "month", "left_semi").select(*incoming.columns)
+    result = combine_merged(changed.unionByName(incoming).distinct()).withColumn("month", F.substring("date_local", 1, 7))
+    # The result is complete before any month that it was read from is replaced.
+    stored(result, "merged-revisions").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("month").parquet(path)
 
 
 # ------------------------------------------------------------- reference SQL

@@ -1,23 +1,23 @@
 """Header-bound CSV files and zipped CSV archives.
 
 Spark's CSV reader binds columns by position, so files with different column
-orders would be mixed silently, and it cannot open ZIP archives.  Here the
-file listing is a Spark scan (``binaryFile`` with the content column pruned,
-so Spark packs files into partitions by size without reading them), and each
-task opens its files and parses them with pandas in chunks, binding every
-column by its header name.  Only the needed columns leave the task, as text;
-typing, site ids and NaN handling happen in Spark expressions afterwards.
-
-A ZIP archive cannot be split, so one archive is read by one task, member by
-member and chunk by chunk; members whose name lacks ``csv`` are skipped.
+orders would be mixed silently.  CSV files are therefore grouped by their header
+first, and each group is read under its own column names.
+
+Spark cannot open ZIP archives.  One archive is read by one task, member by member,
+with pandas in chunks that bind every column by its header name; members whose name
+lacks ``csv`` are skipped.  Only the needed columns leave the task, as text; typing,
+site ids and NaN handling happen in Spark expressions afterwards.
 """
 
 from __future__ import annotations
 
+import csv
 import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import urlparse
 
 import pandas as pd
@@ -115,12 +115,14 @@ def _chunks(stream, source: str, member: str | None, averaging: str | None,
         yield out.reset_index(drop=True).astype(object).where(out.notna(), None)
 
 
-def _read_csv_paths(batches: Iterator[pd.DataFrame], averaging: str | None,
-                    chunk_rows: int) -> Iterator[pd.DataFrame]:
+def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The column names in the first line of each file."""
     for batch in batches:
+        names = []
         for path in batch["path"]:
-            with _open(path) as stream:
-                yield from _chunks(stream, path, None, averaging, chunk_rows)
+            with _open(path) as stream, io.TextIOWrapper(stream, encoding="utf-8-sig", newline="") as text:
+                names.append(next(csv.reader(text), []))
+        yield pd.DataFrame({"path": batch["path"], "header": names})
 
 
 def _read_zips(batches: Iterator[pd.DataFrame], chunk_rows: int) -> Iterator[pd.DataFrame]:
@@ -161,21 +163,38 @@ def typed_rows(raw: DataFrame) -> DataFrame:
         "source", "member", "averaging", "line_no")
 
 
-def raw_csv(spark: SparkSession, paths: str | list[str], averaging: str,
-            chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    listing = _listing(spark, paths, "*.csv")
-    return listing.mapInPandas(lambda it: _read_csv_paths(it, averaging, chunk_rows), RAW_SCHEMA)
-
+def raw_csv(spark: SparkSession, paths: str | list[str], averaging: str) -> DataFrame:
+    """Raw text rows of CSV files.
 
-def read_csv(spark: SparkSession, paths: str | list[str], averaging: str,
-             chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    Files are grouped by header, of which a source has few, and each group is read by Spark's
+    own reader under its header's names, so large files are split over tasks.  A line break
+    inside a quoted field is not supported.
+    """
+    groups = _listing(spark, paths, "*.csv").mapInPandas(_headers, "path string, header array<string>").groupBy(
+        "header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    parts = [spark.createDataFrame([], RAW_SCHEMA)]
+    for header, files in groups:
+        missing = [SOURCE_COLUMNS[c] for c in REQUIRED[averaging] if SOURCE_COLUMNS[c] not in header]
+        if missing:
+            raise ValueError(f"{files[0]} lacks required columns {missing}")
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        rows = spark.read.schema(schema).options(header=True, escape='"').csv(files)
+        parts.append(rows.select(
+            F.col("_metadata.file_path").alias("source"), F.lit(None).cast("string").alias("member"),
+            F.lit(averaging).alias("averaging"), F.lit(None).cast("long").alias("line_no"),
+            *[(F.nullif(F.col(f"`{name}`"), F.lit("")) if name in header else F.lit(None).cast("string")).alias(c)
+              for c, name in SOURCE_COLUMNS.items()]))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def read_csv(spark: SparkSession, paths: str | list[str], averaging: str) -> DataFrame:
     """Typed rows of header-bound CSV files of one averaging period.
 
     A file that lacks a required column fails the job with its name.
     """
     if averaging not in REQUIRED:
         raise ValueError(f"averaging must be 'hourly' or 'daily', not {averaging!r}")
-    return typed_rows(raw_csv(spark, paths, averaging, chunk_rows))
+    return typed_rows(raw_csv(spark, paths, averaging))
 
 
 def raw_zip(spark: SparkSession, paths: str | list[str], chunk_rows: int = CHUNK_ROWS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs over incoming hourly readings.
+"""Streaming jobs over incoming hourly readings and daily summaries.
 
 Readings land as Parquet files in an incoming folder; each job reads that
 folder with Structured Streaming and keeps its progress in a checkpoint.
@@ -10,9 +10,7 @@ the partition written before the stop, so no row is lost or written twice.
 Jobs that maintain a result (means, alerts, merged revisions) store per-batch
 partial aggregates whose combination is associative (sums, counts, ``max``,
 ``min``), and the result is their combination; each micro-batch costs work in
-proportion to its own size, not to the size of the result.  Revision merging
-also folds the partials into a base table every few batches, so reading the
-merged table stays cheap.
+proportion to its own size, not to the size of the result.
 """
 
 from __future__ import annotations
@@ -34,7 +32,7 @@ ALERT_KEYS = ["site_id", "parameter_code", "poc", "units_of_measure"]
 
 def hourly_stream(spark: SparkSession, incoming: str, max_files_per_trigger: int | None = None,
                   schema=None) -> DataFrame:
-    """Streaming rows of the hourly Parquet files arriving in ``incoming``.
+    """Streaming rows of the Parquet files arriving in ``incoming``.
 
     The schema is taken from the files already there unless given.
     """
@@ -95,18 +93,41 @@ def stored_shape(rows: DataFrame) -> DataFrame:
         units.normalize_unit(F.col("units_of_measure")).alias("unit"), "archive")
 
 
+def stored_daily_shape(rows: DataFrame) -> DataFrame:
+    """Valid daily rows in the store's shape; rows of several standards or events stay apart."""
+    start = intervals.daily_start(F.col("date_local"))
+    return rows.select(
+        site_id_from_text().alias("site_id"), "parameter_code", "poc", "latitude", "longitude",
+        start.alias("dateon"), intervals.daily_end(start).alias("dateoff"), "sample_duration",
+        "pollutant_standard", "event_type", F.col("arithmetic_mean").alias("value"),
+        units.normalize_unit(F.col("units_of_measure")).alias("unit"), "archive")
+
+
+def _ingest(stream: DataFrame, averaging: str, shape: Callable[[DataFrame], DataFrame], store: str,
+            quarantine: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn("reason", quality.first_failure(batch, averaging)).persist()
+        write_batch(shape(tagged.where(F.col("reason").isNull())), batch_id, store)
+        write_batch(tagged.where(F.col("reason").isNotNull()), batch_id, quarantine)
+        tagged.unpersist()
+
+    return _run(stream, handle, checkpoint, available_now)
+
+
 def ingest_hourly(spark: SparkSession, incoming: str, store: str, quarantine: str,
                   checkpoint: str, available_now: bool = True,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append valid rows to ``store`` and failing rows, with their reason, to ``quarantine``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("reason", quality.first_failure(batch)).persist()
-        write_batch(stored_shape(tagged.where(F.col("reason").isNull())), batch_id, store)
-        write_batch(tagged.where(F.col("reason").isNotNull()), batch_id, quarantine)
-        tagged.unpersist()
+    return _ingest(hourly_stream(spark, incoming, max_files_per_trigger), "hourly", stored_shape,
+                   store, quarantine, checkpoint, available_now)
 
-    return _run(hourly_stream(spark, incoming, max_files_per_trigger), handle, checkpoint,
-                available_now)
+
+def ingest_daily(spark: SparkSession, incoming: str, store: str, quarantine: str,
+                 checkpoint: str, available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """As :func:`ingest_hourly`, for daily summaries."""
+    return _ingest(hourly_stream(spark, incoming, max_files_per_trigger), "daily", stored_daily_shape,
+                   store, quarantine, checkpoint, available_now)
 
 
 # --- site-hour means ----------------------------------------------------------------------
@@ -214,54 +235,20 @@ def unknown_unit_alerts(spark: SparkSession, alerts: str, partials: str) -> Data
 # --- revision merging ---------------------------------------------------------------------
 
 def merge_revisions_stream(spark: SparkSession, incoming: str, table: str, checkpoint: str,
-                           compact_every: int = 10, available_now: bool = True,
+                           available_now: bool = True,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert each micro-batch's revisions into the merged table at ``table``.
 
-    A batch is merged on its own (latest version per key, versions counted) and
-    stored as a delta; every ``compact_every`` batches the deltas are folded
-    into a new base at ``base-<batch_id>``, whose number is then recorded in
-    the base index.  A replayed compaction rewrites the same base.
+    A batch is merged on its own: latest version per key, versions counted.
+    :func:`merged_table` merges the batches when it is read.
     """
-    deltas = f"{table}/deltas"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quality.merge_versions(quality.revision_rows(batch)), batch_id, deltas)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            merged_table(spark, table, upto=batch_id).write.mode("overwrite") \
-                .parquet(f"{table}/base-{batch_id}")
-            spark.range(1).select(F.lit(batch_id).cast("long").alias("upto")) \
-                .write.mode("append").parquet(f"{table}/bases")
+        write_batch(quality.merge_versions(quality.revision_rows(batch)), batch_id, table)
 
     return _run(hourly_stream(spark, incoming, max_files_per_trigger), handle, checkpoint,
                 available_now)
 
 
-def _latest_base(spark: SparkSession, table: str, upto: int | None) -> int | None:
-    try:
-        index = spark.read.parquet(f"{table}/bases")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    if upto is not None:
-        index = index.where(F.col("upto") < upto)
-    row = index.agg(F.max("upto")).first()
-    return row[0] if row else None
-
-
-def merged_table(spark: SparkSession, table: str, upto: int | None = None) -> DataFrame:
-    """The merged revisions: the latest base combined with the deltas written after it.
-
-    ``upto`` limits the view to batches up to and including that batch.
-    """
-    base_upto = _latest_base(spark, table, upto)
-    parts = spark.read.parquet(f"{table}/deltas")
-    if upto is not None:
-        parts = parts.where(F.col("batch_id") <= upto)
-    if base_upto is not None:
-        parts = parts.where(F.col("batch_id") > base_upto).drop("batch_id") \
-            .unionByName(spark.read.parquet(f"{table}/base-{base_upto}"))
-    else:
-        parts = parts.drop("batch_id")
-    return quality.combine_merged(parts)
+def merged_table(spark: SparkSession, table: str) -> DataFrame:
+    """The latest version of each monitor-hour over all batches."""
+    return quality.combine_merged(read_batches(spark, table))
