@@ -20,9 +20,8 @@ def normal_words(text: Column) -> Column:
 
 
 def bigrams(words: Column) -> Column:
-    """The distinct pairs of neighbouring words."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat_ws(" ", a, b))
+    """The distinct pairs of neighbouring words, by their 64-bit hashes."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.xxhash64(a, b))
     return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
 
@@ -84,12 +83,13 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str | Sequence[str]
     ratio = min_dice / (2 - min_dice)
     texts = sorted({(name, text) for name, own in (templates or license_texts()).items()
                     for text in ([own] if isinstance(own, str) else own)})
-    sets = F.transform(F.array(*(F.lit(text) for _, text in texts)), lambda text: bigrams(normal_words(text)))
-    sets = docs.sparkSession.range(1).select(sets.alias("sets")).first()["sets"]
-    known = sorted({(name, tuple(pairs)) for (name, _), pairs in zip(texts, sets) if pairs})
+    words = F.transform(F.array(*(F.lit(text) for _, text in texts)), normal_words)
+    found = docs.sparkSession.range(1).select(words.alias("words")).select("words", F.transform("words", bigrams).alias("sets")).first()
+    known = sorted({(name, tuple(pairs)) for (name, _), pairs in zip(texts, found["sets"]) if pairs})
     sizes = [len(pairs) for _, pairs in known]
     low, high = min(sizes) * ratio, max(sizes) / ratio
-    cues = cue_words([list(pairs) for _, pairs in known if len(pairs) <= LONG_PAIRS], ratio)
+    spelled = [sorted({f"{a} {b}" for a, b in zip(own, own[1:])}) for own in found["words"]]
+    cues = cue_words([pairs for pairs in spelled if 0 < len(pairs) <= LONG_PAIRS], ratio)
     long = min((n for n in sizes if n > LONG_PAIRS), default=None)
 
     def possible(text: Column) -> Column:
@@ -112,9 +112,17 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str | Sequence[str]
         return F.struct(F.when(fits, 2 * common / (size + other)).otherwise(0.0).alias("dice"),
                         template["license"].alias("license"))
 
-    listed = F.array(*(F.struct(F.lit(name).alias("license"), F.split(F.lit("\n".join(pairs)), "\n").alias("pairs"))
-                       for name, pairs in known))
-    best = F.reduce(F.transform(listed, dice), F.struct(F.lit(0.0).alias("dice"), F.lit("").alias("license")),
-                    lambda a, b: F.when(b["dice"] > a["dice"], b).otherwise(a))
+    def best_of(templates: list[tuple[str, tuple[int, ...]]]) -> Column:
+        listed = F.array(*(F.struct(F.lit(name).alias("license"),
+                                    F.split(F.lit(",".join(map(str, pairs))), ",").cast("array<bigint>").alias("pairs"))
+                           for name, pairs in templates))
+        return F.reduce(F.transform(listed, dice), F.struct(F.lit(0.0).alias("dice"), F.lit("").alias("license")),
+                        lambda a, b: F.when(b["dice"] > a["dice"], b).otherwise(a))
+
+    # Passages too long for the many short templates are compared with the few long ones alone.
+    short = [n for n in sizes if n <= LONG_PAIRS]
+    best = best_of(known)
+    if short and long is not None:
+        best = F.when(F.size("pairs") > max(short) / ratio, best_of([t for t in known if len(t[1]) > LONG_PAIRS])).otherwise(best)
     return (computed(found.where(F.size("pairs").between(low, high)), "best", best)
             .where(F.col("best.dice") >= min_dice).select("doc_id", "line", "best.license", "best.dice"))

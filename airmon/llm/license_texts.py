@@ -48,11 +48,14 @@ INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHA
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
 WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
 PERFORMANCE OF THIS SOFTWARE."""
-BSD_TWO = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
-list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:"""
+BSD_SOURCE = """1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer."""
+BSD_BINARY = """2. Redistributions in binary form must reproduce the above copyright
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution."""
+BSD_TWO = f"{BSD_GRANT} {BSD_SOURCE} {BSD_BINARY}"
 BSD_THIRD = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
 promote products derived from this software without specific prior written permission."""
 BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
@@ -94,7 +97,8 @@ def license_texts() -> dict[str, list[str]]:
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."]
     texts["MIT"] += [MIT_GRANT, f"{MIT_GRANT} {MIT_REST}"]
     texts["ISC"] += [ISC_GRANT, f"{ISC_GRANT} {ISC_REST}"]
-    texts["BSD-2-Clause"] += [BSD_TWO, f"{BSD_TWO} {BSD_REST}"]
+    # Blank lines between them make each part a paragraph of its own.
+    texts["BSD-2-Clause"] += [BSD_GRANT, BSD_SOURCE, BSD_BINARY, BSD_REST, BSD_TWO, f"{BSD_TWO} {BSD_REST}"]
     texts["BSD-3-Clause"] += [BSD_THIRD, f"{BSD_TWO} {BSD_THIRD}", f"{BSD_TWO} {BSD_THIRD} {BSD_REST}"]
     texts["Apache-2.0"] += [APACHE_HEADER, f"{APACHE_HEADER} {APACHE_REST}"]
     for name, (what, called, number) in GNU.items():

@@ -8,6 +8,7 @@ gives the hash of any byte or word range in constant time.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 1 << 17
+LONG_WORD = 64
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -112,6 +114,11 @@ def split_words(chunk: Chunk, separator: np.ndarray, values: np.ndarray) -> Word
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     hashes = RangeHash(values[chunk.data])(start, end)
+    # Prefix hashes of some long words of two repeated letters are equal, so long words get a digest.
+    same_case = values[ord("A")] == values[ord("a")]
+    for i in np.flatnonzero(end - start > LONG_WORD).tolist():
+        word = chunk.data[start[i]:end[i]].tobytes()
+        hashes[i] = int.from_bytes(blake2b(word.lower() if same_case else word, digest_size=8).digest(), "little")
     return Words(start, end, hashes, np.searchsorted(start, chunk.bounds))
 
 

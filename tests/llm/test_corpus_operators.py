@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from airmon.llm import (byte_bpe, byte_repeats, decontaminate, license_scan, license_texts, line_dedup, near_duplicates,
-                        personal_data, quality, vector_search, word_repeats)
+                        personal_data, quality, queries, vector_search, word_repeats)
 
 PASSAGE = " ".join(f"w{i}" for i in range(40))
 LINE = "A line that many of these documents share"
@@ -245,3 +245,29 @@ def test_exact_top_matches(spark):
                                       license_scan.license_notices, personal_data.personal_data])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_long_words_of_two_letters_differ(spark, workdir):
+    """Words whose polynomial hashes are equal: each half repeats the other with its letters swapped."""
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    spark.createDataFrame([(1, f"{word} " * 20), (2, f"{other} " * 20), (3, f"{word.upper()} " * 20)],
+                          "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([("x", word)], "item_id string, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    ids = lambda rows, column: {r.doc_id: r[column] for r in rows.collect()}
+    assert ids(queries.near_duplicate_groups(spark, workdir), "component_id") == {1: 1, 2: 2, 3: 1}
+    assert ids(queries.benchmark_contamination(spark, workdir), "n_hit") == {1: 20, 2: 0, 3: 20}
+    assert ids(queries.repeated_word_removal(spark, workdir), "n_removed") == {1: 0, 2: 0, 3: 0}
+
+
+def test_license_header_of_a_source_file(spark):
+    """The two-clause notice as C files carry it, with blank comment lines between its parts."""
+    parts = [license_texts.BSD_GRANT, license_texts.BSD_SOURCE, license_texts.BSD_BINARY, license_texts.BSD_REST]
+    lines = ["/*", " * Copyright (c) 2020, A Name"]
+    for part in parts:
+        lines += [" *", *(f" * {line}" for line in part.split("\n"))]
+    source = "\n".join([*lines, " */", "#include <stdio.h>", "int main(void) { return puts(\"text\"); }"])
+    found = license_scan.license_notices(spark.createDataFrame([(1, source)], "doc_id long, text string")).collect()
+    assert {r.license for r in found} == {"BSD-2-Clause"} and len(found) >= len(parts)
