@@ -72,7 +72,9 @@ def test_repeated_words(docs, rows):
     assert any(n for _, n, _ in want.values())
 
 
-def test_near_duplicates(docs, rows):
+@pytest.mark.parametrize("block_sets", [2000, 5])
+def test_near_duplicates(docs, rows, monkeypatch, block_sets):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", block_sets)
     sets = {}
     for i, text in by_id(rows).items():
         own = re.findall(r"[^\x20\x09-\x0D]+", text.replace("A", "a").replace("L", "l"))
@@ -271,3 +273,11 @@ def test_license_header_of_a_source_file(spark):
     source = "\n".join([*lines, " */", "#include <stdio.h>", "int main(void) { return puts(\"text\"); }"])
     found = license_scan.license_notices(spark.createDataFrame([(1, source)], "doc_id long, text string")).collect()
     assert {r.license for r in found} == {"BSD-2-Clause"} and len(found) >= len(parts)
+
+
+def test_many_short_pages_of_one_template(spark):
+    """More sets than fit one comparison, each similar to all others."""
+    pages = spark.range(12_000).selectExpr("id AS doc_id", "concat('this is the short page made for item number two of the "
+                                           "long list that our shop sells today as of now for ', id) AS text")
+    found = near_duplicates.near_duplicates(pages)
+    assert found.where("component_id = 0 AND n_shingles = 20").count() == 12_000
