@@ -244,29 +244,29 @@ def region(spark: SparkSession, root: str, state: str | None, variant: str) -> D
     return regions.region_codes(lists, table(spark, root, "state_codes"), abbr, variant)
 
 
-def _stok_rows(spark, root, state, variant, parameter, unit):
+def _stok_rows(spark, root, state, variant, parameter, unit, year=None):
     check_unit(unit)
     regions.check_variant(variant)
-    obs = selected(spark, root, "hourly", parameter, None, None, unit)
+    obs = selected(spark, root, "hourly", parameter, None, None, unit, year=year)
     obs = obs.where(observations.has_site())
     return in_region(obs, region(spark, root, state, variant))
 
 
 def stok_regional_export(spark: SparkSession, root: str, state: str | None = None,
                          variant: str = "extended", parameter: object = 44201,
-                         unit: str = "ug/m3") -> DataFrame:
+                         unit: str = "ug/m3", year: int | None = None) -> DataFrame:
     """Hourly means per site, exact position and calendar hour in a state and its neighbours.
 
     ``state`` defaults to the first state listed in ``variant``.
     """
-    return layouts.stok(_stok_rows(spark, root, state, variant, parameter, unit))
+    return layouts.stok(_stok_rows(spark, root, state, variant, parameter, unit, year))
 
 
 def stok_repaired_export(spark: SparkSession, root: str, state: str | None = None,
                          variant: str = "extended", parameter: object = 44201,
-                         unit: str = "ug/m3") -> DataFrame:
+                         unit: str = "ug/m3", year: int | None = None) -> DataFrame:
     """The regional STOK layout with one repaired position per site."""
-    return layouts.stok_repaired(_stok_rows(spark, root, state, variant, parameter, unit))
+    return layouts.stok_repaired(_stok_rows(spark, root, state, variant, parameter, unit, year))
 
 
 def moved_sites(spark: SparkSession, root: str, state: str | None = None,
