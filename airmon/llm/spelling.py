@@ -17,8 +17,8 @@ from airmon.tables import shared_dir
 #: Letters share this many counters, by code point; one edit changes two of them at most.
 COUNTERS = 32
 #: Words of one length in one task; a length with more is split by the first levels of its tree.
-BOX_WORDS = 20_000
-LEAF_WORDS = 128
+BOX_WORDS = 40_000
+LEAF_WORDS = 64
 #: Pairs compared at once; for more, the matrix product would start threads of its own.
 PAIRS = 8192
 #: Words counted in a task before they are passed on.
@@ -54,11 +54,14 @@ def word_counts(docs: DataFrame, pattern: str, change: Callable[[int, list[str]]
     return found.where(F.char_length("word") >= min_length).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def letter_counts(words: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of words of one length, and how often each counter's letters occur in them."""
+def letter_counts(words: list[str], length: int, halves: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of words of one length, and their letter counts, over all or for each half apart."""
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length)
-    rows = np.repeat(np.arange(len(words)), length)
-    counts = np.bincount(rows * COUNTERS + points.ravel() % COUNTERS, minlength=len(words) * COUNTERS)
+    place = points % COUNTERS
+    if halves:
+        place = points % (COUNTERS // 2) + np.where(np.arange(length) < length // 2, 0, COUNTERS // 2).astype(np.uint32)
+    rows = np.repeat(np.arange(len(words)) * COUNTERS, length)
+    counts = np.bincount(rows + place.ravel(), minlength=len(words) * COUNTERS)
     # Squares of longer words would not be exact in 32 bits.
     return points, counts.reshape(-1, COUNTERS).astype(np.float32 if length < 4000 else np.float64)
 
@@ -67,33 +70,41 @@ def tree_pairs(counts: np.ndarray, wanted: np.ndarray, reach: int) -> Iterator[t
     """Pairs of rows of ``wanted`` and ``counts`` that one edit may lead from and to.
 
     A k-d tree over ``counts`` halves the rows by the counter that varies most.  All wanted
-    rows go down together, each only into boxes within ``reach``.  An inserted letter changes
-    one counter by one, a replaced one two at most, so the squared distance of counts that
-    an edit leads to equals their L1 distance, and is cheaper to find.
+    rows go down together, each only into boxes within ``reach``, for which every split adds
+    the distance along its counter.  An edit changes a counter by one, an inserted letter one
+    of them and a replaced one two at most, so squared distances equal L1 distances where
+    they matter, and a matrix product finds them.
     """
-    todo = [(np.arange(len(counts)), np.arange(len(wanted)))]
+    columns = np.ascontiguousarray(wanted.T)
+    todo = [(np.arange(len(counts)), np.arange(len(wanted)), np.zeros(len(wanted), np.float32))]
     while todo:
-        rows, queries = todo.pop()
-        own, asked = counts[rows], wanted[queries]
-        outside = asked - np.clip(asked, own.min(axis=0), own.max(axis=0))
-        near = np.einsum("ij,ij->i", outside, outside) <= reach
-        queries, asked = queries[near], asked[near]
+        rows, queries, away = todo.pop()
         if not len(queries):
             continue
+        own = counts[rows]
         spread = own.var(axis=0)
         axis = int(spread.argmax())
-        if len(rows) <= LEAF_WORDS or not spread[axis]:
-            squares = np.einsum("ij,ij->i", own, own)
-            step = max(PAIRS // len(rows), 1)
-            for first in range(0, len(queries), step):
-                part = asked[first:first + step]
-                distance = np.einsum("ij,ij->i", part, part)[:, None] + squares - 2 * (part @ own.T)
-                found = np.nonzero(distance <= reach)
-                yield queries[first + found[0]], rows[found[1]]
+        if len(rows) > LEAF_WORDS and spread[axis]:
+            values, asked = own[:, axis], columns[axis][queries]
+            middle = np.median(values)
+            lower = values <= middle if middle < values.max() else values < middle
+            for part, gap in ((lower, asked - values[lower].max()), (~lower, values[~lower].min() - asked)):
+                # A second split along one counter adds at least four, more than any reach.
+                further = away + np.maximum(gap, 0) ** 2
+                near = further <= reach
+                todo.append((rows[part], queries[near], further[near]))
             continue
-        middle = np.median(own[:, axis])
-        lower = own[:, axis] <= middle if middle < own[:, axis].max() else own[:, axis] < middle
-        todo += [(rows[lower], queries), (rows[~lower], queries)]
+        asked = wanted[queries]
+        outside = asked - np.clip(asked, own.min(axis=0), own.max(axis=0))
+        near = np.einsum("ij,ij->i", outside, outside) <= reach
+        queries, asked = queries[near], asked[near]
+        squares = np.einsum("ij,ij->i", own, own)
+        step = max(PAIRS // len(rows), 1)
+        for first in range(0, len(queries), step):
+            part = asked[first:first + step]
+            distance = np.einsum("ij,ij->i", part, part)[:, None] + squares - 2 * (part @ own.T)
+            found = np.nonzero(distance <= reach)
+            yield queries[first + found[0]], rows[found[1]]
 
 
 def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -171,9 +182,10 @@ def near_pairs(words: DataFrame) -> DataFrame:
         own = rows[rows["longer"].isna()]
         if len(own):
             length = int(key[0])
-            points, counts = letter_counts(own["word"].tolist(), length)
             for more, part in rows.groupby("longer"):
-                others, needed = letter_counts(part["word"].tolist(), length - int(more))
+                # A replaced letter stays in its half; an inserted one would move others.
+                points, counts = letter_counts(own["word"].tolist(), length, not more)
+                others, needed = letter_counts(part["word"].tolist(), length - int(more), not more)
                 for i, j in tree_pairs(counts, needed, 2 - int(more)):
                     right = one_edit(others[i], points[j])
                     a, b = part.iloc[i[right]].reset_index(drop=True), own.iloc[j[right]].reset_index(drop=True)
