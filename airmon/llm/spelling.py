@@ -186,11 +186,14 @@ def near_pairs(words: DataFrame) -> DataFrame:
                 # A replaced letter stays in its half; an inserted one would move others.
                 points, counts = letter_counts(own["word"].tolist(), length, not more)
                 others, needed = letter_counts(part["word"].tolist(), length - int(more), not more)
+                pairs = [np.empty((2, 0), np.int64)]
                 for i, j in tree_pairs(counts, needed, 2 - int(more)):
                     right = one_edit(others[i], points[j])
-                    a, b = part.iloc[i[right]].reset_index(drop=True), own.iloc[j[right]].reset_index(drop=True)
-                    once = (a["word"] < b["word"]) | a["moved"] | bool(more)
-                    found.append(pd.DataFrame({"a": a["word"], "a_n": a["n"], "b": b["word"], "b_n": b["n"]})[once])
+                    pairs.append(np.stack([i[right], j[right]]))
+                i, j = np.concatenate(pairs, axis=1)
+                a, b = part.iloc[i].reset_index(drop=True), own.iloc[j].reset_index(drop=True)
+                once = (a["word"] < b["word"]) | a["moved"] | bool(more)
+                found.append(pd.DataFrame({"a": a["word"], "a_n": a["n"], "b": b["word"], "b_n": b["n"]})[once])
         return pd.concat(found).astype({"a": object, "b": object})
 
     rows = searched_boxes(same, 0).union(searched_boxes(longer, 1)).union(stored)
