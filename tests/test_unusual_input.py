@@ -34,7 +34,9 @@ def test_a_field_that_the_header_lacks_is_null(spark):
 
 def test_csv_text_reads_back_unchanged(spark, workdir):
     text = ' a "quoted", objective '
-    write_csv(spark.createDataFrame([(1, text)], "n int, objective string"), f"{workdir}/out", header=True)
+    # One file, as an empty partition would write a file with the header alone.
+    write_csv(spark.createDataFrame([(1, text)], "n int, objective string"), f"{workdir}/out", header=True,
+              single_file=True)
     part = next(f for f in os.listdir(f"{workdir}/out") if f.endswith(".csv"))
     assert pd.read_csv(f"{workdir}/out/{part}").objective[0] == text
 
