@@ -112,6 +112,12 @@ def revision_rank(value: Column, changed: Column) -> Column:
                     value.isNotNull().alias("has_value"), value.alias("value"))
 
 
+def version() -> Column:
+    """A delivered reading as a value whose maximum is the version that counts."""
+    return F.struct(revision_rank(F.col("value"), F.col("date_of_last_change")).alias("rank"),
+                    F.col("units_of_measure"), F.col("date_of_last_change"))
+
+
 def merge_versions(rows: DataFrame, keys: list[str] = MERGE_KEYS) -> DataFrame:
     """Latest version per monitor-hour, by ``max`` over a version struct, with version counts.
 
@@ -119,10 +125,7 @@ def merge_versions(rows: DataFrame, keys: list[str] = MERGE_KEYS) -> DataFrame:
     monitor-hour with many versions never has to be sorted in one place.
     ``keys`` name the monitor-hour (by default with the site id as text).
     """
-    v = F.col("value")
-    version = F.struct(revision_rank(v, F.col("date_of_last_change")).alias("rank"),
-                       F.col("units_of_measure"), F.col("date_of_last_change"))
-    return rows.groupBy(*keys).agg(F.max(version).alias("_w"),
+    return rows.groupBy(*keys).agg(F.max(version()).alias("_w"),
                                    F.count(F.lit(1)).alias("versions")) \
         .select(*keys, F.col("_w.rank.value").alias("value"),
                 F.col("_w.units_of_measure").alias("units_of_measure"),
@@ -138,20 +141,27 @@ def revision_rows(raw: DataFrame) -> DataFrame:
         .where(F.col("site_id").isNotNull())
 
 
-def merge_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """One row per monitor-hour: the most recently changed reading and its version count.
+#: A monitor-hour by its numeric site key.
+READING_KEYS = [*SITE_KEY_COLUMNS, *MERGE_KEYS[1:]]
 
-    The grouping runs on the numeric site key; the id text is printed once
-    per merged row.
-    """
-    raw = table(spark, root, "hourly_readings")
+
+def keyed_readings(raw: DataFrame) -> DataFrame:
+    """Hourly rows as :func:`revision_rows`, but with the numeric site key instead of the id."""
     s, c, n = int_code("state_code"), int_code("county_code"), int_code("site_num")
     v = F.col("sample_measurement")
-    rows = raw.where(s.isNotNull() & c.isNotNull() & n.isNotNull()).select(
+    return raw.where(s.isNotNull() & c.isNotNull() & n.isNotNull()).select(
         site_key(s, c, n).alias("site_key"), wide_site_id(s, c, n).alias("site_wide"),
         "parameter_code", "poc", "date_local", "time_local", F.when(~F.isnan(v), v).alias("value"),
         "units_of_measure", "date_of_last_change")
-    merged = merge_versions(rows, [*SITE_KEY_COLUMNS, *MERGE_KEYS[1:]])
+
+
+def merge_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per monitor-hour: the most recently changed reading and its version count.
+
+    The grouping runs on the numeric site key; the id text is printed once
+    per merged row.
+    """
+    merged = merge_versions(keyed_readings(table(spark, root, "hourly_readings")), READING_KEYS)
     return merged.select(site_id_of_key().alias("site_id"), *MERGE_KEYS[1:], "value",
                          "units_of_measure", "date_of_last_change", "versions")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from airmon.plans import exports, monitors, profiles, quality, regions, requests, standards, statistics, variogram
+from airmon.plans import (episodes, evaluation, exports, monitors, profiles, quality, regions, requests, review, standards,
+                          statistics, variogram)
 from helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -84,6 +85,10 @@ CASES = [
     (standards.ozone_design_values, standards.OZONE_DESIGN_VALUES_SQL),
     (standards.aqi_daily_breakpoints, standards.AQI_DAILY_BREAKPOINTS_SQL),
     (variogram.space_time_variogram, variogram.SPACE_TIME_VARIOGRAM_SQL),
+    (review.instrument_fault_periods, review.INSTRUMENT_FAULT_PERIODS_SQL),
+    (review.export_corrections, review.EXPORT_CORRECTIONS_SQL),
+    (evaluation.amet_model_evaluation, evaluation.AMET_MODEL_EVALUATION_SQL),
+    (episodes.pollution_episodes, episodes.POLLUTION_EPISODES_SQL),
 ]
 
 
