@@ -58,7 +58,10 @@ RAW_SCHEMA = T.StructType(
      T.StructField("averaging", T.StringType()), T.StructField("line_no", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS])
 
-CHUNK_ROWS = 200_000
+SOURCE_NAMES = frozenset(SOURCE_COLUMNS.values())
+
+# Rows parsed at once.  Each cell is a Python text, so this bounds the memory of a task, however large its archive.
+CHUNK_ROWS = 20_000
 
 # The file readers run on executors; pickling this module's functions by value
 # lets them run where the package is not installed.
@@ -93,7 +96,7 @@ def _chunks(stream, source: str, member: str | None, averaging: str | None,
             chunk_rows: int) -> Iterator[pd.DataFrame]:
     text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
     reader = pd.read_csv(text, dtype=str, keep_default_na=False, na_values=[""],
-                         chunksize=chunk_rows)
+                         chunksize=chunk_rows, usecols=lambda name: name in SOURCE_NAMES)
     line = 0
     kind = None
     for chunk in reader:

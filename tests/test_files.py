@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tracemalloc
 import zipfile
 
+import pandas as pd
 import pytest
 
 from airmon.plans import ingest
-from airmon.sources import loads
+from airmon.sources import delimited, loads
 
 HOURLY_HEADER = ["State Code", "County Code", "Site Num", "Parameter Code", "POC", "Latitude",
                  "Longitude", "Parameter Name", "Date Local", "Time Local",
@@ -131,3 +133,16 @@ def test_archive_ingest_after_stop_before_log_loads_once(spark, workdir):
     import shutil
     shutil.rmtree(log)
     assert ingest.archive_ingest(spark, landing, store, log).count() == 1
+
+
+def test_zip_parsing_memory_does_not_grow_with_the_archive(workdir):
+    path = os.path.join(workdir, "hourly_42401_2021.zip")
+    _zip(path, {"a.csv": _csv_text(HOURLY_HEADER, HOURLY_ROWS[1:2] * 150_000)})
+    tracemalloc.start()
+    try:
+        rows = sum(map(len, delimited._read_zips(iter([pd.DataFrame({"path": [path]})]), delimited.CHUNK_ROWS)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 150_000
+    assert peak < 50e6, peak
