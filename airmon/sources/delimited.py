@@ -13,6 +13,7 @@ site ids and NaN handling happen in Spark expressions afterwards.
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import sys
 import zipfile
@@ -123,7 +124,8 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         names = []
         for path in batch["path"]:
-            with _open(path) as stream, io.TextIOWrapper(stream, encoding="utf-8-sig", newline="") as text:
+            with _open(path) as stream, gzip.open(stream) if path.endswith(".gz") else stream as plain, \
+                    io.TextIOWrapper(plain, encoding="utf-8-sig", newline="") as text:
                 names.append(next(csv.reader(text), []))
         yield pd.DataFrame({"path": batch["path"], "header": names})
 
@@ -167,13 +169,13 @@ def typed_rows(raw: DataFrame) -> DataFrame:
 
 
 def raw_csv(spark: SparkSession, paths: str | list[str], averaging: str) -> DataFrame:
-    """Raw text rows of CSV files.
+    """Raw text rows of CSV files, plain (``.csv``) or compressed (``.csv.gz``).
 
     Files are grouped by header, of which a source has few, and each group is read by Spark's
-    own reader under its header's names, so large files are split over tasks.  A line break
+    own reader under its header's names, so large plain files are split over tasks.  A line break
     inside a quoted field is not supported.
     """
-    groups = _listing(spark, paths, "*.csv").mapInPandas(_headers, "path string, header array<string>").groupBy(
+    groups = _listing(spark, paths, "*.{csv,csv.gz}").mapInPandas(_headers, "path string, header array<string>").groupBy(
         "header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
     parts = [spark.createDataFrame([], RAW_SCHEMA)]
     for header, files in groups:

@@ -6,6 +6,7 @@ All rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 import tracemalloc
 import zipfile
@@ -63,6 +64,14 @@ def test_csv_binds_columns_by_header_in_any_order(spark, workdir):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(_expected_hourly(), key=repr)
 
 
+def test_compressed_csv_reads_like_plain(spark, workdir):
+    order = list(range(len(HOURLY_HEADER)))
+    _write_csv(os.path.join(workdir, "a.csv"), HOURLY_HEADER, HOURLY_ROWS[:2], order)
+    with gzip.open(os.path.join(workdir, "b.csv.gz"), "wt", encoding="utf-8") as f:
+        f.write(_csv_text(HOURLY_HEADER, HOURLY_ROWS[2:]))
+    assert sorted(map(tuple, ingest.scan_hourly(spark, workdir).collect()), key=repr) == sorted(_expected_hourly(), key=repr)
+
+
 def test_csv_missing_required_column_is_rejected(spark, workdir):
     keep = [i for i, h in enumerate(HOURLY_HEADER) if h != "Time Local"]
     _write_csv(os.path.join(workdir, "c.csv"), HOURLY_HEADER, HOURLY_ROWS, keep)
