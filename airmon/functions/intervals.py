@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 TIME_PATTERN = r"^([0-9]{2}):([0-9]{2})$"
+CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
 
 HOURLY_LENGTH_MINUTES = 59
 DAILY_LENGTH_MINUTES = 23 * 60 + 59
@@ -101,6 +102,16 @@ def clock_minutes(ts: Column) -> Column:
     return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 
+def text_minutes(date_local: Column, time_local: Column) -> Column:
+    """``clock_minutes(hourly_start(date_local, time_local))`` without building a timestamp.
+
+    It is several times cheaper per row where only the number is needed.
+    """
+    days = F.datediff(local_date(date_local), F.lit("1970-01-01").cast("date")).cast("long")
+    hh, mm = (_part(time_local, p) for p in TIME_PARTS)
+    return F.when(_valid(time_local, CLOCK_PATTERN), days * 1440 + hh * 60 + mm)
+
+
 def month_first_text(ts: Column) -> Column:
     """``MM/dd/yyyy HH:mm`` with zero padding, independent of the session zone."""
     return F.when(ts.isNotNull(), F.format_string(

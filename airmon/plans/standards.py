@@ -22,10 +22,10 @@ def hourly_values(readings: DataFrame, to: str) -> DataFrame:
 
     ``hour`` counts clock hours from the start of 1970.  Hours without any value are left out.
     """
-    start = intervals.hourly_start(F.col("date_local"), F.col("time_local"))
+    minutes = intervals.text_minutes(F.col("date_local"), F.col("time_local"))
     value = units.convert(F.col("value"), F.col("units_of_measure"), F.col("parameter_code"), to)
     rows = readings.where(observations.has_site()).select(
-        *SITE_PARAMETER, F.floor(intervals.clock_minutes(start) / 60).alias("hour"), value.alias("value"))
+        *SITE_PARAMETER, F.floor(minutes / 60).alias("hour"), value.alias("value"))
     return rows.dropna(subset=["hour", "value"]).groupBy(*SITE_PARAMETER, "hour").agg(F.avg("value").alias("value"))
 
 
@@ -33,10 +33,10 @@ def date_of_hour(hour: Column) -> Column:
     return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hour / 24).cast("int"))
 
 
-def daily_maximum_means(hours: DataFrame) -> DataFrame:
-    """The largest 8-hour mean of each day: ``date, max_8h`` per site and parameter.
+def daily_statistics(hours: DataFrame) -> DataFrame:
+    """Per site, parameter and ``date`` the largest hour, the mean and the largest 8-hour mean.
 
-    A mean starts at an hour, takes it and the seven after it, needs values in six of
+    They are ``max_1h, mean_24h, max_8h``, null without a value.  An 8-hour mean starts at an hour, takes it and the seven after it, needs values in six of
     them, and belongs to the date on which it starts.  The first hours may lack a value; so
     after a gap the two hours before each value are possible starts too.
     """
@@ -49,15 +49,16 @@ def daily_maximum_means(hours: DataFrame) -> DataFrame:
         *SITE_PARAMETER, (F.col("hour") - F.col("back")).alias("hour"),
         F.when(F.col("back") == 0, F.col("value")).alias("value"))
     ahead = series.rangeBetween(0, WINDOW_HOURS - 1)
-    means = starts.select(*SITE_PARAMETER, date_of_hour(F.col("hour")).alias("date"),
+    means = starts.select(*SITE_PARAMETER, date_of_hour(F.col("hour")).alias("date"), "value",
                           F.when(F.count("value").over(ahead) >= LEAST_HOURS, F.avg("value").over(ahead)).alias("mean"))
-    return means.where("mean IS NOT NULL").groupBy(*SITE_PARAMETER, "date").agg(F.max("mean").alias("max_8h"))
+    return means.groupBy(*SITE_PARAMETER, "date").agg(
+        F.max("value").alias("max_1h"), F.avg("value").alias("mean_24h"), F.max("mean").alias("max_8h"))
 
 
 def ozone_design_values(spark: SparkSession, root: str, parameter: object = 44201) -> DataFrame:
     """Per site and year the fourth-largest daily maximum 8-hour mean in ppm, and its mean over three years."""
     raw = table(spark, root, "hourly_readings").where(F.col("parameter_code") == parameter_code(parameter))
-    days = daily_maximum_means(hourly_values(observations.hourly(raw), "ppm"))
+    days = daily_statistics(hourly_values(observations.hourly(raw), "ppm")).where("max_8h IS NOT NULL")
     # A year has 366 maxima at most.
     ranked = F.sort_array(F.collect_list("max_8h"), asc=False)
     years = days.groupBy(*SITE_KEY_COLUMNS, F.year("date").alias("year")).agg(
@@ -96,12 +97,7 @@ def aqi_daily_breakpoints(spark: SparkSession, root: str) -> DataFrame:
     hourly = observations.hourly(table(spark, root, "hourly_readings").join(rated, "parameter_code", "left_semi"))
     daily = observations.daily(table(spark, root, "daily_summaries").join(rated, "parameter_code", "left_semi"),
                                "first_max_value", "aqi").where(observations.has_site())
-    hours = hourly_values(hourly, "ug/m3")
-    by_day = hours.groupBy(*SITE_PARAMETER, date_of_hour(F.col("hour")).alias("date")).agg(
-        F.max("value").alias("max_1h"), F.avg("value").alias("mean_24h"))
-    by_day = by_day.unionByName(daily_maximum_means(hours), allowMissingColumns=True).groupBy(
-        *SITE_PARAMETER, F.col("date").cast("string").alias("date_local")).agg(
-        *(F.max(c).alias(c) for c in ("max_1h", "mean_24h", "max_8h")))
+    by_day = daily_statistics(hourly_values(hourly, "ug/m3")).withColumn("date_local", F.col("date").cast("string")).drop("date")
 
     def in_ugm3(value: Column) -> Column:
         return units.convert(value, F.col("units_of_measure"), F.col("parameter_code"), "ug/m3")

@@ -172,3 +172,12 @@ def test_hours_between_ignores_daylight_saving(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
         assert [r[0] for r in df.select(intervals.hours_between(a, b)).collect()] == [8, 8, 8, -8]
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+
+
+def test_text_minutes_equal_the_clock_minutes_of_the_start(spark):
+    texts = [(d, t) for d in ("2021-03-01", "2021-02-30", "1969-12-31", "2024-02-29", "21-3-1", "", None)
+             for t in ("00:00", "23:59", "24:00", "07:60", "7:00", "", None)]
+    d, t = F.col("d"), F.col("t")
+    rows = spark.createDataFrame(texts, "d string, t string").select(
+        intervals.text_minutes(d, t), intervals.clock_minutes(intervals.hourly_start(d, t))).collect()
+    assert all(a == b for a, b in rows) and sum(a is not None for a, _ in rows) == 6
