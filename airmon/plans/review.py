@@ -11,10 +11,12 @@ from pyspark.sql import Window
 from airmon.functions import intervals, units
 from airmon.functions.codes import SITE_KEY_COLUMNS, parameter_code, site_id_of_key
 from airmon.plans.profiles import CONVERSION_CASES_SQL, HOUR_START_SQL, REGISTRY_SQL, UNIT_CASE_SQL
-from airmon.plans.quality import MERGE_REVISIONS_SQL, READING_KEYS, keyed_readings, merge_versions, version
+from airmon.plans.quality import MERGE_REVISIONS_SQL, READING_KEYS, keyed_readings, version
 from airmon.tables import table
 
 MONITOR = [*SITE_KEY_COLUMNS, "parameter_code", "poc"]
+#: Readings that a task reviews, about; a monitor is never split.
+PART_ROWS = 100_000
 
 
 def clock_hour(hour: Column) -> Column:
@@ -28,15 +30,22 @@ def instrument_fault_periods(spark: SparkSession, root: str, hours: int = 3) ->
 
     Revised readings count once, as last delivered.  A ``stuck`` period has the same value in
     each of its hours; a ``silent`` one lies between two hours with a value.  All steps after
-    the merge share one distribution by monitor, whose rows are limited by the hours on record.
+    the scan share one distribution by monitor, whose rows are limited by the hours on record.
     """
     if hours < 1:
         raise ValueError(f"hours must be at least 1, not {hours!r}")
-    merged = merge_versions(keyed_readings(table(spark, root, "hourly_readings")), READING_KEYS)
-    minute = intervals.clock_minutes(intervals.hourly_start(F.col("date_local"), F.col("time_local")))
-    readings = merged.select(*MONITOR, minute.alias("minute"), "value").dropna(subset=["minute", "value"])
-    by_hour = readings.repartition(*MONITOR).groupBy(*MONITOR, F.floor(F.col("minute") / 60).alias("hour")).agg(
-        F.max(F.struct("minute", "value"))["value"].alias("value"))
+    minute = intervals.text_minutes(F.col("date_local"), F.col("time_local"))
+    # Only numbers are shuffled; a reading without a date of change counts as the oldest.
+    changed = F.coalesce(F.unix_date(intervals.local_date(F.col("date_of_last_change"))), F.lit(-2 ** 31))
+    raw = table(spark, root, "hourly_readings")
+    # The number of parts follows that of the rows, so a task's memory does not.
+    delivered = keyed_readings(raw).select(*MONITOR, minute.alias("minute"), changed.alias("changed"), "value").repartition(
+        raw.count() // PART_ROWS + 1, *MONITOR).where("minute IS NOT NULL")
+    # Of the last change the largest value counts, as in the merged readings, and none only if it has no other.
+    readings = delivered.groupBy(*MONITOR, "minute", "changed").agg(F.max("value").alias("value")).groupBy(
+        *MONITOR, "minute").agg(F.max_by("value", "changed").alias("value")).where("value IS NOT NULL")
+    by_hour = readings.groupBy(*MONITOR, F.floor(F.col("minute") / 60).alias("hour")).agg(
+        F.max_by("value", "minute").alias("value"))
 
     order = Window.partitionBy(*MONITOR).orderBy("hour")
     before = by_hour.select("*", F.lag("hour").over(order).alias("last_hour"), F.lag("value").over(order).alias("last_value"))
