@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airmon.functions import intervals, units
-from airmon.functions.codes import (SITE_KEY_COLUMNS, int_code, site_id_from_text, site_id_of_key,
+from airmon.functions.codes import (SITE_KEY_COLUMNS, int_code, site_id_of_key,
                                     site_key, wide_site_id)
 from airmon.tables import stored, table
 
@@ -132,21 +132,12 @@ def merge_versions(rows: DataFrame, keys: list[str] = MERGE_KEYS) -> DataFrame:
                 F.col("_w.date_of_last_change").alias("date_of_last_change"), "versions")
 
 
-def revision_rows(raw: DataFrame) -> DataFrame:
-    """Hourly rows keyed by monitor-hour, with NaN read as null; non-numeric places drop out."""
-    v = F.col("sample_measurement")
-    return raw.select(site_id_from_text().alias("site_id"), "parameter_code", "poc",
-                      "date_local", "time_local", F.when(~F.isnan(v), v).alias("value"),
-                      "units_of_measure", "date_of_last_change") \
-        .where(F.col("site_id").isNotNull())
-
-
 #: A monitor-hour by its numeric site key.
 READING_KEYS = [*SITE_KEY_COLUMNS, *MERGE_KEYS[1:]]
 
 
 def keyed_readings(raw: DataFrame) -> DataFrame:
-    """Hourly rows as :func:`revision_rows`, but with the numeric site key instead of the id."""
+    """Hourly rows keyed by monitor-hour, with NaN read as null; non-numeric places drop out."""
     s, c, n = int_code("state_code"), int_code("county_code"), int_code("site_num")
     v = F.col("sample_measurement")
     return raw.where(s.isNotNull() & c.isNotNull() & n.isNotNull()).select(
@@ -166,18 +157,18 @@ def merge_revisions(spark: SparkSession, root: str) -> DataFrame:
                          "units_of_measure", "date_of_last_change", "versions")
 
 
-def combine_merged(merged: DataFrame) -> DataFrame:
+def combine_merged(merged: DataFrame, keys: list[str] = MERGE_KEYS) -> DataFrame:
     """Merge several merge results (one row per key each, with version counts) into one.
 
     The winner rule is a ``max`` and the counts a ``sum``, both associative, so
     partial results can be combined in any grouping and order.
     """
-    ranked = merged.select(*MERGE_KEYS, F.struct(
+    ranked = merged.select(*keys, F.struct(
         revision_rank(F.col("value"), F.col("date_of_last_change")).alias("rank"),
         F.col("units_of_measure"), F.col("date_of_last_change")).alias("_w"), "versions")
-    return ranked.groupBy(*MERGE_KEYS).agg(F.max("_w").alias("_w"),
+    return ranked.groupBy(*keys).agg(F.max("_w").alias("_w"),
                                            F.sum("versions").alias("versions")) \
-        .select(*MERGE_KEYS, F.col("_w.rank.value").alias("value"),
+        .select(*keys, F.col("_w.rank.value").alias("value"),
                 F.col("_w.units_of_measure").alias("units_of_measure"),
                 F.col("_w.date_of_last_change").alias("date_of_last_change"),
                 F.col("versions").cast("long").alias("versions"))

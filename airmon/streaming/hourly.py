@@ -240,10 +240,10 @@ def merge_revisions_stream(spark: SparkSession, incoming: str, table: str, check
     """Upsert each micro-batch's revisions into the merged table at ``table``.
 
     A batch is merged on its own: latest version per key, versions counted.
-    :func:`merged_table` merges the batches when it is read.
+    :func:`merged_table` merges the batches when it is read.  Sites are kept by their numeric key.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(quality.merge_versions(quality.revision_rows(batch)), batch_id, table)
+        write_batch(quality.merge_versions(quality.keyed_readings(batch), quality.READING_KEYS), batch_id, table)
 
     return _run(hourly_stream(spark, incoming, max_files_per_trigger), handle, checkpoint,
                 available_now)
@@ -251,4 +251,5 @@ def merge_revisions_stream(spark: SparkSession, incoming: str, table: str, check
 
 def merged_table(spark: SparkSession, table: str) -> DataFrame:
     """The latest version of each monitor-hour over all batches."""
-    return quality.combine_merged(read_batches(spark, table))
+    merged = quality.combine_merged(read_batches(spark, table), quality.READING_KEYS)
+    return merged.select(site_id_of_key().alias("site_id"), *merged.columns[len(SITE_KEY_COLUMNS):])
