@@ -7,12 +7,17 @@ widths, negative codes, nulls, NaN and signed zeros.
 from __future__ import annotations
 
 import itertools
+import tempfile
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from airmon.functions.codes import SITE_KEY_COLUMNS, site_id, site_id_of_key, site_key, wide_site_id
+from airmon.operators.components import components
 from airmon.operators.joins import join_null_safe
 from airmon.plans.quality import duplicate_rows
+from airmon.tables import stored
 from helpers import assert_same_rows
 
 CODES = {
@@ -79,3 +84,22 @@ def test_duplicate_rows_equals_grouping_on_every_column(spark):
     assert got.columns == df.columns + ["copies"]
     assert_same_rows(got.collect(), want.collect())
     assert sorted(r.copies for r in got.collect()) == [2, 2, 2, 3]
+
+
+def test_finished_steps_leave_no_shuffle_files(spark):
+    folder = Path(spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+
+    def shuffled() -> set[Path]:
+        return set(folder.glob("blockmgr-*/*/shuffle_*.data"))
+
+    before = shuffled()
+    pairs = spark.range(1000).select(F.col("id").alias("u"), F.expr("id div 2").alias("v"))
+    assert stored(pairs.repartition(3, "u"), "pairs").count() == 1000
+    assert components(pairs).where("component != 0").count() == 0
+    # Spark removes the files in the background.  A count keeps its own, which hold one number for each task.
+    for _ in range(50):
+        left = [path for path in shuffled() - before if path.stat().st_size > 1000]
+        if not left:
+            break
+        time.sleep(0.2)
+    assert left == []
