@@ -12,14 +12,14 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
-#: Distinct words whose ids a task remembers.
-CACHE_WORDS = 400_000
+#: Distinct words whose ids a task remembers; each takes about 200 bytes.
+CACHE_WORDS = 200_000
 TEXTS_AT_ONCE = 256
 CHARACTERS = {b: 0x100 + b for b in range(256)}
 
@@ -97,27 +97,34 @@ class Encoder:
         return [np.frombuffer(b"".join(own), np.int32) for own in result]
 
 
-def encode(docs: DataFrame, vocabulary: list[bytes]) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: list[bytes], decoded: str | None = None) -> DataFrame:
     """Add or replace ``ids``: the token ids of every text, an array of integers.
 
     The text is split by ``SPLIT_PATTERN`` and each piece merged by itself, lowest rank
     first; there are no special tokens.  Null and empty texts have no ids; repeated rows
     get equal results.
+
+    With ``decoded``, a column of that name holds the bytes that the ids stand for.  The process that
+    encodes also decodes, while :func:`decoder` takes a second Python process for each task.
     """
-    docs = docs.select(*(c for c in docs.columns if c.lower() != "ids"))
+    added = [StructField("ids", ArrayType(IntegerType())), *([StructField(decoded, BinaryType())] if decoded else [])]
+    docs = docs.select(*(c for c in docs.columns if c.lower() not in {f.name.lower() for f in added}))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, sentencepiece_model(vocabulary)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        encoder, token = Encoder(*shared.value), shared.value[0].__getitem__
         for whole in batches:
             for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
                 batch = whole.slice(start, TEXTS_AT_ONCE)
                 ids = encoder([text or "" for text in batch["text"].to_pylist()])
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                values = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-                yield pa.RecordBatch.from_arrays([*batch.columns, values], names=[*batch.schema.names, "ids"])
+                values = [pa.ListArray.from_arrays(offsets, np.concatenate(ids))]
+                if decoded:
+                    values.append(pa.array([b"".join(map(token, own.tolist())) for own in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, *values],
+                                                 names=[*batch.schema.names, *(f.name for f in added)])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType()))]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, *added]))
 
 
 def decoder(vocabulary: list[bytes], separator: bytes = b""):

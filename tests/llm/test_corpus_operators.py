@@ -179,6 +179,15 @@ def test_byte_bpe_round_trip(docs):
         assert r.ids == reference.encode_ordinary(r.text or "") and bytes(r.back).decode() == (r.text or "")
 
 
+def test_tokenize_takes_one_python_process_for_each_task(spark, docs, capsys):
+    """Every further process would hold the vocabulary and its own buffers."""
+    got = corpus_pipeline.tokenize(spark, docs.selectExpr("*", "'en' AS lang", "'web' AS source"), "")
+    got.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") + plan.count("ArrowEvalPython") == 1
+    assert all(r.round_trip and r.n_tokens == len(r.ids) for r in got.collect())
+
+
 def test_personal_data():
     # Made-up identifiers, some of them disguised.
     text = "a@b.cd 1.2.3.4, 4111 1111 1111 1111, +1 (555) 010-0000 joe [at] example [dot] com １.2.3.4 1.2.3.999"
