@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from airmon.plans.requests import archive_parts
 from airmon.sources import delimited, loads
-from airmon.tables import stored
+from airmon.tables import stored, unsorted_partitions
 
 SCAN_COLUMNS = ["site_id", "state_code", "county_code", "site_num", "parameter_code",
                 "parameter_name", "poc", "latitude", "longitude", "date_local", "time_local",
@@ -100,8 +100,9 @@ def load_archives(files: DataFrame, store: str, log: str, by_folder: bool = Fals
         "*", file_name("source").alias("archive"), F.regexp_extract("source", "^(.*)/[^/]*$", 1).alias("folder"),
         *archive_parts(file_name("source")))
     try:
-        rows.select(*[f.name for f in STORE_SCHEMA if f.name not in partitions], *partitions).write \
-            .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(store)
+        with unsorted_partitions(spark):
+            rows.select(*[f.name for f in STORE_SCHEMA if f.name not in partitions], *partitions).write \
+                .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(store)
     except Exception:
         loads.record(named.select("archive_name").distinct(), log, "failed", started_at)
         raise

@@ -61,6 +61,21 @@ def brief_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession, writers: int = 8) -> Iterator[None]:
+    """Let each task write up to ``writers`` partitions of a table side by side.
+
+    Otherwise Spark first sorts all rows of a task by partition, and a large sort spills to disk.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, "0")
+    spark.conf.set(name, writers)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read back, so the planner knows its true size.
 

@@ -155,3 +155,17 @@ def test_zip_parsing_memory_does_not_grow_with_the_archive(workdir):
         tracemalloc.stop()
     assert rows == 150_000
     assert peak < 50e6, peak
+
+
+def test_archives_are_stored_without_a_sort(spark, workdir):
+    """All rows of an archive belong to one partition; sorting them would spill large archives to disk."""
+    landing, store = os.path.join(workdir, "landing"), os.path.join(workdir, "store")
+    os.makedirs(landing)
+    for year in (2021, 2022):
+        _zip(os.path.join(landing, f"hourly_42401_{year}.zip"), {"rows.csv": _csv_text(HOURLY_HEADER, HOURLY_ROWS)})
+    assert ingest.archive_ingest(spark, landing, store, os.path.join(workdir, "loads")).count() == 8
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [ran.apply(i).physicalPlanDescription() for i in range(ran.size())]
+    written = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and "MapInPandas" in p and f"{store}," in p]
+    assert written and not any("Sort (" in p for p in written)
