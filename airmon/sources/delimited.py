@@ -108,6 +108,7 @@ def _chunks(stream, source: str, member: str | None, averaging: str | None,
             if missing:
                 where = f"{source}!{member}" if member else source
                 raise ValueError(f"{where} lacks required columns {missing}")
+        chunk = chunk.reset_index(drop=True)
         out = pd.DataFrame(index=chunk.index)
         out["source"] = source
         out["member"] = member
@@ -116,7 +117,7 @@ def _chunks(stream, source: str, member: str | None, averaging: str | None,
         line += len(chunk)
         for ours, theirs in SOURCE_COLUMNS.items():
             out[ours] = chunk[theirs] if theirs in chunk.columns else None
-        yield out.reset_index(drop=True).astype(object).where(out.notna(), None)
+        yield out.astype(object).where(out.notna(), None)
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -109,6 +109,15 @@ def test_zip_reads_every_csv_member_and_skips_text(spark, workdir):
     assert len(daily) == 1 and daily[0].value == 2.25 and daily[0].time_local is None
 
 
+def test_zip_rows_keep_their_values_in_every_chunk(workdir):
+    path = os.path.join(workdir, "hourly_42401_2021.zip")
+    _zip(path, {"a.csv": _csv_text(HOURLY_HEADER, HOURLY_ROWS)})
+    whole, parts = (pd.concat(delimited._read_zips(iter([pd.DataFrame({"path": [path]})]), rows), ignore_index=True)
+                    for rows in (100, 1))
+    assert parts["member"].tolist() == ["a.csv"] * 4 and parts["site_num"].tolist() == ["0003", "3", "0001", "12"]
+    pd.testing.assert_frame_equal(parts, whole)
+
+
 def test_archive_ingest_is_idempotent_and_restartable(spark, workdir):
     landing = os.path.join(workdir, "landing")
     os.makedirs(landing)
